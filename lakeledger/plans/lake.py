@@ -290,3 +290,28 @@ __all__ = [
     "sorted_layout",
     "transform_silver",
 ]
+
+
+def bronze_event_landing(
+    spark: SparkSession, tables_dir: str, lake_dir: str | None = None, now: dt.datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Land every raw feed message untransformed in the bronze layer with its
+    source name and load time; offsets already landed are not added again."""
+    from lakeledger.functions import ts_literal
+    from lakeledger.sources import insert_new_rows
+
+    lake = workspace(spark, "bronze_events", lake_dir)
+    feed = table(start(spark), tables_dir, "event_feed")
+    landed = feed.select(
+        "feed_offset",
+        "ingestion_time",
+        "body",
+        F.lit("event_feed").alias("source_name"),
+        ts_literal(now).alias("bronze_loaded_at"),
+    )
+    path = f"{lake}/bronze/event_feed"
+    insert_new_rows(spark, landed, path, ["feed_offset"])
+    return spark.read.parquet(path)
+
+
+__all__ += ["bronze_event_landing"]
