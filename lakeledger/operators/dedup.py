@@ -48,8 +48,9 @@ def first_per_key(
     ``order`` lists ``(column, "asc" | "desc")`` pairs; NULLs sort last in
     either direction. A column may also be given as an expression aliased to a
     name. Rows still tied after ``order`` are told apart by their remaining
-    columns, ascending, so the choice is deterministic. Exact repeats collapse.
-    Output columns are those of ``df``, in order.
+    columns in table order, ascending with NULLs last, so the choice is
+    deterministic. Exact repeats collapse. Output columns are those of ``df``,
+    in order.
     """
     cols = df.columns
     parts: list[Column] = []
@@ -62,6 +63,10 @@ def first_per_key(
             name = c
         parts.append(F.col(name).isNull().alias(f"n{i}"))
         parts.append(_ascending_key(work, name, direction).alias(f"k{i}"))
+    ordered = {c for c, _ in order if isinstance(c, str)} | set(keys)
+    for j, c in enumerate(c for c in cols if c not in ordered):
+        parts.append(F.col(c).isNull().alias(f"tn{j}"))
+        parts.append(F.col(c).alias(f"tk{j}"))
     row = F.struct(*[F.col(c) for c in cols]).alias("row")
     winner = F.min(F.struct(*parts, row)).alias("w")
     return work.groupBy(*keys).agg(winner).select(*[F.col(f"w.row.{c}").alias(c) for c in cols])
