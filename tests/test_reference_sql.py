@@ -17,7 +17,7 @@ JOBS = {
 WITH_SQL = sorted(n for n in JOBS if reference_sql(n) is not None)
 # Floating sums whose order of addition differs between engines.
 LOOSE = {"daily_store_sales", "product_monthly_performance", "customer_rfm"}
-ORDERED = {"store_revenue_1h", "transactions_per_minute", "running_revenue_today", "sales_trends"}
+ORDERED = {"store_revenue_1h", "transactions_per_minute", "running_revenue_today", "sales_trends", "warehouse_build"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
