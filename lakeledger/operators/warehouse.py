@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lakeledger.functions import OPEN_END, clock_text, surrogate_key, ts_literal
 from lakeledger.operators.dedup import ASC, DESC, first_per_key
@@ -151,6 +152,43 @@ def scd2_apply(
     return history.unionByName(kept).unionByName(closed).unionByName(fresh)
 
 
+def scd2_history(
+    staged: DataFrame,
+    key: str,
+    key_name: str,
+    tracked: Sequence[str],
+    columns: Sequence[str],
+    step_col: str = "step_at",
+) -> DataFrame:
+    """Every version produced by applying ordered snapshots one after another.
+
+    ``staged`` holds one row per key and snapshot with its step time in
+    ``step_col``. Applying snapshots in order opens a version when a key first
+    appears or when its tracked values differ (NULL equals NULL) from its
+    current version. Between two versions the tracked values do not change
+    and absent snapshots leave the version alone, so the current version's
+    tracked values are always those of the key's previous present snapshot:
+    comparing each row with that one row gives the same versions as the
+    step-by-step application, in one pass. Each key has one row per snapshot,
+    so its window is small however many rows the key has elsewhere.
+    """
+    by_key = Window.partitionBy(key).orderBy(step_col)
+    same = [F.col(c).eqNullSafe(F.lag(c).over(by_key)) for c in tracked]
+    first = F.lag(step_col).over(by_key).isNull()
+    unchanged = same[0]
+    for cond in same[1:]:
+        unchanged = unchanged & cond
+    versions = staged.withColumn("_opens", first | ~unchanged).where(F.col("_opens"))
+    nxt = F.lead(step_col).over(by_key)
+    return versions.select(
+        surrogate_key(F.col(key), clock_text(F.col(step_col))).alias(key_name),
+        *columns,
+        F.col(step_col).alias("effective_from"),
+        F.coalesce(nxt, ts_literal(OPEN_END)).alias("effective_to"),
+        F.when(nxt.isNull(), 1).otherwise(0).alias("is_current"),
+    )
+
+
 def calendar(spark, start: dt.date, end: dt.date) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive, with an ``yyyyMMdd``
     integer key, year, quarter, month, day, ISO day of week and Monday week start."""

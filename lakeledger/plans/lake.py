@@ -108,11 +108,15 @@ def silver_transform(spark: SparkSession, tables_dir: str, now: dt.datetime = DE
     return _silver(spark, tables_dir, now)
 
 
-def _write_silver(silver: DataFrame, path: str, clustered: bool) -> None:
-    if clustered:
-        zorder_layout(silver, CLUSTER_COLUMNS, path, partition_by=SILVER_PARTITIONS)
-    else:
+def _write_silver(silver: DataFrame, path: str, bronze: DataFrame | None = None) -> None:
+    """Write silver partitioned by year, month and region; with ``bronze``,
+    also clustered on store and product, taking the clustering boundaries
+    from the bronze keys (cleaned the same way) instead of recomputing silver."""
+    if bronze is None:
         write_partitioned(silver, path, SILVER_PARTITIONS)
+        return
+    keys = bronze.select(F.trim(F.col("store_id")).alias("store_id"), "product_id")
+    zorder_layout(silver, CLUSTER_COLUMNS, path, partition_by=SILVER_PARTITIONS, sample_from=keys)
 
 
 def write_marts(spark: SparkSession, silver: DataFrame, lake: str, now: dt.datetime) -> dict[str, str]:
@@ -142,7 +146,7 @@ def refresh_lake(
     bronze = _bronze(spark, tables_dir)
     write_overwrite(quality_report(bronze), f"{lake}/bronze_quality_report")
     silver_path = f"{lake}/silver"
-    _write_silver(bronze_to_silver(bronze, now), silver_path, clustered=True)
+    _write_silver(bronze_to_silver(bronze, now), silver_path, bronze)
     silver = read_back(spark, silver_path, SILVER_SCHEMA)
     paths = write_marts(spark, silver, lake, now)
     paths["silver"] = silver_path
@@ -256,7 +260,7 @@ def silver_clustered_rewrite(
     """
     lake = workspace(spark, "silver_cluster", lake_dir)
     plain = f"{lake}/silver"
-    _write_silver(_silver(spark, tables_dir, now), plain, clustered=False)
+    _write_silver(_silver(spark, tables_dir, now), plain)
     clustered = f"{lake}/silver_clustered"
     zorder_layout(read_back(spark, plain, SILVER_SCHEMA), CLUSTER_COLUMNS, clustered, partition_by=SILVER_PARTITIONS)
     return read_back(spark, clustered, SILVER_SCHEMA)

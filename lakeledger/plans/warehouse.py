@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.operators.checks import Test, run_tests
-from lakeledger.operators.dedup import ASC, first_per_key
+from lakeledger.operators.dedup import ASC, DESC, first_per_key
 from lakeledger.operators.incremental import merge_upsert
 from lakeledger.operators.warehouse import (
     ACCOUNT_TRACKED,
@@ -25,7 +25,7 @@ from lakeledger.operators.warehouse import (
     calendar,
     detect_changes,
     new_versions,
-    scd2_apply,
+    scd2_history,
     stage_customers as stage_customer_rows,
     stage_transactions as stage_transaction_rows,
 )
@@ -88,47 +88,53 @@ def customer_scd2_new_versions(
     return new_versions(opened, "customer_id", "customer_key", now, STAGED_CUSTOMER_COLUMNS)
 
 
-def _account_source(accounts: DataFrame, snapshot: int) -> DataFrame:
-    rows = accounts.where(F.col("snapshot_no") == snapshot).select(*ACCOUNT_COLUMNS)
-    return first_per_key(rows, ["account_id"], [("customer_id", ASC), ("account_type", ASC)])
+def _steps(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(SNAPSHOT_STEPS, "snapshot_no int, step_at timestamp")
 
 
-def build_dimension(spark, sources, key, key_name, tracked, columns, path: str | None) -> DataFrame:
-    """Apply extracts in order; each step's table is written to its own folder
-    under ``path`` (when given) so the next step reads a stored table."""
-    dim = None
-    for step, (source, at) in enumerate(sources, start=1):
-        dim = scd2_apply(dim, source, key, key_name, tracked, at, columns)
-        if path is not None:
-            write_overwrite(dim, f"{path}/step{step}")
-            dim = spark.read.parquet(f"{path}/step{step}")
-    return dim
-
-
-def customer_dimension(spark: SparkSession, tables_dir: str, path: str | None) -> DataFrame:
+def customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension after applying the extracts in order (one pass)."""
     snaps = _snapshots(spark, tables_dir)
-    sources = [(stage_customer_rows(snaps, n), at) for n, at in SNAPSHOT_STEPS]
-    dim = build_dimension(spark, sources, "customer_id", "customer_key", CUSTOMER_TRACKED, STAGED_CUSTOMER_COLUMNS, path)
-    return dim.select(*DIM_CUSTOMER_COLUMNS)
+    staged = stage_customer_rows_all(snaps).join(_steps(spark), "snapshot_no")
+    return scd2_history(staged, "customer_id", "customer_key", CUSTOMER_TRACKED, STAGED_CUSTOMER_COLUMNS)
 
 
-def account_dimension(spark: SparkSession, tables_dir: str, path: str | None) -> DataFrame:
+def account_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account dimension after applying the extracts in order (one pass)."""
     accounts = table(start(spark), tables_dir, "account_snapshots")
-    sources = [(_account_source(accounts, n), at) for n, at in SNAPSHOT_STEPS]
-    dim = build_dimension(spark, sources, "account_id", "account_key", ACCOUNT_TRACKED, ACCOUNT_COLUMNS, path)
-    return dim.select(*DIM_ACCOUNT_COLUMNS)
+    staged = _account_source_all(accounts).join(_steps(spark), "snapshot_no")
+    return scd2_history(staged, "account_id", "account_key", ACCOUNT_TRACKED, ACCOUNT_COLUMNS)
+
+
+def stage_customer_rows_all(snapshots: DataFrame) -> DataFrame:
+    """Staged customers of every extract: one row per (snapshot, customer)."""
+    return first_per_key(
+        snapshots.select("snapshot_no", "extracted_at", *STAGED_CUSTOMER_COLUMNS),
+        ["snapshot_no", "customer_id"],
+        [("extracted_at", DESC), ("phone", ASC)],
+    ).select("snapshot_no", *STAGED_CUSTOMER_COLUMNS)
+
+
+def _account_source_all(accounts: DataFrame) -> DataFrame:
+    rows = accounts.select("snapshot_no", *ACCOUNT_COLUMNS)
+    return first_per_key(rows, ["snapshot_no", "account_id"], [("customer_id", ASC), ("account_type", ASC)])
+
+
+def _write_dimension(spark: SparkSession, dim: DataFrame, path: str, columns) -> DataFrame:
+    write_overwrite(dim.select(*columns), path)
+    return spark.read.parquet(path).select(*columns)
 
 
 def customer_dimension_scd2(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The type-2 customer dimension after the three extracts, written as a table."""
     lake = workspace(spark, "dim_customer", lake_dir)
-    return customer_dimension(spark, tables_dir, f"{lake}/dim_customer")
+    return _write_dimension(spark, customer_dimension(spark, tables_dir), f"{lake}/dim_customer", DIM_CUSTOMER_COLUMNS)
 
 
 def account_dimension_scd2(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The type-2 account dimension after the three extracts, written as a table."""
     lake = workspace(spark, "dim_account", lake_dir)
-    return account_dimension(spark, tables_dir, f"{lake}/dim_account")
+    return _write_dimension(spark, account_dimension(spark, tables_dir), f"{lake}/dim_account", DIM_ACCOUNT_COLUMNS)
 
 
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,8 +146,8 @@ def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fact(spark, tables_dir, lake, now):
-    dim_c = customer_dimension(spark, tables_dir, f"{lake}/dim_customer")
-    dim_a = account_dimension(spark, tables_dir, f"{lake}/dim_account")
+    dim_c = _write_dimension(spark, customer_dimension(spark, tables_dir), f"{lake}/dim_customer", DIM_CUSTOMER_COLUMNS)
+    dim_a = _write_dimension(spark, account_dimension(spark, tables_dir), f"{lake}/dim_account", DIM_ACCOUNT_COLUMNS)
     staged = stage_transaction_rows(table(spark, tables_dir, "fin_transactions"))
     return build_fact(staged, dim_c, dim_a, now), dim_c, dim_a
 
@@ -170,8 +176,8 @@ def fact_transactions_incremental(
     after it is written, so a repeated month is skipped.
     """
     lake = workspace(spark, "fact_incremental", lake_dir)
-    dim_c = customer_dimension(spark, tables_dir, f"{lake}/dim_customer")
-    dim_a = account_dimension(spark, tables_dir, f"{lake}/dim_account")
+    dim_c = _write_dimension(spark, customer_dimension(spark, tables_dir), f"{lake}/dim_customer", DIM_CUSTOMER_COLUMNS)
+    dim_a = _write_dimension(spark, account_dimension(spark, tables_dir), f"{lake}/dim_account", DIM_ACCOUNT_COLUMNS)
     raw = table(spark, tables_dir, "fin_transactions").withColumn(
         "_month", F.date_format("transaction_date", "yyyy-MM")
     )

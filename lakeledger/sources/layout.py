@@ -95,16 +95,22 @@ def zorder_layout(
     rows_per_file: int = 1_000_000,
     bits: int = 6,
     fmt: str = "parquet",
+    sample_from: DataFrame | None = None,
 ) -> None:
     """Rewrite ``df`` to ``path`` clustered on ``cols`` along a Z-order curve.
 
     Each column is cut into ``2**bits`` range buckets; the bucket numbers are
     bit-interleaved and the rows range-partitioned and sorted on the result, so
     each output file covers a compact box of the key space.
+
+    Bucket boundaries and the file count come from ``sample_from`` when given:
+    a cheap-to-scan frame with the same key distribution (for example the
+    stored input of an expensive ``df``), so ``df`` is computed only once.
     """
-    total = df.count()
+    source = sample_from if sample_from is not None else df
+    total = source.count()
     files = max(1, math.ceil(total / rows_per_file))
-    z = interleave_bits([_range_bucket(df, c, 2**bits, total) for c in cols], bits)
+    z = interleave_bits([_range_bucket(source, c, 2**bits, total) for c in cols], bits)
     keyed = df.withColumn("_z", z)
     order = [*partition_by, "_z", *cols]
     out = keyed.repartitionByRange(files, *order).sortWithinPartitions(*order).drop("_z")
