@@ -110,6 +110,11 @@ def zorder_layout(
     source = sample_from if sample_from is not None else df
     total = source.count()
     files = max(1, math.ceil(total / rows_per_file))
+    if partition_by:
+        # Output folders already split the files; ranges over (folder, z) let
+        # every core write a contiguous run of folders instead of one task
+        # writing them all.
+        files = max(files, df.sparkSession.sparkContext.defaultParallelism)
     z = interleave_bits([_range_bucket(source, c, 2**bits, total) for c in cols], bits)
     keyed = df.withColumn("_z", z)
     order = [*partition_by, "_z", *cols]
