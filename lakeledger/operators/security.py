@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.session import reuse
+
 REGIONAL_MANAGER = "RegionalManager"
 STORE_MANAGER = "StoreManager"
 EXECUTIVE = "Executive"
@@ -133,7 +135,7 @@ def visibility_audit(sales: DataFrame, stores: DataFrame, grants: DataFrame) ->
         F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue")
     )
     known = stores.select("store_id").distinct()
-    per_store = known.join(store_revenue, "store_id", "left")
+    per_store = reuse(known.join(store_revenue, "store_id", "left"))
     scoped = (
         scoped_store_grants(grants, stores)
         .join(per_store, "store_id")

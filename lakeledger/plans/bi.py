@@ -35,6 +35,7 @@ from lakeledger.operators.security import (
     visible_stores,
 )
 from lakeledger.plans.common import start, table, workspace
+from lakeledger.session import reuse
 from lakeledger.sources import write_overwrite
 
 FIRST_MONTH = "2022-01"
@@ -216,10 +217,11 @@ def yearly_region_summary(lines: DataFrame, stores: DataFrame, first_year: int,
         F.sum("profit").alias("profit"),
         F.sum("units").cast("long").alias("units"),
     )
-    prior = yearly.select(
-        (F.col("year") + 1).alias("year"), "region", F.col("revenue").alias("revenue_ly")
+    # The year before, exactly (a gap year gives NULL); a region has one row per year.
+    prior_year = Window.partitionBy("region").orderBy("year").rangeBetween(-1, -1)
+    out = yearly.withColumn("revenue_ly", F.sum("revenue").over(prior_year).cast(MONEY)).where(
+        F.col("year").between(first_year, last_year)
     )
-    out = yearly.join(prior, ["year", "region"], "left").where(F.col("year").between(first_year, last_year))
     yoy = growth(F.col("revenue"), F.col("revenue_ly"))
     return out.select(
         F.col("year").cast("int").alias("year"),
@@ -244,7 +246,7 @@ def executive_summary(
 
 def product_leaders(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
     """Top and bottom ``n`` product names by revenue (dense ranks, ties kept), with margin."""
-    sold = _named_revenue(spark, tables_dir, by_year=False)
+    sold = reuse(_named_revenue(spark, tables_dir, by_year=False))
     top = dense_rank_top(sold, "revenue", n, descending=True, rank_name="top_rank")
     bottom = dense_rank_top(sold, "revenue", n, descending=False, rank_name="bottom_rank")
     leaders = sold.join(top, "revenue", "left").join(bottom, "revenue", "left")

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.operators.checks import duplicate_values, expression_failures, orphan_values, unaccepted_values
+from lakeledger.operators.checks import duplicate_values, expression_failures, unaccepted_values
 from lakeledger.plans.common import start, table
 
 # Columns whose values should identify a row.
@@ -104,20 +104,42 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Foreign-key values matching no parent row, with how many child rows hold them."""
+    """Foreign-key values matching no parent row, with how many child rows hold them.
+
+    Each child table is scanned once for all its key columns, and its values
+    are reduced to distinct (column, value) counts before the anti-join with
+    the union of parent keys, so large children never meet the parents row by
+    row and no table is read twice.
+    """
     start(spark)
-    return _union(
+    parents = _union(
         [
-            orphan_values(
-                table(spark, tables_dir, child), col, table(spark, tables_dir, parent), field
-            ).select(
-                F.lit(f"{child}.{col}").alias("child"),
-                F.col(col).cast("string").alias("value"),
-                "occurrences",
-            )
-            for child, col, parent, field in FOREIGN_KEYS
+            table(spark, tables_dir, parent).select(
+                F.lit(f"{parent}.{field}").alias("parent"), F.col(field).cast("string").alias("value")
+            ).where(F.col("value").isNotNull()).distinct()
+            for parent, field in dict.fromkeys((p, f) for _, _, p, f in FOREIGN_KEYS)
         ]
     )
+    children = []
+    for child in dict.fromkeys(c for c, _, _, _ in FOREIGN_KEYS):
+        pairs = [(col, f"{p}.{f}") for c, col, p, f in FOREIGN_KEYS if c == child]
+        values = table(spark, tables_dir, child).select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(f"{child}.{col}").alias("child"),
+                            F.lit(parent).alias("parent"),
+                            F.col(col).cast("string").alias("value"),
+                        )
+                        for col, parent in pairs
+                    ]
+                )
+            ).alias("k")
+        ).select("k.*")
+        children.append(values.where(F.col("value").isNotNull()).groupBy("child", "parent", "value").count())
+    orphans = _union(children).join(parents, ["parent", "value"], "left_anti")
+    return orphans.select("child", "value", F.col("count").cast("long").alias("occurrences"))
 
 
 def check_amount_nonnegative(spark: SparkSession, tables_dir: str) -> DataFrame:

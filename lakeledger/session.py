@@ -38,3 +38,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/lakeledger/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def reuse(df):
+    """Materialise a small intermediate result that several branches read.
+
+    A reliable ``checkpoint`` (written under the shared checkpoint folder, so
+    it survives executor loss) cuts the lineage, and every later branch scans
+    the stored result instead of recomputing the plan over the source tables.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
