@@ -11,6 +11,7 @@ from lakeledger.functions.expressions import (
     year_month,
 )
 from lakeledger.functions.parsing import (
+    enforce_schema,
     is_decimal_text,
     is_int_text,
     is_order_timestamp_text,
@@ -23,6 +24,7 @@ __all__ = [
     "NULL_KEY_PART",
     "OPEN_END",
     "clock_text",
+    "enforce_schema",
     "is_decimal_text",
     "is_int_text",
     "is_order_timestamp_text",

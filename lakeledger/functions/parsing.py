@@ -56,3 +56,22 @@ def is_decimal_text(c: Column | str, max_scale: int = 2) -> Column:
     """True when the trimmed text is a plain decimal with at most ``max_scale`` decimals."""
     t = _trimmed(c)
     return F.coalesce(t.rlike(rf"^-?[0-9]+(\.[0-9]{{1,{max_scale}}})?$"), F.lit(False))
+
+
+def enforce_schema(df, schema):
+    """Conform ``df`` to ``schema`` by column name: each declared column is
+    taken from the column of the same name (case-insensitive, spaces trimmed)
+    and cast with ``try_cast``, so unconvertible values become NULL instead of
+    failing; declared columns the input lacks raise ``ValueError``; extra input
+    columns are dropped."""
+    from pyspark.sql.types import StructType
+
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    by_name = {c.strip().lower(): c for c in df.columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in by_name]
+    if missing:
+        raise ValueError(f"missing required columns: {', '.join(missing)}")
+    return df.select(
+        *[F.col(f"`{by_name[f.name.lower()]}`").try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    )

@@ -159,3 +159,29 @@ def dense_rank_top(values: DataFrame, col: str, n: int, descending: bool, rank_n
     top = values.select(col).where(F.col(col).isNotNull()).distinct().orderBy(order).limit(n)
     # At most n rows: ranking them in one ordered pass is bounded.
     return top.select(col, F.dense_rank().over(Window.orderBy(order)).cast("int").alias(rank_name))
+
+
+def slice_measures(
+    lines: DataFrame,
+    dimensions: dict[str, tuple[DataFrame, str]],
+    by: Sequence[str | Column],
+    filters: Column | None = None,
+) -> DataFrame:
+    """Base measures for any grouping of the fact by dimension attributes.
+
+    ``dimensions`` maps an attribute name to ``(table, join_key)``; only the
+    dimensions an attribute in ``by`` (or the filter) names are joined, each
+    left-joined so unknown keys give NULL attributes. ``filters`` applies to
+    the joined lines before aggregation, so distinct counts and ratios are
+    computed for exactly the sliced lines.
+    """
+    wanted = {b for b in by if isinstance(b, str)}
+    if filters is not None:
+        wanted |= set(dimensions)
+    joined = lines
+    for attr, (dim, key) in dimensions.items():
+        if attr in wanted and attr not in joined.columns:
+            joined = joined.join(dim.select(key, attr), key, "left")
+    if filters is not None:
+        joined = joined.where(filters)
+    return base_measures(joined, by)

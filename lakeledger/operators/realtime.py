@@ -181,3 +181,17 @@ def late_events(events: DataFrame, threshold: dt.timedelta = dt.timedelta(minute
         F.count(F.lit(1)).alias("late_events"),
         F.max(F.floor(lag_us / 1_000_000)).cast("long").alias("max_lag_seconds"),
     )
+
+
+def series_arrays(series: DataFrame, key: str, order: str, values: list[str]) -> DataFrame:
+    """Long-form series ``(key, order, values...)`` as one row per key with
+    parallel arrays in ``order``, for consumers that want array series."""
+    packed = F.array_sort(F.collect_list(F.struct(order, *values)))
+    return series.groupBy(key).agg(packed.alias("_s")).select(
+        key, F.col(f"_s.{order}").alias(order), *[F.col(f"_s.{v}").alias(v) for v in values]
+    )
+
+
+def expand_series(arrays: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Parallel arrays back to one row per position (zipped, not crossed)."""
+    return arrays.select(key, F.inline(F.arrays_zip(*[F.col(c) for c in columns])))

@@ -24,6 +24,7 @@ from lakeledger.operators.measures import (
     month_grid,
     monthly_store_revenue,
     period_measures,
+    slice_measures,
     with_growth,
     with_month,
 )
@@ -193,11 +194,11 @@ def product_rank_by_year(
 def category_region_year_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base measures for every (category, region, year) with sales; unknown
     products or stores give a NULL category or region."""
-    lines = _t(spark, tables_dir, "sales_fact")
-    cats = _t(spark, tables_dir, "product_catalog").select("product_id", "category")
-    stores = _stores(spark, tables_dir)
-    joined = lines.join(cats, "product_id", "left").join(stores, "store_id", "left")
-    m = base_measures(joined, ["category", "region", F.year("sale_date").alias("year")])
+    dims = {
+        "category": (_t(spark, tables_dir, "product_catalog"), "product_id"),
+        "region": (_stores(spark, tables_dir), "store_id"),
+    }
+    m = slice_measures(_t(spark, tables_dir, "sales_fact"), dims, ["category", "region", F.year("sale_date").alias("year")])
     return m.select(
         "category", "region", F.col("year").cast("int").alias("year"), "total_revenue", "total_units",
         "total_transactions", "gross_margin_pct", "active_customers",

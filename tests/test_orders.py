@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakeledger.operators.loads import LoadPaths, load_once, replay_files
 from lakeledger.operators.orders import ORDERS, prepare_raw_orders, validate_orders
 from lakeledger.plans import orders
+from lakeledger.operators.orders import CLEANSED_COLUMNS
 from tests.conftest import tables
 from tests.frames import assert_same_rows, spark_rows
 from tests.helpers import RAW_ORDERS_SCHEMA
@@ -127,3 +128,19 @@ def test_reject_log_keeps_every_invalid_row_once(spark, scratch):
     invalid = orders.order_validation_split(spark, data).where(~F.col("is_valid")).count()
     assert log.count() == invalid == again.count()
     assert log.select("error_id").distinct().count() == invalid
+
+
+def test_orders_load_from_landed_csv_files(spark, scratch):
+    from lakeledger.functions import enforce_schema
+    from lakeledger.sources import read_csv_text
+
+    landing = f"{scratch}/landing"
+    raw_df = spark.read.parquet(f"{tables('sf0.01')}/raw_orders.parquet")
+    raw_df.withColumnRenamed("order_id", " Order_ID ").write.option("header", True).csv(landing)
+    from_csv = prepare_raw_orders(read_csv_text(spark, landing))
+    paths = LoadPaths.under(f"{scratch}/lake", "orders_cleansed")
+    load_once(spark, ORDERS, from_csv, paths, NOW)
+    expected = spark_rows(orders.order_incremental_load(spark, tables("sf0.01"), f"{scratch}/direct"))
+    assert_same_rows(spark_rows(spark.read.parquet(paths.target).select(*CLEANSED_COLUMNS)), expected)
+    typed = enforce_schema(read_csv_text(spark, landing), "order_id string, quantity int")
+    assert typed.columns == ["order_id", "quantity"] and typed.where(F.col("quantity").isNull()).count() > 0

@@ -8,6 +8,7 @@ from lakeledger.operators.anomalies import decompose
 from lakeledger.operators.realtime import live_sales, running_revenue, tukey_outliers
 from lakeledger.plans import lake, realtime
 from tests.conftest import tables
+from tests.frames import spark_rows
 from tests.helpers import EVENT_SCHEMA
 
 T = dt.datetime
@@ -60,3 +61,13 @@ def test_estimates_stay_within_their_error_bounds(spark):
 def test_time_window_filters_reach_the_scan(spark):
     plan = realtime.live_sales_5m(spark, tables("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ingestion_time), GreaterThan(ingestion_time" in plan
+
+
+def test_array_series_round_trip(spark):
+    from lakeledger.operators.realtime import expand_series, series_arrays
+
+    long = series(spark, [3, 1, 2])
+    arrays = series_arrays(long, "store_id", "bin", ["bin_start", "revenue"])
+    assert arrays.first().revenue == [3.0, 1.0, 2.0]
+    back = expand_series(arrays, "store_id", ["bin", "bin_start", "revenue"])
+    assert sorted(spark_rows(back)) == sorted(spark_rows(long))

@@ -71,3 +71,14 @@ def test_routing_keeps_first_delivery_once_and_replays_change_nothing(spark, scr
     assert_same_rows(spark_rows(read_rows(spark, f"{lake}/history", INGESTED_SCHEMA)), first)
     ids = [r[2] for r in first]
     assert len(ids) == len(set(ids))
+
+
+def test_json_files_read_with_corrupt_records_kept(spark, scratch):
+    from lakeledger.sources import read_json
+
+    folder = os.path.join(scratch, "json")
+    feed(spark, [GOOD, "not json at all"]).select("body").write.text(folder)
+    df = read_json(spark, folder, spark.createDataFrame([], "event_id string, quantity long").schema)
+    rows = {r.event_id: r for r in df.collect()}
+    assert rows["e1"].quantity == 2 and rows["e1"]._corrupt_record is None
+    assert rows[None]._corrupt_record == "not json at all"
