@@ -27,6 +27,7 @@ from pyspark.sql.window import Window
 from lakeledger.functions import ts_literal
 from lakeledger.operators.dedup import ASC, first_per_key
 from lakeledger.operators.incremental import control_marks, quarantine_rows
+from lakeledger.session import reuse
 from lakeledger.sources import append_log, ensure_table, insert_new_rows
 
 CONTROL_SCHEMA = "entity string, last_load timestamp"
@@ -235,7 +236,8 @@ def replay_files(
     )
     start = spec.default_mark
     cleansed = spec.cleanse(tagged.where(F.col("is_valid")), now).join(files, fc)
-    candidates = cleansed.where(F.col(spec.time_column) > ts_literal(start))
+    # Read by every pass of the fixed point and by the final insert: parse once.
+    candidates = reuse(cleansed.where(F.col(spec.time_column) > ts_literal(start)))
     marks = file_marks(spec, candidates, files.select("_k"), start)
     winners = eligible_winners(spec, candidates, marks, start)
 
