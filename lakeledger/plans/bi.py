@@ -403,3 +403,33 @@ __all__ = [
     "sales_trends",
     "secured_executive_summary",
 ]
+
+
+def store_budget_attainment_ytd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and budgeted month: year-to-date revenue against year-to-date
+    budget, counting only months that carry a budget, and the attainment ratio
+    (NULL when the year-to-date budget is missing or 0).
+
+    Revenue is reduced to store x month before the join with the budget, and
+    the running sums are windows over one store-year (at most twelve rows).
+    """
+    revenue = monthly_store_revenue(_t(spark, tables_dir, "sales_fact"))
+    budget = (
+        _t(spark, tables_dir, "sales_budget")
+        .groupBy("store_id", year_month("budget_month").alias("year_month"))
+        .agg(F.sum("budget_amount").alias("budget"))
+    )
+    months = budget.join(revenue, ["store_id", "year_month"], "left")
+    ytd = Window.partitionBy("store_id", F.substring("year_month", 1, 4)).orderBy("year_month").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    out = months.select(
+        "store_id",
+        "year_month",
+        F.sum(F.coalesce(F.col("revenue"), F.lit(0))).over(ytd).cast(MONEY).alias("revenue_ytd"),
+        F.sum("budget").over(ytd).cast(MONEY).alias("budget_ytd"),
+    )
+    return out.withColumn("attainment_pct", ratio(F.col("revenue_ytd"), F.col("budget_ytd"), None))
+
+
+__all__ += ["store_budget_attainment_ytd"]

@@ -39,8 +39,8 @@ from lakeledger.operators.marts import (
 )
 from lakeledger.operators.upsert import SILVER_PARTITIONS, apply_landing_batches
 from lakeledger.plans.common import DEFAULT_NOW, start, table, workspace
-from lakeledger.sources import write_overwrite, write_partitioned, zorder_layout
-from lakeledger.sources.layout import sorted_layout
+from lakeledger.functions import ts_literal
+from lakeledger.sources import insert_new_rows, write_overwrite, write_partitioned, zorder_layout
 
 DAILY_SCHEMA = StructType(
     [
@@ -277,23 +277,6 @@ def silver_incremental_upsert(
     return read_back(spark, path, SILVER_SCHEMA)
 
 
-__all__ = [
-    "SILVER_COLUMNS",
-    "bronze_dedup_latest",
-    "bronze_quality_filter",
-    "bronze_quality_report",
-    "customer_rfm",
-    "daily_store_sales",
-    "daily_unique_customers_approx",
-    "medallion_refresh",
-    "product_monthly_performance",
-    "silver_clustered_rewrite",
-    "silver_gold_reconciliation",
-    "silver_incremental_upsert",
-    "silver_transform",
-    "sorted_layout",
-    "transform_silver",
-]
 
 
 def bronze_event_landing(
@@ -301,9 +284,6 @@ def bronze_event_landing(
 ) -> DataFrame:
     """Land every raw feed message untransformed in the bronze layer with its
     source name and load time; offsets already landed are not added again."""
-    from lakeledger.functions import ts_literal
-    from lakeledger.sources import insert_new_rows
-
     lake = workspace(spark, "bronze_events", lake_dir)
     feed = table(start(spark), tables_dir, "event_feed")
     landed = feed.select(
@@ -318,4 +298,18 @@ def bronze_event_landing(
     return spark.read.parquet(path)
 
 
-__all__ += ["bronze_event_landing"]
+__all__ = [
+    "bronze_dedup_latest",
+    "bronze_quality_filter",
+    "bronze_quality_report",
+    "customer_rfm",
+    "daily_store_sales",
+    "daily_unique_customers_approx",
+    "medallion_refresh",
+    "product_monthly_performance",
+    "silver_clustered_rewrite",
+    "silver_gold_reconciliation",
+    "silver_incremental_upsert",
+    "silver_transform",
+    "bronze_event_landing",
+]

@@ -18,8 +18,7 @@ JOBS = [
     (name, getattr(module, name))
     for module in (bi, lake, orders, quality, realtime, warehouse)
     for name in module.__all__
-    if name not in WRITING and callable(getattr(module, name)) and not name[0].isupper()
-    and name not in ("sorted_layout", "transform_silver")
+    if name not in WRITING
 ]
 
 
