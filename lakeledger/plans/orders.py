@@ -71,7 +71,7 @@ def order_reject_log(
 
 
 def orders_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Violations of the cleansed-orders contract found in the raw orders:
+    """Violations of the cleansed-orders table definition found in the raw orders:
     key uniqueness, not-null after conversion, id length and price precision.
 
     All row rules are counted in one aggregate pass; the key rule needs its

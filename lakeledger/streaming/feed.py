@@ -1,6 +1,6 @@
 """Parsing and validation of raw sales-event messages.
 
-A message must be a JSON object. The 13 contract fields are read by name
+A message must be a JSON object. The 13 event fields are read by name
 (extra fields are ignored) with strict JSON types: ``quantity`` a JSON
 integer, ``unit_price`` and ``amount`` JSON numbers (kept as decimal(18,2)),
 ``event_timestamp`` an ISO 8601 UTC text (``Z`` or ``+00:00``, optional
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Contract fields in order: (name, kind, required).
+# Event fields in order: (name, kind, required).
 EVENT_FIELDS = [
     ("event_id", "string", True),
     ("transaction_id", "string", True),
