@@ -121,3 +121,35 @@ def test_zorder_files_cover_narrower_key_ranges_than_input(spark, scratch):
         return per_file.agg(F.avg("n")).first()[0]
 
     assert mean_store_span(f"{scratch}/z") < mean_store_span(f"{scratch}/plain")
+
+
+def _partition_keys(spark, path):
+    names = set()
+    for f in spark.read.parquet(path).inputFiles():
+        names |= {seg.split("=")[0] for seg in f.split("/") if "=" in seg}
+    return names
+
+
+def test_refresh_writes_each_layer_with_its_partitioning(spark, scratch):
+    lake.medallion_refresh(spark, tables("sf0.001"), scratch)
+    assert _partition_keys(spark, f"{scratch}/silver") == {"txn_year", "txn_month", "region"}
+    assert _partition_keys(spark, f"{scratch}/gold/daily_store_sales") == {"region", "txn_date"}
+    assert _partition_keys(spark, f"{scratch}/gold/product_monthly_performance") == {"txn_year", "txn_month"}
+    assert _partition_keys(spark, f"{scratch}/gold/customer_rfm") == set()
+    report = spark.read.parquet(f"{scratch}/bronze_quality_report").first()
+    assert report.total_rows == spark.read.parquet(f"{tables('sf0.001')}/bronze_txn.parquet").count()
+
+
+def test_dedup_combines_on_the_map_side(spark):
+    plan = lake.bronze_dedup_latest(spark, tables("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan and "Window" not in plan
+
+
+def test_one_hot_key_is_deduplicated_like_any_other(spark):
+    # A third of the rows share one transaction id.
+    rows = [bronze_row("hot", q, 1.0, ts(2024, 1, 1 + q % 28)) for q in range(1, 301)]
+    rows += [bronze_row(f"k{i}", 1, 1.0) for i in range(600)]
+    df = dedup_latest(quality_filter(spark.createDataFrame(rows, BRONZE_SCHEMA).repartition(16)))
+    hot = df.where(F.col("transaction_id") == "hot").collect()
+    assert len(hot) == 1 and hot[0].transaction_date == ts(2024, 1, 28) and hot[0].quantity == 279
+    assert df.count() == 601
