@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakeledger.functions import ts_literal
+from lakeledger.sources.sinks import absent_keys
 
 ORDERS_DEFAULT_MARK = dt.datetime(2000, 1, 1)
 
@@ -40,7 +41,7 @@ def after_mark(df: DataFrame, col: str, mark: dt.datetime | None) -> DataFrame:
 
 def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key the target lacks (what an insert-only merge adds)."""
-    return source.join(target.select(*keys), list(keys), "left_anti")
+    return absent_keys(source, target, keys)
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -50,6 +50,20 @@ def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
+def absent_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``rows`` whose ``keys`` do not occur in ``stored``.
+
+    A left anti join can only build its hash table on the right side, which
+    here is the large stored table. Instead the stored keys are first
+    semi-joined with the (usually small) incoming keys, which lets the incoming
+    side be the build side, and the anti join then runs against that small
+    match set. The stored table is scanned for its key columns, not shuffled.
+    """
+    keys = list(keys)
+    present = stored.select(*keys).join(rows.select(*keys).distinct(), keys, "left_semi")
+    return rows.join(present, keys, "left_anti")
+
+
 def insert_new_rows(
     spark: SparkSession,
     rows: DataFrame,
@@ -65,8 +79,8 @@ def insert_new_rows(
     nothing, so the write is idempotent. ``observe`` is an optional
     ``(Observation, [Column, ...])`` pair measured over the appended rows.
     """
-    stored = ensure_table(spark, path, rows.schema, fmt).select(*keys)
-    new = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+    stored = ensure_table(spark, path, rows.schema, fmt)
+    new = absent_keys(rows, stored, keys).select(*rows.columns)
     if observe is not None:
         obs, metrics = observe
         new = new.observe(obs, *metrics)

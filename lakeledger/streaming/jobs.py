@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeledger.functions import ts_literal
 from lakeledger.operators.anomalies import flag_series
 from lakeledger.operators.dedup import ASC, first_per_key
+from lakeledger.sources.sinks import absent_keys
 from lakeledger.operators.realtime import minute_series, running_revenue, top_products
 from lakeledger.streaming.feed import (
     INGESTED_SCHEMA,
@@ -92,7 +93,7 @@ def first_deliveries(
         .where(F.col("ingestion_time") >= ts_literal(earliest - horizon))
         .select("event_id")
     )
-    return first.join(seen, "event_id", "left_anti").select(*batch.columns)
+    return absent_keys(first, seen, ["event_id"]).select(*batch.columns)
 
 
 def route_events(
