@@ -23,6 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeledger.functions import ts_literal
 from lakeledger.operators.cleanse import (
     LATEST_ROW_ORDER,
     SILVER_SCHEMA,
@@ -55,9 +56,15 @@ def apply_landing_batches(
     Returns the folder of the current silver version.
     """
     version, log = current_version(spark, root)
-    rows = bronze.withColumn("_day", F.to_date("landed_at"))
+    rows = bronze
+    # Plain range predicates on landed_at reach the Parquet scan: days are
+    # applied in order, so pending rows landed after the last applied day.
     if through is not None:
-        rows = rows.where(F.col("_day") <= F.lit(through))
+        rows = rows.where(F.col("landed_at") < ts_literal(dt.datetime.combine(through + dt.timedelta(days=1), dt.time())))
+    if version is not None:
+        last = log.agg(F.max("landed_day")).first()[0]
+        rows = rows.where(F.col("landed_at") >= ts_literal(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())))
+    rows = rows.withColumn("_day", F.to_date("landed_at"))
     if version is not None:
         rows = rows.join(log.select(F.col("landed_day").alias("_day")).distinct(), "_day", "left_anti")
     pending_days = rows.select(F.col("_day").alias("landed_day")).distinct()
