@@ -59,7 +59,7 @@ def unaccepted_values(df: DataFrame, col: str, accepted: Iterable) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Test:
+class DataTest:
     """One declared test. ``kind`` is unique, not_null, relationships,
     expression or accepted_values; ``arg`` is the parent ``(frame, field)``,
     the condition, or the accepted values."""
@@ -70,7 +70,7 @@ class Test:
     arg: object = None
 
 
-def _row_test(test: Test) -> Column | None:
+def _row_test(test: DataTest) -> Column | None:
     c = F.col(test.column)
     if test.kind == "not_null":
         return c.isNull()
@@ -81,7 +81,7 @@ def _row_test(test: Test) -> Column | None:
     return None
 
 
-def run_tests(models: dict[str, DataFrame], tests: Sequence[Test]) -> DataFrame:
+def run_tests(models: dict[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     """``(model, column_name, test, failures, status)`` for every test, in order."""
     parts: list[DataFrame] = []
     for model in dict.fromkeys(t.model for t in tests):

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.operators.checks import Test, run_tests
+from lakeledger.operators.checks import DataTest, run_tests
 from lakeledger.operators.dedup import ASC, DESC, first_per_key
 from lakeledger.operators.incremental import merge_upsert
 from lakeledger.operators.warehouse import (
@@ -202,23 +202,23 @@ def fact_transactions_incremental(
     return spark.read.schema(FACT_SCHEMA).parquet(f"{root}/v{version}").select(*FACT_COLUMNS)
 
 
-def warehouse_tests(fact: DataFrame, dim_customer: DataFrame, dim_account: DataFrame, dim_date: DataFrame) -> list[Test]:
+def warehouse_tests(fact: DataFrame, dim_customer: DataFrame, dim_account: DataFrame, dim_date: DataFrame) -> list[DataTest]:
     """The fourteen declared tests of the star schema."""
     return [
-        Test("fact_transactions", "transaction_key", "unique"),
-        Test("fact_transactions", "transaction_key", "not_null"),
-        Test("fact_transactions", "customer_key", "not_null"),
-        Test("fact_transactions", "customer_key", "relationships", (dim_customer, "customer_key")),
-        Test("fact_transactions", "account_key", "not_null"),
-        Test("fact_transactions", "account_key", "relationships", (dim_account, "account_key")),
-        Test("fact_transactions", "amount", "not_null"),
-        Test("fact_transactions", "amount", "expression", F.col("amount") >= 0),
-        Test("dim_customer", "customer_key", "unique"),
-        Test("dim_customer", "customer_key", "not_null"),
-        Test("dim_customer", "customer_id", "not_null"),
-        Test("dim_customer", "is_current", "accepted_values", [0, 1]),
-        Test("dim_date", "date_key", "unique"),
-        Test("dim_date", "date_key", "not_null"),
+        DataTest("fact_transactions", "transaction_key", "unique"),
+        DataTest("fact_transactions", "transaction_key", "not_null"),
+        DataTest("fact_transactions", "customer_key", "not_null"),
+        DataTest("fact_transactions", "customer_key", "relationships", (dim_customer, "customer_key")),
+        DataTest("fact_transactions", "account_key", "not_null"),
+        DataTest("fact_transactions", "account_key", "relationships", (dim_account, "account_key")),
+        DataTest("fact_transactions", "amount", "not_null"),
+        DataTest("fact_transactions", "amount", "expression", F.col("amount") >= 0),
+        DataTest("dim_customer", "customer_key", "unique"),
+        DataTest("dim_customer", "customer_key", "not_null"),
+        DataTest("dim_customer", "customer_id", "not_null"),
+        DataTest("dim_customer", "is_current", "accepted_values", [0, 1]),
+        DataTest("dim_date", "date_key", "unique"),
+        DataTest("dim_date", "date_key", "not_null"),
     ]
 
 

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from lakeledger.operators.checks import Test, run_tests
+from lakeledger.operators.checks import DataTest, run_tests
 from lakeledger.operators.warehouse import (
     CUSTOMER_TRACKED,
     STAGED_CUSTOMER_COLUMNS,
@@ -93,7 +93,7 @@ def test_unknown_customer_gets_null_key_and_fails_not_null_only(spark):
     assert row.amount_usd == Decimal("15.00000000")
     result = run_tests(
         {"fact": fact},
-        [Test("fact", "customer_key", "not_null"), Test("fact", "customer_key", "relationships", (dim_c, "customer_key"))],
+        [DataTest("fact", "customer_key", "not_null"), DataTest("fact", "customer_key", "relationships", (dim_c, "customer_key"))],
     ).collect()
     assert [(r.test, r.status) for r in result] == [("not_null", "fail"), ("relationships", "pass")]
 
