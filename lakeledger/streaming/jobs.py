@@ -88,11 +88,7 @@ def first_deliveries(
     if earliest is None:
         return first
     spark = batch.sparkSession
-    seen = (
-        before_batch(spark, seen_root, batch_id, schema)
-        .where(F.col("ingestion_time") >= ts_literal(earliest - horizon))
-        .select("event_id")
-    )
+    seen = before_batch(spark, seen_root, batch_id, schema, since=earliest - horizon).select("event_id")
     return absent_keys(first, seen, ["event_id"]).select(*batch.columns)
 
 

@@ -1,15 +1,19 @@
 """Idempotent micro-batch sinks.
 
 ``foreachBatch`` is at-least-once: after a failure Spark replays the last
-micro-batch with the same id. Each sink therefore writes a batch into its own
-``batch=<id>`` folder in overwrite mode, so a replay rewrites the same rows
-instead of adding them twice; readers see the union of all batch folders.
-Lookups against rows already written exclude the batch's own folder, so a
-replay computes exactly what the first attempt did.
+micro-batch with the same id. Each sink writes a batch's rows into partition
+folders keyed by the batch id (and, for event tables, by ingestion date first)
+with dynamic partition overwrite, so a replay rewrites exactly the folders
+the first attempt wrote instead of adding rows twice. Lookups against rows
+already written exclude the batch's own folders, so a replay computes what the
+first attempt did, and a look-back horizon prunes whole date folders, so the
+cost of a lookup does not grow with the table's history.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,43 +21,73 @@ from pyspark.sql.types import StructType
 from lakeledger.operators.dedup import DESC, first_per_key
 
 BATCH = "batch"
+DAY = "ingestion_date"
+
+
+def _schema(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
 
+def _partitions(schema: StructType) -> list[str]:
+    return [DAY, BATCH] if "ingestion_time" in schema.fieldNames() else [BATCH]
 
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/{BATCH}={batch_id}"
+
+def _with_partitions(df: DataFrame, batch_id: int) -> DataFrame:
+    out = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    if "ingestion_time" in df.columns:
+        out = out.withColumn(DAY, F.to_date("ingestion_time"))
+    return out
 
 
 def ensure_batch_table(spark: SparkSession, root: str, schema: StructType | str) -> None:
-    """Create the table with an empty ``batch=-1`` folder unless it exists, so
-    the first batch can read it like any later one."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(batch_path(root, -1))
+    """Create the table with one empty placeholder partition folder unless it
+    exists, so readers discover the same partition columns before and after
+    the first batch."""
+    folder = "/".join(f"{p}={'1970-01-01' if p == DAY else -1}" for p in _partitions(_schema(schema)))
+    spark.createDataFrame([], _schema(schema)).write.mode("ignore").parquet(f"{root}/{folder}")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows; a replay of the same batch overwrites them."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    (
+        _with_partitions(df, batch_id)
+        .write.partitionBy(*_partitions(df.schema))
+        .option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .parquet(root)
+    )
+
+
+def read_batches(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+    """Every written row with its partition columns."""
+    full = StructType(list(_schema(schema).fields))
+    if DAY in _partitions(full):
+        full = full.add(DAY, "date")
+    full = full.add(BATCH, "long")
+    return spark.read.schema(full).parquet(root)
 
 
-def read_batches(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame:
-    """Every written batch, with the ``batch`` column."""
-    reader = spark.read
-    if schema is not None:
-        full = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        reader = reader.schema(StructType(list(full.fields)).add(BATCH, "long"))
-    return reader.parquet(root)
+def _drop_partitions(df: DataFrame) -> DataFrame:
+    return df.drop(BATCH, DAY)
 
 
-def read_rows(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame:
-    """Every written row, without the ``batch`` column."""
-    return read_batches(spark, root, schema).drop(BATCH)
+def read_rows(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+    """Every written row, without the partition columns."""
+    return _drop_partitions(read_batches(spark, root, schema))
 
 
-def latest_per_key(spark: SparkSession, root: str, keys: list[str], schema=None) -> DataFrame:
+def latest_per_key(spark: SparkSession, root: str, keys: list[str], schema: StructType | str) -> DataFrame:
     """For an update-mode sink: the row of each key from its latest batch."""
-    rows = read_batches(spark, root, schema)
+    rows = read_batches(spark, root, schema).drop(DAY)
     return first_per_key(rows, keys, [(BATCH, DESC)]).drop(BATCH)
 
 
-def before_batch(spark: SparkSession, root: str, batch_id: int, schema=None) -> DataFrame:
-    """Rows written by earlier batches (the batch's own folder excluded)."""
-    return read_batches(spark, root, schema).where(F.col(BATCH) != batch_id).drop(BATCH)
+def before_batch(
+    spark: SparkSession, root: str, batch_id: int, schema: StructType | str, since: dt.datetime | None = None
+) -> DataFrame:
+    """Rows written by other batches, optionally only those ingested at or
+    after ``since`` (whole earlier date folders are skipped)."""
+    rows = read_batches(spark, root, schema).where(F.col(BATCH) != batch_id)
+    if since is not None:
+        rows = rows.where((F.col(DAY) >= F.lit(since.date())) & (F.col("ingestion_time") >= F.lit(since)))
+    return _drop_partitions(rows)
