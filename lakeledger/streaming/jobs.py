@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeledger.functions import ts_literal
 from lakeledger.operators.anomalies import flag_series
 from lakeledger.operators.dedup import ASC, first_per_key
 from lakeledger.sources.sinks import absent_keys
@@ -30,6 +29,7 @@ from lakeledger.streaming.sinks import (
     before_batch,
     ensure_batch_table,
     read_rows,
+    read_since,
     write_batch,
 )
 
@@ -199,11 +199,20 @@ def refresh_views(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{root}/hot", batch_id)
-        hot = read_rows(spark, f"{root}/hot", schema)
-        as_of = hot.agg(F.max("ingestion_time")).first()[0]
-        if as_of is None:
+        # The latest landed event: this batch's latest, or an earlier batch's
+        # as recorded in the refresh log (never a scan of the hot table).
+        candidates = [
+            batch.agg(F.max("ingestion_time")).first()[0],
+            read_rows(spark, f"{root}/refresh_log", REFRESH_LOG_SCHEMA)
+            .where(F.col("view_name").isNotNull())
+            .agg(F.max("as_of"))
+            .first()[0],
+        ]
+        candidates = [c for c in candidates if c is not None]
+        if not candidates:
             return
-        recent = hot.where(F.col("ingestion_time") > ts_literal(as_of - lookback))
+        as_of = max(candidates)
+        recent = read_since(spark, f"{root}/hot", schema, as_of - lookback)
         views = {
             "revenue_anomalies_30m": flag_series(minute_series(recent, as_of + dt.timedelta(microseconds=1))),
             "top_products_1h": top_products(recent, as_of, dt.timedelta(hours=1)),

@@ -91,3 +91,11 @@ def before_batch(
     if since is not None:
         rows = rows.where((F.col(DAY) >= F.lit(since.date())) & (F.col("ingestion_time") >= F.lit(since)))
     return _drop_partitions(rows)
+
+
+def read_since(spark: SparkSession, root: str, schema: StructType | str, since: dt.datetime) -> DataFrame:
+    """Rows ingested at or after ``since``; earlier date folders are skipped."""
+    rows = read_batches(spark, root, schema).where(
+        (F.col(DAY) >= F.lit(since.date())) & (F.col("ingestion_time") >= F.lit(since))
+    )
+    return _drop_partitions(rows)

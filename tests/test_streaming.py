@@ -82,3 +82,27 @@ def test_json_files_read_with_corrupt_records_kept(spark, scratch):
     rows = {r.event_id: r for r in df.collect()}
     assert rows["e1"].quantity == 2 and rows["e1"]._corrupt_record is None
     assert rows[None]._corrupt_record == "not json at all"
+
+
+def test_view_refresh_follows_each_landing(spark, scratch):
+    from lakeledger.streaming.jobs import REFRESH_LOG_SCHEMA, refresh_views
+
+    src = os.path.join(scratch, "landing")
+    events = spark.read.parquet(f"{tables('sf0.01')}/pos_events.parquet")
+    cut = dt.datetime(2024, 6, 13)
+    events.where(F.col("ingestion_time") < cut).coalesce(1).write.parquet(os.path.join(src, "a"))
+    schema = events.schema.simpleString()[len("struct<"):-1].replace(":", " ")
+    lake = os.path.join(scratch, "lake")
+
+    def run():
+        stream = spark.readStream.schema(events.schema).option("recursiveFileLookup", "true").parquet(src)
+        refresh_views(stream, lake, schema)
+
+    run()
+    first = read_rows(spark, f"{lake}/refresh_log", REFRESH_LOG_SCHEMA).agg(F.max("as_of")).first()[0]
+    events.where(F.col("ingestion_time") >= cut).coalesce(1).write.parquet(os.path.join(src, "b"))
+    run()
+    last = read_rows(spark, f"{lake}/refresh_log", REFRESH_LOG_SCHEMA).agg(F.max("as_of")).first()[0]
+    assert first < cut <= last == events.agg(F.max("ingestion_time")).first()[0]
+    top = spark.read.parquet(f"{lake}/views/top_products_1h").count()
+    assert 0 < top <= 10
