@@ -1,5 +1,6 @@
 """Table scans, file readers and sinks."""
 
+from lakeledger.sources.landing import land_files, read_raw
 from lakeledger.sources.layout import sorted_layout, zorder_layout
 from lakeledger.sources.sinks import (
     append_log,
@@ -15,9 +16,11 @@ __all__ = [
     "append_log",
     "ensure_table",
     "insert_new_rows",
+    "land_files",
     "path_exists",
     "read_csv_text",
     "read_json",
+    "read_raw",
     "read_table",
     "sorted_layout",
     "table_path",

@@ -144,3 +144,19 @@ def test_orders_load_from_landed_csv_files(spark, scratch):
     assert_same_rows(spark_rows(spark.read.parquet(paths.target).select(*CLEANSED_COLUMNS)), expected)
     typed = enforce_schema(read_csv_text(spark, landing), "order_id string, quantity int")
     assert typed.columns == ["order_id", "quantity"] and typed.where(F.col("quantity").isNull()).count() > 0
+
+
+def test_landing_files_is_insert_only_per_file(spark, scratch):
+    from lakeledger.sources.landing import land_files
+
+    src = f"{scratch}/incoming"
+    raw_df = spark.read.parquet(f"{tables('sf0.001')}/raw_orders.parquet")
+    first_files = raw_df.where(F.col("landed_file") < "orders_2024")
+    first_files.write.option("header", True).csv(f"{src}/a")
+    landed = land_files(spark, src, "csv", f"{scratch}/bronze", NOW)
+    assert landed.count() == first_files.count()
+    assert land_files(spark, src, "csv", f"{scratch}/bronze", NOW).count() == first_files.count()
+    raw_df.where(F.col("landed_file") >= "orders_2024").write.option("header", True).csv(f"{src}/b")
+    landed = land_files(spark, src, "csv", f"{scratch}/bronze", NOW)
+    assert landed.count() == raw_df.count()
+    assert set(landed.columns) >= {"order_id", "landed_file", "source_file", "bronze_loaded_at"}
