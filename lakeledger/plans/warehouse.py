@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeledger.functions import ts_literal
 from lakeledger.operators.checks import DataTest, run_tests
 from lakeledger.operators.dedup import ASC, DESC, first_per_key
 from lakeledger.operators.incremental import merge_upsert
@@ -178,10 +179,12 @@ def fact_transactions_incremental(
     lake = workspace(spark, "fact_incremental", lake_dir)
     dim_c = _write_dimension(spark, customer_dimension(spark, tables_dir), f"{lake}/dim_customer", DIM_CUSTOMER_COLUMNS)
     dim_a = _write_dimension(spark, account_dimension(spark, tables_dir), f"{lake}/dim_account", DIM_ACCOUNT_COLUMNS)
-    raw = table(spark, tables_dir, "fin_transactions").withColumn(
-        "_month", F.date_format("transaction_date", "yyyy-MM")
-    )
-    months = [r[0] for r in raw.select("_month").distinct().orderBy("_month").collect() if r[0] is not None]
+    raw = table(spark, tables_dir, "fin_transactions")
+    months = [
+        r[0]
+        for r in raw.select(F.date_format("transaction_date", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()
+        if r[0] is not None
+    ]
     root = f"{lake}/fact_transactions"
     log = ensure_table(spark, f"{root}/_runs", "month string, version int")
     done = {r["month"]: r["version"] for r in log.collect()}
@@ -192,9 +195,12 @@ def fact_transactions_incremental(
             continue
         fact = spark.read.schema(FACT_SCHEMA).parquet(f"{root}/v{version}")
         mark = fact.agg(F.max("transaction_date")).first()[0]
-        staged = stage_transaction_rows(raw.where(F.col("_month") == month).drop("_month"))
+        first = dt.datetime(int(month[:4]), int(month[5:]), 1)
+        after = dt.datetime(first.year + first.month // 12, first.month % 12 + 1, 1)
+        in_month = (F.col("transaction_date") >= ts_literal(first)) & (F.col("transaction_date") < ts_literal(after))
+        staged = stage_transaction_rows(raw.where(in_month))
         if mark is not None:
-            staged = staged.where(F.col("transaction_date") > F.lit(mark))
+            staged = staged.where(F.col("transaction_date") > ts_literal(mark))
         incoming = build_fact(staged, dim_c, dim_a, now)
         write_overwrite(merge_upsert(fact, incoming, ["transaction_key"]), f"{root}/v{version + 1}")
         version += 1

@@ -8,14 +8,25 @@ in a folder under the shared checkpoint location the cluster names in
 
 from __future__ import annotations
 
+import os
+import time
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC and return the session."""
+    """Pin the session time zone, and this Python process's, to UTC.
+
+    PySpark converts naive Python datetimes (collected rows, literals, created
+    frames) with the process's local zone, while SQL text is read in the
+    session zone; pinning both keeps a watermark read back from a table and
+    written again on the same instant, whatever zone the driver host uses.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if os.environ.get("TZ") != "UTC":
+        os.environ["TZ"] = "UTC"
+        time.tzset()
     return spark
 
 
