@@ -131,3 +131,56 @@ def run_tests(models: dict[str, DataFrame], tests: Sequence[DataTest]) -> DataFr
             F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
         )
     )
+
+
+def constraint_report(
+    raw: DataFrame,
+    converted: dict[str, Column],
+    key: str,
+    not_null: list[str],
+    max_length: dict[str, int],
+    decimals: dict[str, tuple[int, int]],
+) -> DataFrame:
+    """Violations of a table definition, one ``(rule, column_name, failures,
+    status)`` row per rule, zero counts included.
+
+    ``converted`` gives each column's typed value (NULL when its text does not
+    convert). Rules: ``unique`` on ``key`` (distinct non-null values held by
+    more than one row); ``not_null`` (rows whose converted value is NULL);
+    ``max_length_<n>`` (text longer than n); ``decimal_<p>_<s>`` (text that is a
+    number but has more than s decimals or more than p - s integer digits).
+    All row rules are counted in one aggregate pass.
+    """
+    rules: list[tuple[str, str, Column]] = [("not_null", c, converted[c].isNull()) for c in not_null]
+    rules += [
+        (f"max_length_{n}", c, F.coalesce(F.length(c) > n, F.lit(False))) for c, n in max_length.items()
+    ]
+    for c, (p, sc) in decimals.items():
+        text = F.trim(F.col(c))
+        is_number = F.coalesce(text.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), F.lit(False))
+        fits = text.rlike(rf"^-?[0-9]{{1,{p - sc}}}(\.[0-9]{{1,{sc}}})?$")
+        rules.append((f"decimal_{p}_{sc}", c, is_number & ~fits))
+    counts = raw.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
+    stacked = counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(rule).alias("rule"),
+                        F.lit(col).alias("column_name"),
+                        F.col(f"r{i}").cast("long").alias("failures"),
+                    )
+                    for i, (rule, col, _) in enumerate(rules)
+                ]
+            )
+        )
+    )
+    dupes = duplicate_values(raw, key).agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
+        F.lit("unique").alias("rule"), F.lit(key).alias("column_name"), "failures"
+    )
+    return dupes.unionByName(stacked).select(
+        "rule",
+        "column_name",
+        "failures",
+        F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
+    )

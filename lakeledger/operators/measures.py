@@ -78,7 +78,9 @@ def monthly_store_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
-def period_measures(monthly: DataFrame, grid: DataFrame, keys: Sequence[str]) -> DataFrame:
+def period_measures(
+    monthly: DataFrame, grid: DataFrame, keys: Sequence[str], rolling_average: bool = False
+) -> DataFrame:
     """Per key and month of ``grid``: the month's revenue, year-, quarter- and
     month-to-date revenue, three-month rolling revenue (a sum), and revenue of
     the same month a year earlier. Months without sales read as NULL; each
@@ -87,6 +89,7 @@ def period_measures(monthly: DataFrame, grid: DataFrame, keys: Sequence[str]) ->
     ``monthly`` has ``keys``, ``year_month`` and ``revenue``; ``grid`` lists
     the key values to report (as columns ``keys``) crossed with the months.
     The grid is dense in months, so the prior year is exactly 12 rows back.
+    With ``rolling_average`` a ``revenue_3m_avg`` column (the sum / 3) is added.
     """
     full = grid.join(monthly, [*keys, "year_month"], "left")
     by_key = Window.partitionBy(*keys).orderBy("month_index")
@@ -104,6 +107,7 @@ def period_measures(monthly: DataFrame, grid: DataFrame, keys: Sequence[str]) ->
         F.col("revenue").cast(MONEY).alias("revenue_mtd"),
         F.sum("revenue").over(rolling).cast(MONEY).alias("revenue_3m"),
         F.sum("revenue").over(by_key.rangeBetween(-12, -12)).cast(MONEY).alias("revenue_ly"),
+        *([(F.sum("revenue").over(rolling) / 3).cast(MONEY).alias("revenue_3m_avg")] if rolling_average else []),
     )
 
 

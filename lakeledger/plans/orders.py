@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.functions import parse_decimal_text, parse_int_text, parse_order_timestamp
+from lakeledger.operators.checks import constraint_report
 from lakeledger.operators.entities import CUSTOMERS, PRODUCTS
 from lakeledger.operators.incremental import control_marks, quarantine_rows
 from lakeledger.operators.loads import LoadPaths, load_once, replay_files
@@ -71,53 +72,17 @@ def order_reject_log(
 
 
 def orders_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Violations of the cleansed-orders table definition found in the raw orders:
-    key uniqueness, not-null after conversion, id length and price precision.
-
-    All row rules are counted in one aggregate pass; the key rule needs its
-    own grouping on ``order_id``.
-    """
+    """Violations of the cleansed-orders table definition found in the raw
+    orders: key uniqueness, not-null after conversion, id length and price
+    precision."""
     raw = normalize_columns(_raw(spark, tables_dir))
-    converted = {c: _converted(c) for c in ORDER_COLUMNS}
-    price = F.trim(F.col("unit_price"))
-    price_is_number = F.coalesce(price.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), F.lit(False))
-    price_fits = price.rlike(r"^-?[0-9]{1,8}(\.[0-9]{1,2})?$")
-    row_rules = [
-        *[("not_null", c, converted[c].isNull()) for c in ORDER_COLUMNS],
-        *[
-            ("max_length_50", c, F.coalesce(F.length(c) > 50, F.lit(False)))
-            for c in ("order_id", "customer_id", "product_id")
-        ],
-        ("decimal_10_2", "unit_price", price_is_number & ~price_fits),
-    ]
-    counts = raw.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, _, cond) in enumerate(row_rules)])
-    stacked = counts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(rule).alias("rule"),
-                        F.lit(col).alias("column_name"),
-                        F.col(f"r{i}").cast("long").alias("failures"),
-                    )
-                    for i, (rule, col, _) in enumerate(row_rules)
-                ]
-            )
-        )
-    )
-    dupes = (
-        raw.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .count()
-        .where(F.col("count") > 1)
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .select(F.lit("unique").alias("rule"), F.lit("order_id").alias("column_name"), "failures")
-    )
-    return dupes.unionByName(stacked).select(
-        "rule",
-        "column_name",
-        "failures",
-        F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
+    return constraint_report(
+        raw,
+        {c: _converted(c) for c in ORDER_COLUMNS},
+        key="order_id",
+        not_null=ORDER_COLUMNS,
+        max_length={"order_id": 50, "customer_id": 50, "product_id": 50},
+        decimals={"unit_price": (10, 2)},
     )
 
 

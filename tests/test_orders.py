@@ -160,3 +160,20 @@ def test_landing_files_is_insert_only_per_file(spark, scratch):
     landed = land_files(spark, src, "csv", f"{scratch}/bronze", NOW)
     assert landed.count() == raw_df.count()
     assert set(landed.columns) >= {"order_id", "landed_file", "source_file", "bronze_loaded_at"}
+
+
+def test_constraint_report_catches_each_violation(spark, scratch):
+    from tests.helpers import write_tables
+
+    rows = [
+        ("o1", "c1", "2024-01-01", "p1", "1", "1.234", "f"),
+        ("o1", "c1", "2024-01-01", "p1", "1", "123456789.00", "f"),
+        ("o2", None, "bad", "p" * 51, "x", "-2.50", "f"),
+    ]
+    folder = write_tables(spark, scratch, {"raw_orders": raw(spark, rows)})
+    got = {(r.rule, r.column_name): r.failures for r in orders.orders_constraint_check(spark, folder).collect()}
+    assert got[("unique", "order_id")] == 1
+    assert got[("decimal_10_2", "unit_price")] == 2
+    assert got[("not_null", "customer_id")] == 1 and got[("not_null", "order_date")] == 1
+    assert got[("not_null", "quantity")] == 1 and got[("not_null", "unit_price")] == 2
+    assert got[("max_length_50", "product_id")] == 1 and got[("not_null", "order_id")] == 0
