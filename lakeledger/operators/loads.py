@@ -20,6 +20,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -27,7 +28,6 @@ from pyspark.sql.window import Window
 from lakeledger.functions import ts_literal
 from lakeledger.operators.dedup import ASC, first_per_key
 from lakeledger.operators.incremental import control_marks, quarantine_rows
-from lakeledger.session import reuse
 from lakeledger.sources import append_log, ensure_table, insert_new_rows
 
 CONTROL_SCHEMA = "entity string, last_load timestamp"
@@ -237,7 +237,9 @@ def replay_files(
     start = spec.default_mark
     cleansed = spec.cleanse(tagged.where(F.col("is_valid")), now).join(files, fc)
     # Read by every pass of the fixed point and by the final insert: parse once.
-    candidates = reuse(cleansed.where(F.col(spec.time_column) > ts_literal(start)))
+    # A persisted frame keeps its lineage, so partitions lost with an executor
+    # are recomputed; it is released when the replay ends.
+    candidates = cleansed.where(F.col(spec.time_column) > ts_literal(start)).persist(StorageLevel.MEMORY_AND_DISK)
     marks = file_marks(spec, candidates, files.select("_k"), start)
     winners = eligible_winners(spec, candidates, marks, start)
 
@@ -264,4 +266,5 @@ def replay_files(
         F.col(fc).alias("landed_file"),
     )
     insert_new_rows(spark, runs, paths.run_log, ["landed_file"])
+    candidates.unpersist()
     return marks

@@ -60,7 +60,7 @@ def absent_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     match set. The stored table is scanned for its key columns, not shuffled.
     """
     keys = list(keys)
-    present = stored.select(*keys).join(rows.select(*keys).distinct(), keys, "left_semi")
+    present = stored.select(*keys).join(rows.select(*keys), keys, "left_semi")
     return rows.join(present, keys, "left_anti")
 
 
