@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakeledger.functions import ts_literal
+from lakeledger.operators.dedup import ASC, first_per_key
 
 TIME = "ingestion_time"
 MONEY = "decimal(38,2)"
@@ -195,3 +196,30 @@ def series_arrays(series: DataFrame, key: str, order: str, values: list[str]) ->
 def expand_series(arrays: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Parallel arrays back to one row per position (zipped, not crossed)."""
     return arrays.select(key, F.inline(F.arrays_zip(*[F.col(c) for c in columns])))
+
+
+# Basket size bands by number of distinct lines: (label, smallest size).
+BASKET_BANDS = [("1", 1), ("2-3", 2), ("4+", 4)]
+
+
+def basket_mix(events: DataFrame) -> DataFrame:
+    """Per store and UTC ingestion day: baskets, revenue and share of the day's
+    baskets for each basket-size band.
+
+    Re-delivered events are counted once (first delivery). Baskets are built
+    per (store, day, transaction) and then counted per band, both steps
+    aggregating partially on the map side; the share is a window over one
+    store-day, which holds at most one row per band.
+    """
+    once = first_per_key(events, ["event_id"], [(TIME, ASC)])
+    baskets = once.groupBy("store_id", F.to_date(TIME).alias("event_date"), "transaction_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("amount").alias("_revenue")
+    )
+    band = F.lit(BASKET_BANDS[0][0])
+    for label, smallest in BASKET_BANDS[1:]:
+        band = F.when(F.col("_lines") >= smallest, F.lit(label)).otherwise(band)
+    per_band = baskets.groupBy("store_id", "event_date", band.alias("size_band")).agg(
+        F.count(F.lit(1)).alias("baskets"), F.sum("_revenue").cast(MONEY).alias("revenue")
+    )
+    day = Window.partitionBy("store_id", "event_date")
+    return per_band.withColumn("basket_share", F.col("baskets") / F.sum("baskets").over(day))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeledger.operators.anomalies import flag_series
 from lakeledger.operators.realtime import (
+    basket_mix,
     late_events,
     live_sales,
     minute_series,
@@ -93,7 +94,13 @@ def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_events(_events(spark, tables_dir))
 
 
+def basket_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and day: baskets, revenue and basket share by basket-size band."""
+    return basket_mix(_events(spark, tables_dir))
+
+
 __all__ = [
+    "basket_mix_daily",
     "late_event_report",
     "live_sales_5m",
     "live_sales_5m_approx",
