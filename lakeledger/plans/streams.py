@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.plans.common import start, table, workspace
+from lakeledger.sources import table_path
 from lakeledger.streaming.feed import INGESTED_SCHEMA, QUARANTINE_SCHEMA
 from lakeledger.streaming.jobs import (
     REFRESH_LOG_SCHEMA,
@@ -31,9 +32,16 @@ MONEY = "decimal(38,2)"
 
 
 def _source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` as a stream of its files: a folder of part files is
+    watched as a folder; a single ``<name>.parquet`` file is picked out of
+    ``tables_dir`` by name."""
     start(spark)
-    schema = table(spark, tables_dir, name).schema
-    return stream_source(spark, tables_dir, f"{name}.parquet", schema)
+    stored = table(spark, tables_dir, name)
+    path = table_path(tables_dir, name)
+    files = stored.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1]):
+        return stream_source(spark, tables_dir, f"{name}.parquet", stored.schema)
+    return stream_source(spark, path, "*.parquet", stored.schema)
 
 
 def _event_schema(spark: SparkSession, tables_dir: str) -> str:

@@ -106,3 +106,16 @@ def test_view_refresh_follows_each_landing(spark, scratch):
     assert first < cut <= last == events.agg(F.max("ingestion_time")).first()[0]
     top = spark.read.parquet(f"{lake}/views/top_products_1h").count()
     assert 0 < top <= 10
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    from lakeledger.plans import streams
+    from tests.helpers import write_tables
+
+    events = spark.read.parquet(f"{tables('sf0.01')}/pos_events.parquet")
+    folder = write_tables(spark, os.path.join(scratch, "tables"), {"pos_events": events.repartition(4)})
+    got = streams.stream_tpm_counts(spark, folder, os.path.join(scratch, "lake"))
+    expected = events.groupBy(F.window("ingestion_time", "1 minute").alias("w")).agg(F.count(F.lit(1)).alias("tpm")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tpm"
+    )
+    assert_same_rows(spark_rows(got), spark_rows(expected))
