@@ -177,3 +177,12 @@ def test_constraint_report_catches_each_violation(spark, scratch):
     assert got[("not_null", "customer_id")] == 1 and got[("not_null", "order_date")] == 1
     assert got[("not_null", "quantity")] == 1 and got[("not_null", "unit_price")] == 2
     assert got[("max_length_50", "product_id")] == 1 and got[("not_null", "order_id")] == 0
+
+
+def test_absent_keys_keeps_unseen_and_null_keys_and_duplicates(spark):
+    from lakeledger.sources.sinks import absent_keys
+
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4)], "k string, v int")
+    stored = spark.createDataFrame([("a",), ("c",), (None,)], "k string")
+    got = sorted((r.k, r.v) for r in absent_keys(rows, stored, ["k"]).collect())
+    assert got == [(None, 4), ("b", 2), ("b", 3)]
