@@ -184,5 +184,5 @@ def test_absent_keys_keeps_unseen_and_null_keys_and_duplicates(spark):
 
     rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4)], "k string, v int")
     stored = spark.createDataFrame([("a",), ("c",), (None,)], "k string")
-    got = sorted((r.k, r.v) for r in absent_keys(rows, stored, ["k"]).collect())
+    got = sorted(((r.k, r.v) for r in absent_keys(rows, stored, ["k"]).collect()), key=lambda t: (t[0] or "", t[1]))
     assert got == [(None, 4), ("b", 2), ("b", 3)]
