@@ -116,7 +116,15 @@ def _write_silver(silver: DataFrame, path: str, bronze: DataFrame | None = None)
         write_partitioned(silver, path, SILVER_PARTITIONS)
         return
     keys = bronze.select(F.trim(F.col("store_id")).alias("store_id"), "product_id")
-    zorder_layout(silver, CLUSTER_COLUMNS, path, partition_by=SILVER_PARTITIONS, sample_from=keys)
+    zorder_layout(
+        silver,
+        CLUSTER_COLUMNS,
+        path,
+        partition_by=SILVER_PARTITIONS,
+        sample_from=keys,
+        # Every core writes a contiguous run of partition folders.
+        min_tasks=silver.sparkSession.sparkContext.defaultParallelism,
+    )
 
 
 def write_marts(spark: SparkSession, silver: DataFrame, lake: str, now: dt.datetime) -> dict[str, str]:

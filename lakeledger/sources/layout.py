@@ -96,6 +96,7 @@ def zorder_layout(
     bits: int = 6,
     fmt: str = "parquet",
     sample_from: DataFrame | None = None,
+    min_tasks: int = 1,
 ) -> None:
     """Rewrite ``df`` to ``path`` clustered on ``cols`` along a Z-order curve.
 
@@ -106,15 +107,16 @@ def zorder_layout(
     Bucket boundaries and the file count come from ``sample_from`` when given:
     a cheap-to-scan frame with the same key distribution (for example the
     stored input of an expensive ``df``), so ``df`` is computed only once.
+
+    Output is split into ``ceil(rows / rows_per_file)`` key ranges, so a
+    rewrite compacts small files. ``min_tasks`` raises the number of ranges to
+    use more cores when write time matters more than file count (a range
+    boundary inside a partition folder adds one file there).
     """
     source = sample_from if sample_from is not None else df
     total = source.count()
     files = max(1, math.ceil(total / rows_per_file))
-    if partition_by:
-        # Output folders already split the files; ranges over (folder, z) let
-        # every core write a contiguous run of folders instead of one task
-        # writing them all.
-        files = max(files, df.sparkSession.sparkContext.defaultParallelism)
+    files = max(files, min_tasks)
     z = interleave_bits([_range_bucket(source, c, 2**bits, total) for c in cols], bits)
     keyed = df.withColumn("_z", z)
     order = [*partition_by, "_z", *cols]

@@ -153,3 +153,12 @@ def test_one_hot_key_is_deduplicated_like_any_other(spark):
     hot = df.where(F.col("transaction_id") == "hot").collect()
     assert len(hot) == 1 and hot[0].transaction_date == ts(2024, 1, 28) and hot[0].quantity == 279
     assert df.count() == 601
+
+
+def test_clustered_rewrite_keeps_rows_in_fewer_files(spark, scratch):
+    data = tables("sf0.01")
+    clustered = lake.silver_clustered_rewrite(spark, data, scratch)
+    assert_same_rows(spark_rows(clustered), spark_rows(lake.silver_transform(spark, data)))
+    plain = len(spark.read.parquet(f"{scratch}/silver").inputFiles())
+    packed = len(spark.read.parquet(f"{scratch}/silver_clustered").inputFiles())
+    assert packed <= plain
