@@ -194,6 +194,11 @@ def daily_store_sales(
     )
 
 
+def daily_store_totals(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Daily sales per store and region straight from the bronze rows; writes nothing."""
+    return daily_sales(_silver(spark, tables_dir, now), now)
+
+
 def product_monthly_performance(
     spark: SparkSession, tables_dir: str, lake_dir: str | None = None, now: dt.datetime = DEFAULT_NOW
 ) -> DataFrame:
