@@ -27,8 +27,8 @@ from lakeledger.llm.text_arrays import mixed, prefix_hashes, span_hashes, text_b
 ANCHOR = 40
 #: Text searched at once in a task, unless one anchor has more.
 SEARCH_BYTES = 3_000_000
-#: An anchor with more different texts around it is common enough to split: its strings are counted by their hashes.
-COMMON = 3000
+#: An anchor with more different texts around it than one search takes is split: its strings are counted by their hashes.
+COMMON = SEARCH_BYTES // 300
 #: Ends a text in the transform; it does not occur in UTF-8.
 SEPARATOR = 0xFF
 #: Stands for a null doc_id in joins.

@@ -25,7 +25,7 @@ CHUNK_IDS = BLOCK_IDS * 1024
 
 #: Shares of the probability: in all, and at most for each order.
 SHARES, MOST = 256, 80
-PAIR_SLOTS = 4096
+PAIR_SLOTS, COUNT_SLOTS = 1024, 1024
 #: The coder holds 64 bits and gives out 16 at a time.
 TOP, BOTTOM = np.uint64(1 << 48), np.uint64((1 << 32) - 1)
 WORD = np.uint64(16)
@@ -38,15 +38,15 @@ class Model:
         self.sums = np.append(0, np.cumsum(frequencies)).astype(np.uint64)
         self.frequencies = frequencies.astype(np.uint64)
         self.unit = self.sums[-1]
-        self.lane = np.arange(lanes)
-        self.pairs = np.zeros((lanes, PAIR_SLOTS), np.int32)
-        self.singles = np.zeros((lanes, PAIR_SLOTS), np.int32)
-        self.counts = np.zeros((lanes, 1024), np.int16)
+        self.lane = np.arange(lanes) * PAIR_SLOTS  # where its slots begin in each table
+        self.pairs = np.zeros(lanes * PAIR_SLOTS, np.int64)
+        self.singles = np.zeros(lanes * PAIR_SLOTS, np.int64)
+        self.counts = np.zeros(lanes * COUNT_SLOTS, np.int16)
         self.most = np.zeros(lanes, np.int16)
         self.expected = np.zeros((3, lanes), np.int64)
         self.hits = np.full((3, lanes), 512, np.int64)  # of 4096, lately
-        self.last = np.zeros(lanes, np.int64)
-        self.pair = np.zeros(lanes, np.int64)
+        self.last = self.lane.copy()
+        self.pair = self.lane.copy()
         self.weigh()
 
     def weigh(self) -> None:
@@ -56,8 +56,10 @@ class Model:
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each id's probability starts, and its size."""
-        start = self.sums[ids] * self.rest + np.where(self.expected < ids, self.weights, 0).sum(axis=0, dtype=np.uint64)
-        size = self.frequencies[ids] * self.rest + np.where(self.expected == ids, self.weights, 0).sum(axis=0, dtype=np.uint64)
+        start, size = self.sums.take(ids) * self.rest, self.frequencies.take(ids) * self.rest
+        for expected, weights in zip(self.expected, self.weights, strict=True):
+            start += weights * (expected < ids)
+            size += weights * (expected == ids)
         return start, size
 
     def ids_at(self, points: np.ndarray, lookup: np.ndarray) -> np.ndarray:
@@ -72,23 +74,24 @@ class Model:
         return np.where(exact < 0, plain, exact)
 
     def learn(self, ids: np.ndarray) -> None:
-        self.hits += ((self.expected == ids).astype(np.int64) * 4096 - self.hits) >> 4
-        self.pairs[self.lane, self.pair] = ids
-        self.singles[self.lane, self.last] = ids
-        slot = ids & 1023
-        seen = self.counts[self.lane, slot] + np.int16(1)
-        self.counts[self.lane, slot] = seen
+        self.hits += ((self.expected == ids) * 4096 - self.hits) >> 4
+        self.pairs[self.pair] = ids
+        self.singles[self.last] = ids
+        slot = self.lane + (ids & (COUNT_SLOTS - 1))
+        seen = self.counts.take(slot) + np.int16(1)
+        self.counts[slot] = seen
         leads = seen >= self.most
-        self.most = np.where(leads, seen, self.most)
-        single = ids & (PAIR_SLOTS - 1)
-        self.pair = (self.last * 1297 + ids) & (PAIR_SLOTS - 1)
-        self.last = single
-        self.expected = np.stack([self.pairs[self.lane, self.pair], self.singles[self.lane, single], np.where(leads, ids, self.expected[2])]).astype(np.int64)
+        np.copyto(self.most, seen, where=leads)
+        self.pair = self.lane + ((self.last * 1297 + ids) & (PAIR_SLOTS - 1))
+        self.last = self.lane + (ids & (PAIR_SLOTS - 1))
+        self.pairs.take(self.pair, out=self.expected[0], mode="clip")
+        self.singles.take(self.last, out=self.expected[1], mode="clip")
+        np.copyto(self.expected[2], ids, where=leads)
         self.weigh()
 
     def shorten(self, lanes: int) -> None:
         """Go on with the first lanes only."""
-        for name in ("lane", "pairs", "singles", "counts", "most", "last", "pair", "rest"):
+        for name in ("lane", "most", "last", "pair", "rest"):
             setattr(self, name, getattr(self, name)[:lanes])
         for name in ("expected", "hits", "weights"):
             setattr(self, name, getattr(self, name)[:, :lanes])
@@ -111,7 +114,8 @@ def encode_chunk(ids: np.ndarray) -> bytes:
     total = np.uint64(SHARES) * model.unit
     low, size = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
     words = np.zeros((blocks, 2 * BLOCK_IDS + 8), np.uint16)
-    filled = np.zeros(blocks, np.int64)
+    flat, firsts = words.reshape(-1), np.arange(blocks) * words.shape[1]
+    filled = firsts.copy()
     lanes = blocks
     for step, now in enumerate(steps):
         if step == tail and lanes == blocks:
@@ -124,33 +128,38 @@ def encode_chunk(ids: np.ndarray) -> bytes:
         unit = size[:lanes] // total
         low[:lanes] += start * unit
         size[:lanes] = share * unit
-        settle(low[:lanes], size[:lanes], words, filled)
+        settle(low[:lanes], size[:lanes], flat, filled)
         model.learn(now)
     for _ in range(4):
-        words[np.arange(blocks), filled] = low >> np.uint64(48)
+        flat[filled] = low >> np.uint64(48)
         low <<= WORD
         filled += 1
-    coded = [words[i, :n].astype("<u2").tobytes() for i, n in enumerate(filled.tolist())]
+    coded = [words[i, :n].astype("<u2").tobytes() for i, n in enumerate((filled - firsts).tolist())]
     sums = [zlib.crc32(ids[i : i + BLOCK_IDS].astype("<u4").tobytes()) for i in range(0, len(ids), BLOCK_IDS)]
     index = np.array([list(map(len, coded)), sums], "<u4").T.tobytes()
     return b"".join([MAGIC, struct.pack("<III", len(ids), blocks, len(table)), table, index, *coded])
 
 
 def settle(low: np.ndarray, size: np.ndarray, words: np.ndarray, filled: np.ndarray, read: np.ndarray | None = None) -> None:
-    """Shift out the bits that are certain; when decoding, shift as many into ``read``."""
-    left = np.arange(len(low))
+    """Shift out the bits that are certain; when decoding, shift as many into ``read``.
+
+    ``filled`` holds each lane's place in ``words``, which is flat.
+    """
+    left = None
     while True:
-        a, b = low[left], size[left]
+        a, b = (low, size) if left is None else (low.take(left), size.take(left))
         certain = (a ^ (a + b)) < TOP
-        left, a, b, certain = (x[certain | (b <= BOTTOM)] for x in (left, a, b, certain))
-        if not len(left):
+        more = np.flatnonzero(certain | (b <= BOTTOM))
+        if not len(more):
             return
-        b = np.where(certain, b, (~a + np.uint64(1)) & BOTTOM)
+        left = more if left is None else left.take(more)
+        a, b, at = a.take(more), b.take(more), filled.take(left)
+        b = np.where(certain.take(more), b, (~a + np.uint64(1)) & BOTTOM)
         if read is None:
-            words[left, filled[left]] = a >> np.uint64(48)
+            words[at] = a >> np.uint64(48)
         else:
-            read[left] = (read[left] << WORD) | words[left, filled[left]]
-        filled[left] += 1
+            read[left] = (read.take(left) << WORD) | words.take(at)
+        filled[left] = at + 1
         low[left], size[left] = a << WORD, b << WORD
 
 
@@ -184,9 +193,10 @@ def decode_chunk(data: bytes) -> np.ndarray:
     lookup = np.repeat(np.arange(len(distinct)), frequencies)
     total = np.uint64(SHARES) * model.unit
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
-    read, filled = np.zeros(blocks, np.uint64), np.full(blocks, 4)
+    read, filled = np.zeros(blocks, np.uint64), np.arange(blocks) * words.shape[1] + 4
     for i in range(4):
         read = (read << WORD) | words[:, i]
+    flat = words.reshape(-1)
     steps = np.zeros((BLOCK_IDS, blocks), np.int64)
     tail, lanes = n - (blocks - 1) * BLOCK_IDS, blocks
     for step in range(BLOCK_IDS):
@@ -201,7 +211,7 @@ def decode_chunk(data: bytes) -> np.ndarray:
         start, share = model.interval(now)
         low[:lanes] += start * unit
         span[:lanes] = share * unit
-        settle(low[:lanes], span[:lanes], words, filled, read)
+        settle(low[:lanes], span[:lanes], flat, filled, read)
         model.learn(now)
         steps[step, :lanes] = now
     ids = distinct[steps.T.reshape(-1)[:n]]
