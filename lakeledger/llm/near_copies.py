@@ -26,6 +26,10 @@ from lakeledger.llm.text_arrays import list_array, shingle_hashes, text_bytes, t
 COUNTERS = 1 << 20
 #: Parts in which tasks hand in their counters.
 PARTS = 16
+#: Shingles, most of them not among the first, for each task that searches for shared ones.
+PART_SHINGLES = 8_000_000
+#: A counter of two to this power, or well above the mean, is that of a frequent shingle.
+FREQUENT = 20
 #: Rounds in which sets meet leaders only, before the groups left are opened.
 LEADER_ROUNDS = 2
 #: Ratio of the sizes of sets in one group.
@@ -94,6 +98,58 @@ def first_shingles(docs: DataFrame, ranks: np.ndarray, least: float) -> DataFram
     )
 
 
+def shared_firsts(sets: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """(shingle, node, size, place) for first shingles that several different sets have, each once.
+
+    Most shingles occur once, so they travel packed, a binary row for each batch and
+    part. The most frequent ones are surely shared; they skip the search and are dealt
+    by node, so that no part has to hold all rows of one.
+    """
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    parts = max(1, -(-total // PART_SHINGLES))
+    frequent = max(FREQUENT, int(np.log2(1 + total / COUNTERS)) + 4)
+    kinds = {"shingle": "<i8", "node": "<i8", "size": "<i4", "place": "<i4"}
+    packed_kind = "part long, sure boolean, " + ", ".join(f"{name} binary" for name in kinds)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = batch.column("first")
+            lengths = first.value_lengths().to_numpy()
+            shingles = first.flatten().to_numpy()
+            node, size = (np.repeat(batch.column(name).to_numpy(), lengths) for name in ("node", "n_shingles"))
+            place = np.arange(len(shingles)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            sure = ranks[counter(shingles.view(np.uint64))] >= frequent
+            part = 2 * (np.where(sure, node, shingles) % parts) + sure
+            order = np.argsort(part, kind="stable")
+            found, cuts = np.unique(part[order], return_index=True)
+            columns = [[run.tobytes() for run in np.split(column[order].astype(kind), cuts[1:])] for column, kind in zip((shingles, node, size, place), kinds.values(), strict=True)]
+            if len(found):
+                yield pa.record_batch([pa.array(found // 2), pa.array(found % 2 == 1), *(pa.array(column, pa.binary()) for column in columns)], ["part", "sure", *kinds])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
+        for batch in batches:
+            for sure, *packed in zip(*(column.to_pylist() for column in batch.columns[1:]), strict=True):
+                columns = [np.frombuffer(data, kind) for data, kind in zip(packed, kinds.values(), strict=True)]
+                if sure:
+                    yield pa.record_batch(columns, list(kinds))
+                else:
+                    held.append(columns)
+        if held:
+            shingles, nodes, *rest = (np.concatenate(column) for column in zip(*held, strict=True))
+            order = np.lexsort((nodes, shingles))
+            shingles, nodes = shingles[order], nodes[order]
+            like = shingles[1:] == shingles[:-1]
+            new = np.append(True, ~like | (nodes[1:] != nodes[:-1]))
+            shingles, nodes, rest = shingles[new], nodes[new], [column[order][new] for column in rest]
+            like = np.append(shingles[1:] == shingles[:-1], False)
+            like[1:] |= like[:-1].copy()
+            yield pa.record_batch([column[like] for column in (shingles, nodes, *rest)], list(kinds))
+
+    packed = sets.where("n_shingles > 0").select("node", "n_shingles", "first").mapInArrow(pack, packed_kind)
+    return packed.repartition(parts, "part").mapInArrow(search, "shingle long, node long, size int, place int")
+
+
 def shared_rows(rows: DataFrame, label: str) -> DataFrame:
     """The rows whose shingle occurs under several values of ``label``."""
     several = rows.groupBy("shingle").agg(F.min(label).alias("_low"), F.max(label).alias("_high")).where("_low < _high")
@@ -117,20 +173,23 @@ def close_enough(shared: DataFrame, least: float) -> DataFrame:
     return pairs.where(enough).select("a", "b")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) of set hashes whose whole sets have the similarity."""
+def whole_sets(nodes: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """All shingles of the sets whose hashes are in ``nodes``: node, shingles."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"))]
             yield pa.record_batch([batch.column("node"), list_array(sets, pa.int64())], ["node", "shingles"])
 
-    pairs = stored(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    one = sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.min(F.struct("doc_id", "copy")).alias("one")).select("node", "one.*")
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", F.xxhash64("text").alias("copy"))
-    found = texts.join(one.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID))), ["doc_id", "copy"]).dropDuplicates(["node"])
-    shingles = stored(found.select("node", "text").mapInArrow(whole, "node long, shingles array<long>"), "whole-sets")
+    one = sets.select("node", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "copy").join(nodes, "node", "left_semi")
+    one = one.groupBy("node").agg(F.min(F.struct("id", "copy")).alias("one")).select("node", "one.*")
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("copy"), "text")
+    found = texts.join(one, ["id", "copy"]).dropDuplicates(["id", "copy"])
+    return found.select("node", "text").mapInArrow(whole, "node long, shingles array<long>")
+
+
+def verified(pairs: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) of set hashes whose whole sets have the similarity."""
     both = pairs.join(shingles.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         shingles.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"
     )
@@ -194,15 +253,18 @@ def similar_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:
     the text, tells such rows apart; ``component`` names components apart from doc_ids and
     is null for a text without words.
     """
-    sets = stored(first_shingles(docs, shingle_ranks(docs), least), "first-shingles")
-    rows = sets.where("n_shingles > 0").select("node", F.col("n_shingles").alias("size"), F.posexplode("first").alias("place", "shingle"))
-    rows = stored(shared_rows(rows, "node").distinct(), "shared-shingles").withColumn("component", F.col("node"))
+    ranks = shingle_ranks(docs)
+    sets = stored(first_shingles(docs, ranks, least), "first-shingles")
+    rows = stored(shared_firsts(sets, ranks), "shared-shingles").withColumn("component", F.col("node"))
+    able = rows.groupBy("node").agg(F.count("*").alias("shared"), F.first("size").alias("size"))
+    able = able.where(F.col("shared") >= least_shared(F.floor(least * F.col("size")))).select("node")
+    shingles = stored(whole_sets(able, docs, sets), "whole-sets")
 
     links = None
     for number in range(LEADER_ROUNDS + 1):
         last = number == LEADER_ROUNDS
         pairs = opened_pairs(rows, least) if last else leader_pairs(rows, number, least)
-        new = stored(verified(pairs, docs, sets, least), "similar-pairs")
+        new = stored(verified(pairs, shingles, least), "similar-pairs")
         links = new if links is None else links.unionByName(new)
         labels = components(links)
         if not last:
