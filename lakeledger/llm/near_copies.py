@@ -198,8 +198,13 @@ def verified(pairs: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
 
 
 def leader_pairs(rows: DataFrame, number: int, least: float) -> DataFrame:
-    """Each set with the leaders of its shingles; the leader is another one for each ``number``."""
-    leader = F.min(F.struct(F.xxhash64("node", F.lit(number)), "node", "size", "place", "component")).alias("leader")
+    """Each set with the leaders of its shingles.
+
+    At first the leader is the set with the fewest first shingles of its own, the one
+    most like all others; later it is any, another for each ``number``.
+    """
+    rank = F.xxhash64("node", F.lit(number)).cast("double") if number else F.col("alone")
+    leader = F.min(F.struct(rank, "node", "size", "place", "component")).alias("leader")
     led = rows.join(rows.groupBy("shingle").agg(leader), "shingle").where("component != leader.component")
     shared = led.select(
         F.col("node").alias("a"), F.col("leader.node").alias("b"), F.col("size").alias("size_a"), F.col("leader.size").alias("size_b"),
@@ -255,10 +260,12 @@ def similar_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """
     ranks = shingle_ranks(docs)
     sets = stored(first_shingles(docs, ranks, least), "first-shingles")
-    rows = stored(shared_firsts(sets, ranks), "shared-shingles").withColumn("component", F.col("node"))
-    able = rows.groupBy("node").agg(F.count("*").alias("shared"), F.first("size").alias("size"))
-    able = able.where(F.col("shared") >= least_shared(F.floor(least * F.col("size")))).select("node")
-    shingles = stored(whole_sets(able, docs, sets), "whole-sets")
+    rows = stored(shared_firsts(sets, ranks), "shared-shingles")
+    able = rows.groupBy("node", "size").agg(F.count("*").alias("shared")).where(F.col("shared") >= least_shared(F.floor(least * F.col("size"))))
+    firsts = F.col("size") - F.ceil(least * F.col("size") - 1e-9) + least_shared(F.col("size"))
+    able = stored(able.select("node", ((firsts - F.col("shared")) / F.col("size")).alias("alone")), "able-sets")
+    shingles = stored(whole_sets(able.select("node"), docs, sets), "whole-sets")
+    rows = rows.join(able, "node").withColumn("component", F.col("node"))
 
     links = None
     for number in range(LEADER_ROUNDS + 1):
