@@ -46,13 +46,13 @@ def year_month(d: Column | str) -> Column:
 
 
 def ratio(num: Column, den: Column, when_zero: Column | float | None = None) -> Column:
-    """``num / den`` as a double; ``when_zero`` when the denominator is 0 or NULL.
+    """``num / den`` as a double; ``when_zero`` when the denominator is 0 or NULL, NULL when both are NULL.
 
     Mirrors the BI ``DIVIDE(a, b, alternate)`` convention, where a zero or blank
     denominator yields the alternate result instead of an error.
     """
     alt = when_zero if isinstance(when_zero, Column) else F.lit(when_zero).cast("double")
-    return F.when(den.isNull() | (den == 0), alt).otherwise(
+    return F.when(num.isNull() & den.isNull(), F.lit(None)).when(den.isNull() | (den == 0), alt).otherwise(
         num.cast("double") / den.cast("double")
     )
 

@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes of accepted text, after trimming spaces.
-ORDER_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+ORDER_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+FRACTION_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
 INT_SHAPE = r"^-?[0-9]+$"
 DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 NUMBER_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -21,13 +22,14 @@ def _trimmed(c: Column | str) -> Column:
     return F.trim(F.col(c) if isinstance(c, str) else c)
 
 
-def parse_order_timestamp(c: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss[.ffffff]`` or ``yyyy-MM-dd`` (midnight) as a timestamp.
+def parse_order_timestamp(c: Column | str, fractions: bool = False) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` (midnight) as a timestamp.
 
-    Impossible calendar values such as 30 February give NULL.
+    ``fractions`` also accepts up to six digits of a second. Impossible calendar values
+    such as 30 February give NULL.
     """
     t = _trimmed(c)
-    return F.when(t.rlike(ORDER_TIMESTAMP_SHAPE), t.try_cast("timestamp"))
+    return F.when(t.rlike(FRACTION_TIMESTAMP_SHAPE if fractions else ORDER_TIMESTAMP_SHAPE), t.try_cast("timestamp"))
 
 
 def is_order_timestamp_text(c: Column | str) -> Column:

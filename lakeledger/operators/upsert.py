@@ -13,7 +13,8 @@ already logged writes nothing.
 
 Applying several pending days in one run gives the same table as applying
 them one by one: for each transaction id only its latest landing day matters,
-and within that day the usual latest-row order picks the survivor.
+and within that day the usual latest-row order picks the survivor. A day of
+which more rows land after a run is applied again as a whole by the next one.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ SILVER_PARTITIONS = ["txn_year", "txn_month", "region"]
 
 def current_version(spark: SparkSession, root: str) -> tuple[int | None, DataFrame]:
     """The latest logged version number (None before the first run) and the log."""
-    log = ensure_table(spark, f"{root}/_applied", "landed_day date, version int")
+    log = ensure_table(spark, f"{root}/_applied", "landed_day date, landed_until timestamp, version int")
     return log.agg(F.max("version")).first()[0], log
 
 
@@ -50,8 +51,9 @@ def apply_landing_batches(
     now: dt.datetime,
     through: dt.date | None = None,
 ) -> str:
-    """Apply every landing day of ``bronze`` not yet logged (up to ``through``,
-    inclusive, when given) to the silver table under ``root``.
+    """Apply every landing day of ``bronze`` with rows that landed after the last
+    applied one (up to ``through``, inclusive, when given) to the silver table
+    under ``root``.
 
     Returns the folder of the current silver version.
     """
@@ -62,12 +64,13 @@ def apply_landing_batches(
     if through is not None:
         rows = rows.where(F.col("landed_at") < ts_literal(dt.datetime.combine(through + dt.timedelta(days=1), dt.time())))
     if version is not None:
-        last = log.agg(F.max("landed_day")).first()[0]
-        rows = rows.where(F.col("landed_at") >= ts_literal(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())))
+        last = log.agg(F.max("landed_until")).first()[0]
+        next_day = dt.datetime.combine(last.date() + dt.timedelta(days=1), dt.time())
+        later_that_day = (F.col("landed_at") > ts_literal(last)) & (F.col("landed_at") < ts_literal(next_day))
+        first = next_day if rows.where(later_that_day).isEmpty() else next_day - dt.timedelta(days=1)
+        rows = rows.where(F.col("landed_at") >= ts_literal(first))
     rows = rows.withColumn("_day", F.to_date("landed_at"))
-    if version is not None:
-        rows = rows.join(log.select(F.col("landed_day").alias("_day")).distinct(), "_day", "left_anti")
-    pending_days = rows.select(F.col("_day").alias("landed_day")).distinct()
+    pending_days = rows.groupBy(F.col("_day").alias("landed_day")).agg(F.max("landed_at").alias("landed_until"))
     if pending_days.isEmpty():
         if version is None:
             raise ValueError("no landing day to apply and no silver table yet")

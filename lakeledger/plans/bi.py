@@ -72,8 +72,13 @@ def _regional_periods(spark, tables_dir, first_month, last_month) -> DataFrame:
         .groupBy("region", "year_month")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    grid = _region_month_grid(spark, stores, first_month, last_month)
-    return period_measures(monthly, grid, ["region"])
+    grid = _region_month_grid(spark, stores, _history_start(first_month), last_month)
+    return period_measures(monthly, grid, ["region"]).where(F.col("year_month") >= first_month)
+
+
+def _history_start(first_month: str) -> str:
+    """The month from which to-date, rolling and prior-year figures of ``first_month`` draw."""
+    return f"{int(first_month[:4]) - 1:04d}-01"
 
 
 def _region_month_grid(spark, stores, first_month, last_month) -> DataFrame:
@@ -124,8 +129,8 @@ def sales_trends(
         .agg(F.sum("revenue").alias("revenue"))
         .withColumn("_all", F.lit(1))
     )
-    grid = month_grid(spark, first_month, last_month).withColumn("_all", F.lit(1))
-    p = period_measures(monthly, grid, ["_all"])
+    grid = month_grid(spark, _history_start(first_month), last_month).withColumn("_all", F.lit(1))
+    p = period_measures(monthly, grid, ["_all"]).where(F.col("year_month") >= first_month)
     p = p.withColumn("yoy_pct", growth(F.col("revenue"), F.col("revenue_ly")))
     return p.orderBy("month_index").select(
         "year_month", "revenue", "revenue_ytd", "revenue_qtd", "revenue_3m", "revenue_ly", "yoy_pct"

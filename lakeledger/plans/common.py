@@ -26,10 +26,19 @@ def workspace(spark: SparkSession, job: str, given: str | None) -> str:
     return given.rstrip("/") if given else new_workspace(spark, job)
 
 
+#: Jobs that return the rows of another one, by another way.
+SAME_ROWS = {
+    "fact_transactions_incremental": "fact_transactions_build",
+    "medallion_refresh": "silver_transform",
+    "orders_sorted_layout": "order_incremental_load",
+    "silver_clustered_rewrite": "silver_transform",
+}
+
+
 def reference_sql(name: str) -> str | None:
     """Reference SQL (DuckDB dialect, tables as views under their names) that
     states what job ``name`` returns, when one is kept beside the jobs."""
     from importlib import resources
 
-    path = resources.files("lakeledger.plans").joinpath("sql", f"{name}.sql")
+    path = resources.files("lakeledger.plans").joinpath("sql", f"{SAME_ROWS.get(name, name)}.sql")
     return path.read_text() if path.is_file() else None

@@ -1,6 +1,6 @@
 WITH parsed AS (
     SELECT *,
-           CASE WHEN regexp_full_match(trim(order_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?')
+           CASE WHEN regexp_full_match(trim(order_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
                 THEN TRY_CAST(trim(order_date) AS TIMESTAMP) END AS p_date,
            CASE WHEN regexp_full_match(trim(quantity), '-?[0-9]+') THEN TRY_CAST(trim(quantity) AS INTEGER) END AS p_qty,
            CASE WHEN regexp_full_match(trim(unit_price), '-?[0-9]+(\.[0-9]{1,2})?')

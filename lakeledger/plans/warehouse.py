@@ -174,7 +174,8 @@ def fact_transactions_incremental(
     Each run stages one calendar month, keeps rows after the latest
     transaction date already in the fact, and upserts them on the surrogate
     key into a new version of the fact; the version is recorded in a run log
-    after it is written, so a repeated month is skipped.
+    after it is written. A month that was loaded in part goes on from the mark,
+    and one without later rows writes nothing.
     """
     lake = workspace(spark, "fact_incremental", lake_dir)
     dim_c = _write_dimension(spark, customer_dimension(spark, tables_dir), f"{lake}/dim_customer", DIM_CUSTOMER_COLUMNS)
@@ -187,20 +188,21 @@ def fact_transactions_incremental(
     ]
     root = f"{lake}/fact_transactions"
     log = ensure_table(spark, f"{root}/_runs", "month string, version int")
-    done = {r["month"]: r["version"] for r in log.collect()}
-    version = max(done.values(), default=0)
+    version = log.agg(F.max("version")).first()[0] or 0
     ensure_table(spark, f"{root}/v0", FACT_SCHEMA)
     for month in months:
-        if month in done:
-            continue
         fact = spark.read.schema(FACT_SCHEMA).parquet(f"{root}/v{version}")
         mark = fact.agg(F.max("transaction_date")).first()[0]
+        if mark is not None and month < f"{mark:%Y-%m}":
+            continue
         first = dt.datetime(int(month[:4]), int(month[5:]), 1)
         after = dt.datetime(first.year + first.month // 12, first.month % 12 + 1, 1)
         in_month = (F.col("transaction_date") >= ts_literal(first)) & (F.col("transaction_date") < ts_literal(after))
         staged = stage_transaction_rows(raw.where(in_month))
         if mark is not None:
             staged = staged.where(F.col("transaction_date") > ts_literal(mark))
+            if staged.isEmpty():
+                continue
         incoming = build_fact(staged, dim_c, dim_a, now)
         write_overwrite(merge_upsert(fact, incoming, ["transaction_key"]), f"{root}/v{version + 1}")
         version += 1

@@ -97,6 +97,17 @@ def test_upsert_by_landing_day_equals_catch_up_and_is_idempotent(spark, scratch)
     assert [r.region for r in regions] == ["SOUTH"]
 
 
+def test_rows_that_land_later_on_an_applied_day_are_loaded(spark, scratch):
+    bronze = _upsert_input(spark)
+    early = bronze.where(F.col("landed_at") < F.lit("2024-01-03 09:00:00").cast("timestamp"))  # the last day's second row is yet to come
+    apply_landing_batches(spark, early, f"{scratch}/twice", NOW)
+    twice = apply_landing_batches(spark, bronze, f"{scratch}/twice", NOW)
+    assert apply_landing_batches(spark, bronze, f"{scratch}/twice", NOW) == twice
+    once = apply_landing_batches(spark, bronze, f"{scratch}/once", NOW)
+    columns = ("transaction_id", "quantity", "region", "transaction_date")
+    assert_same_rows(spark_rows(spark.read.parquet(twice).select(*columns)), spark_rows(spark.read.parquet(once).select(*columns)))
+
+
 def test_layout_rewrites_keep_every_row(spark, scratch):
     silver = lake.silver_transform(spark, tables("sf0.01"))
     zorder_layout(silver, ["store_id", "product_id"], f"{scratch}/z", rows_per_file=2000)

@@ -4,10 +4,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from lakeledger.functions import kpi_status
+from lakeledger.functions import kpi_status, parse_order_timestamp, ratio
 from lakeledger.operators.measures import customer_kpis, growth, month_grid, monthly_store_revenue, period_measures
 from lakeledger.operators.security import AccessConflict
 from lakeledger.plans import bi
+from tests.conftest import tables
+from tests.frames import assert_same_rows, spark_rows
 from tests.helpers import SALES_SCHEMA, write_tables
 
 D = dt.date
@@ -102,3 +104,22 @@ def test_row_level_roles(spark, scratch):
     audit = {r.email: (r.visible_stores, r.status) for r in bi.rls_visibility(spark, folder).collect()}
     assert audit == {"rm@x": (1, "OK"), "boss@x": (3, "OK"), "wide@x": (0, "NO_ACCESS"), "two@x": (0, "CONFLICT")}
     assert bi.secured_executive_summary(spark, folder, "two@x").count() == 0
+
+
+def test_a_range_that_starts_in_june_has_the_figures_of_the_whole_year(spark):
+    data = tables("sf0.01")
+    for job in (bi.revenue_period_to_date, bi.revenue_yoy_kpi, bi.sales_trends):
+        late = spark_rows(job(spark, data, "2023-06", "2023-12"))
+        whole = job(spark, data, "2022-01", "2023-12").where("year_month >= '2023-06'")
+        assert_same_rows(late, spark_rows(whole))
+
+
+def test_ratio_of_blanks_is_blank(spark):
+    rows = spark.createDataFrame([(None, None), (None, 0.0), (1.0, None), (1.0, 0.0), (1.0, 2.0)], "a double, b double")
+    assert [r[0] for r in rows.select(ratio(F.col("a"), F.col("b"), 9.0)).collect()] == [None, 9.0, 9.0, 9.0, 0.5]
+
+
+def test_order_dates_take_fractions_on_request(spark):
+    texts = spark.createDataFrame([("2024-01-02 03:04:05.678",), ("2024-01-02 03:04:05",), ("2024-01-02",)], "t string")
+    assert [r[0] is None for r in texts.select(parse_order_timestamp("t")).collect()] == [True, False, False]
+    assert [r[0] is None for r in texts.select(parse_order_timestamp("t", fractions=True)).collect()] == [False] * 3

@@ -16,6 +16,7 @@ from lakeledger.operators.warehouse import (
 from lakeledger.plans import warehouse
 from tests.conftest import tables
 from tests.frames import assert_same_rows, spark_rows
+from tests.helpers import write_tables
 
 CUSTOMER = "customer_id string, first_name string, last_name string, email string, phone string, segment string, country string, city string"
 T1, T2, T3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 4, 1), dt.datetime(2024, 7, 1)
@@ -104,3 +105,13 @@ def test_incremental_fact_equals_full_build(spark, scratch):
     assert_same_rows(inc, full)
     rerun = spark_rows(warehouse.fact_transactions_incremental(spark, tables("odd"), f"{scratch}/b"))
     assert_same_rows(rerun, full)
+
+
+def test_incremental_fact_goes_on_inside_a_started_month(spark, scratch):
+    names = ("customer_snapshots", "account_snapshots", "fin_transactions")
+    part = {name: spark.read.parquet(f"{tables('odd')}/{name}.parquet") for name in names}
+    part["fin_transactions"] = part["fin_transactions"].where("transaction_date < timestamp '2024-03-15 00:00:00'")
+    warehouse.fact_transactions_incremental(spark, write_tables(spark, f"{scratch}/part", part), f"{scratch}/lake")
+    second = warehouse.fact_transactions_incremental(spark, tables("odd"), f"{scratch}/lake")
+    full = warehouse.fact_transactions_build(spark, tables("odd"), f"{scratch}/full")
+    assert_same_rows(spark_rows(second), spark_rows(full))
