@@ -26,8 +26,10 @@ from lakeledger.llm.tokens import encoder
 #: Ids of a flat file searched at once.
 BLOCK_IDS = 1 << 20
 
-#: An end-of-document id beyond every vocabulary of 16 bits, each of its bytes a plain character.
-FLAT_END = 1 << 16
+#: Flat ids have 16 bits, the high byte first. The end-of-document id lies beyond common
+#: vocabularies, and its two bytes are one character in UTF-8, as a line separator must be.
+FLAT_ID = np.dtype(">u2")
+FLAT_END = 0xDFBF
 
 
 def coded_record(doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:
@@ -116,18 +118,20 @@ def read_coded(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_flat(docs: DataFrame, path: str, vocabulary: str, end_id: int = FLAT_END) -> None:
-    """Write the ids of all documents as flat 32-bit numbers, ``end_id`` after each, and nothing else.
+    """Write the ids of all documents as flat 16-bit numbers, ``end_id`` after each, and nothing else.
 
-    A null text is an empty document. The bytes of ``end_id`` must be plain
-    characters, as it is the line separator of the files.
+    A null text is an empty document. Ids of the vocabulary must lie below ``end_id``.
     """
-    separator = struct.pack("<I", end_id).decode("ascii")
+    separator = struct.pack(">H", end_id).decode()
 
     def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
         for batch in text_slices(batches, "text"):
             ids, starts = encode(batch.column("text"))
-            yield pa.record_batch([pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer((4 * starts).astype(np.int32)), pa.py_buffer(ids)])], ["ids"])
+            if ids.max(initial=0) >= end_id:
+                raise ValueError("the vocabulary reaches the end-of-document id")
+            offsets, flat = (FLAT_ID.itemsize * starts).astype(np.int32), ids.astype(FLAT_ID)
+            yield pa.record_batch([pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(flat)])], ["ids"])
 
     docs.select("text").mapInArrow(flat, "ids binary").select(F.col("ids").cast("string")).write.option("lineSep", separator).text(path)
 
@@ -143,7 +147,7 @@ def count_tokens(spark: SparkSession, path: str, end_id: int = FLAT_END, block_i
     def ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"], strict=True):
-                ids = np.frombuffer(content, "<u4", len(content) // 4)
+                ids = np.frombuffer(content, FLAT_ID)
                 for start in range(0, len(ids), block_ids):
                     found = start + np.flatnonzero(ids[start : start + block_ids] == end_id)
                     if start + block_ids >= len(ids) and ids[-1] != end_id:
