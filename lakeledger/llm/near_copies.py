@@ -236,11 +236,13 @@ def opened_pairs(rows: DataFrame, least: float) -> DataFrame:
     overlap = held.groupBy("node", "size", "group", "group_band").agg(F.sort_array(F.collect_list("place")).alias("places"))
     k = least_shared(F.floor(least * F.col("size")))
     missing = F.try_element_at("places", k) - k + 1
-    qualifying = overlap.where(F.col("size") - missing >= least_common(least, F.col("size"), smallest)).select("node", "group")
+    qualifying = overlap.where(F.col("size") - missing >= least_common(least, F.col("size"), smallest)).select("node", "group", missing.alias("missing"))
 
-    asked = rows.join(qualifying, "node").select("shingle", "node", "size", "place", "component", "own", "group")
+    asked = rows.join(qualifying, "node").select("shingle", "node", "size", "place", "component", "own", "group", "missing")
     a, b = asked.alias("a"), asked.alias("b")
     meet = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.own") == F.col("b.group")) & (F.col("a.group") == F.col("b.own"))
+    sizes = F.col("a.size"), F.col("b.size")  # what either misses in the other's group, both sets have apart
+    meet &= F.col("a.missing") + F.col("b.missing") <= sizes[0] + sizes[1] - 2 * least_common(least, *sizes)
     shared = a.join(b, meet).where("a.node < b.node and a.component != b.component").select(
         F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b"),
         F.col("a.place").alias("at_a"), F.col("b.place").alias("at_b"),
