@@ -16,17 +16,17 @@ from lakeledger.sources import table_path
 from lakeledger.streaming.feed import INGESTED_SCHEMA, QUARANTINE_SCHEMA
 from lakeledger.streaming.jobs import (
     REFRESH_LOG_SCHEMA,
-    SLIDING_SCHEMA,
-    TPM_SCHEMA,
     dedup_events,
     ingest_feed,
     minute_counts,
+    read_minute_counts,
+    read_sliding_store_sales,
     refresh_views,
     route_events,
-    sliding_store_sales,
+    store_minutes,
     stream_source,
 )
-from lakeledger.streaming.sinks import latest_per_key, read_rows
+from lakeledger.streaming.sinks import read_rows
 
 MONEY = "decimal(38,2)"
 
@@ -80,17 +80,17 @@ def stream_event_dedup(spark: SparkSession, tables_dir: str, lake_dir: str | Non
 
 
 def stream_tpm_counts(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Continuous events-per-minute counts; returns each window's latest count."""
+    """Continuous events-per-minute counts over everything that has landed, in any order."""
     lake = workspace(spark, "tpm", lake_dir)
     minute_counts(_source(spark, tables_dir, "pos_events"), lake)
-    return latest_per_key(spark, f"{lake}/tpm", ["window_start"], TPM_SCHEMA)
+    return read_minute_counts(spark, lake)
 
 
 def stream_sliding_store_sales(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Continuous one-hour revenue per store sliding each minute; latest values."""
+    """Continuous one-hour revenue per store sliding each minute."""
     lake = workspace(spark, "sliding", lake_dir)
-    sliding_store_sales(_source(spark, tables_dir, "pos_events"), lake)
-    return latest_per_key(spark, f"{lake}/sliding", ["window_start", "store_id", "region"], SLIDING_SCHEMA)
+    store_minutes(_source(spark, tables_dir, "pos_events"), lake)
+    return read_sliding_store_sales(spark, lake)
 
 
 def stream_view_refresh(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
 from lakeledger.operators.anomalies import flag_series
 from lakeledger.operators.dedup import ASC, first_per_key
@@ -36,7 +37,6 @@ from lakeledger.streaming.sinks import (
 # How far back a re-sent copy of an event is looked for; copies arriving
 # later than this after the first delivery are not recognised.
 DEDUP_HORIZON = dt.timedelta(days=1)
-EVENT_WATERMARK = "10 minutes"
 
 
 def stream_source(spark: SparkSession, folder: str, glob: str, schema, max_files: int | None = None) -> DataFrame:
@@ -132,53 +132,91 @@ def dedup_events(
     return _run(events.writeStream.foreachBatch(per_batch), f"{root}/_checkpoints/dedup", available_now)
 
 
-def _update_sink(aggregated: DataFrame, root: str, schema: str, name: str, available_now: bool) -> StreamingQuery:
-    ensure_batch_table(aggregated.sparkSession, root, schema)
+def _minute_sink(events: DataFrame, root: str, schema: str, checkpoint: str, totals, available_now: bool) -> StreamingQuery:
+    """Write the per-minute ``totals`` of each micro-batch to ``root``.
+
+    The totals of all batches add up, so files may land in any order, however
+    late, and no open window has to be held as state.
+    """
+    ensure_batch_table(events.sparkSession, root, schema)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, root, batch_id)
+        timed = batch.where(F.col("ingestion_time").isNotNull())
+        write_batch(totals(timed.withColumn("minute", F.date_trunc("minute", "ingestion_time"))), root, batch_id)
 
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(per_batch)
-    return _run(writer, f"{root}/../_checkpoints/{name}", available_now)
+    return _run(events.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 
-TPM_SCHEMA = "window_start timestamp, window_end timestamp, tpm long"
+MINUTE_COUNTS_SCHEMA = "minute timestamp, tpm long"
 
 
 def minute_counts(events: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    """Events per clock minute of ingestion time; each micro-batch writes the
-    windows it changed, and the latest write of a window is its count."""
-    agg = (
-        events.withWatermark("ingestion_time", EVENT_WATERMARK)
-        .groupBy(F.window("ingestion_time", "1 minute"))
-        .agg(F.count(F.lit(1)).alias("tpm"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "tpm")
+    """Count events per clock minute of ingestion time; ``read_minute_counts`` adds the batches up."""
+
+    def totals(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("minute").agg(F.count(F.lit(1)).alias("tpm"))
+
+    return _minute_sink(events, f"{root}/tpm", MINUTE_COUNTS_SCHEMA, f"{root}/_checkpoints/tpm", totals, available_now)
+
+
+def read_minute_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Events per minute over everything that ``minute_counts`` has read."""
+    counts = read_rows(spark, f"{root}/tpm", MINUTE_COUNTS_SCHEMA).groupBy("minute").agg(F.sum("tpm").alias("tpm"))
+    return counts.select(
+        F.col("minute").alias("window_start"), (F.col("minute") + F.expr("interval 1 minute")).alias("window_end"), "tpm"
     )
-    return _update_sink(agg, f"{root}/tpm", TPM_SCHEMA, "tpm", available_now)
 
 
-SLIDING_SCHEMA = (
-    "window_start timestamp, window_end timestamp, store_id string, region string, "
-    "revenue decimal(38,2), txn_count long"
-)
+STORE_MINUTES_SCHEMA = "minute timestamp, store_id string, region string, revenue decimal(38,2), priced long, txn_count long"
 
 
-def sliding_store_sales(events: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    """One-hour revenue and event count per store, in windows sliding each minute."""
-    agg = (
-        events.withWatermark("ingestion_time", EVENT_WATERMARK)
-        .groupBy(F.window("ingestion_time", "1 hour", "1 minute"), "store_id", "region")
-        .agg(F.sum("amount").cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("txn_count"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "store_id",
-            "region",
-            "revenue",
-            "txn_count",
+def store_minutes(events: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Sum revenue and events per store and minute; ``read_sliding_store_sales`` builds the hours."""
+
+    def totals(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("minute", "store_id", "region").agg(
+            F.sum("amount").cast("decimal(38,2)").alias("revenue"),
+            F.count("amount").alias("priced"),
+            F.count(F.lit(1)).alias("txn_count"),
         )
+
+    return _minute_sink(events, f"{root}/sliding", STORE_MINUTES_SCHEMA, f"{root}/_checkpoints/sliding", totals, available_now)
+
+
+def read_sliding_store_sales(spark: SparkSession, root: str) -> DataFrame:
+    """One-hour revenue and event count per store, in windows sliding each minute.
+
+    A minute enters the window that starts 59 minutes before it and has left the
+    one that starts a minute after it. Running sums over these two changes give
+    every window without a copy of the minute in each of its 60 windows.
+    """
+    sums = ["revenue", "priced", "txn_count"]
+    minutes = read_rows(spark, f"{root}/sliding", STORE_MINUTES_SCHEMA)
+    enters = F.struct((F.col("minute") - F.expr("interval 59 minutes")).alias("at"), F.lit(1).alias("sign"))
+    leaves = F.struct((F.col("minute") + F.expr("interval 1 minute")).alias("at"), F.lit(-1).alias("sign"))
+    changes = (
+        minutes.select("store_id", "region", *sums, F.explode(F.array(enters, leaves)).alias("change"))
+        .groupBy("store_id", "region", F.col("change.at").alias("at"))
+        .agg(*(F.sum(F.when(F.col("change.sign") > 0, F.col(c)).otherwise(-F.col(c))).alias(c) for c in sums))
+    )
+    by_store = Window.partitionBy("store_id", "region").orderBy("at")
+    running = by_store.rowsBetween(Window.unboundedPreceding, 0)
+    levels = changes.select(
+        "store_id",
+        "region",
+        "at",
+        F.lead("at").over(by_store).alias("until"),
+        *(F.sum(c).over(running).alias(c) for c in sums),
+    ).where("txn_count > 0")
+    starts = F.sequence("at", F.col("until") - F.expr("interval 1 minute"), F.expr("interval 1 minute"))
+    return levels.withColumn("window_start", F.explode(starts)).select(
+        "window_start",
+        (F.col("window_start") + F.expr("interval 1 hour")).alias("window_end"),
+        "store_id",
+        "region",
+        F.when(F.col("priced") > 0, F.col("revenue")).cast("decimal(38,2)").alias("revenue"),
+        "txn_count",
     )
-    return _update_sink(agg, f"{root}/sliding", SLIDING_SCHEMA, "sliding", available_now)
 
 
 REFRESH_LOG_SCHEMA = "view_name string, as_of timestamp, row_count long"

@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeledger.operators.dedup import DESC, first_per_key
-
 BATCH = "batch"
 DAY = "ingestion_date"
 
@@ -76,12 +74,6 @@ def read_rows(spark: SparkSession, root: str, schema: StructType | str) -> DataF
     return _drop_partitions(read_batches(spark, root, schema))
 
 
-def latest_per_key(spark: SparkSession, root: str, keys: list[str], schema: StructType | str) -> DataFrame:
-    """For an update-mode sink: the row of each key from its latest batch."""
-    rows = read_batches(spark, root, schema).drop(DAY)
-    return first_per_key(rows, keys, [(BATCH, DESC)]).drop(BATCH)
-
-
 def before_batch(
     spark: SparkSession, root: str, batch_id: int, schema: StructType | str, since: dt.datetime | None = None
 ) -> DataFrame:

@@ -1,13 +1,15 @@
 import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from lakeledger.streaming.feed import EVENT_COLUMNS, INGESTED_SCHEMA, parse_events
-from lakeledger.streaming.jobs import TPM_SCHEMA, minute_counts, route_events, stream_source
-from lakeledger.streaming.sinks import latest_per_key, read_rows
+from lakeledger.streaming.jobs import minute_counts, read_minute_counts, read_sliding_store_sales, route_events, store_minutes, stream_source
+from lakeledger.streaming.sinks import read_rows
 from tests.conftest import tables
 from tests.frames import assert_same_rows, spark_rows
+from tests.helpers import EVENT_SCHEMA
 
 GOOD = (
     '{"event_id":"e1","transaction_id":"t1","store_id":"S1","region":"NORTH","product_id":"p1",'
@@ -54,13 +56,43 @@ def test_minute_counts_resume_from_checkpoint_without_double_counting(spark, scr
     events.where(F.col("ingestion_time") >= cut).coalesce(1).write.parquet(os.path.join(src, "b"))
     run()
     run()
-    got = latest_per_key(spark, f"{lake}/tpm", ["window_start"], TPM_SCHEMA)
+    got = read_minute_counts(spark, lake)
     expected = events.groupBy(F.window("ingestion_time", "1 minute").alias("w")).agg(F.count(F.lit(1)).alias("tpm")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tpm"
     )
     assert_same_rows(spark_rows(got), spark_rows(expected))
 
 
+def test_windows_count_files_that_land_days_out_of_order(spark, scratch):
+    def event(number, store, amount, *time):
+        return (f"e{number}", "t", store, "NORTH", "p", "n", 1, None, amount, "GBP", "card", None, None, dt.datetime(2024, 6, *time))
+
+    landings = [
+        [event(1, "S1", Decimal(5), 15, 12, 0, 30), event(2, None, None, 15, 12, 0)],
+        [event(3, "S1", Decimal(2), 10, 9, 59, 59), event(4, "S1", Decimal(7), 15, 12, 0)],
+        [event(5, "S1", Decimal(-5), 15, 12, 30)],
+    ]
+    src, lake = os.path.join(scratch, "landing"), os.path.join(scratch, "lake")
+    schema = spark.createDataFrame([], EVENT_SCHEMA).schema
+    for number, rows in enumerate(landings):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, str(number)))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        minute_counts(stream, lake)
+        store_minutes(stream, lake)
+    counts = {r.window_start: r.tpm for r in read_minute_counts(spark, lake).collect()}
+    assert counts == {dt.datetime(2024, 6, 15, 12, 0): 3, dt.datetime(2024, 6, 10, 9, 59): 1, dt.datetime(2024, 6, 15, 12, 30): 1}
+
+    expected = {}
+    for _, _, store, *_, amount, _, _, _, _, time in (row for rows in landings for row in rows):
+        for back in range(60):
+            start = time.replace(second=0) - dt.timedelta(minutes=back)
+            revenue, n = expected.get((start, store), (None, 0))
+            expected[start, store] = (revenue if amount is None else (revenue or 0) + amount, n + 1)
+    got = read_sliding_store_sales(spark, lake).collect()
+    assert {(r.window_start, r.store_id): (r.revenue, r.txn_count) for r in got} == expected
+    assert len(got) == len(expected) and all(r.window_end - r.window_start == dt.timedelta(hours=1) for r in got)
+
+
 def test_routing_keeps_first_delivery_once_and_replays_change_nothing(spark, scratch):
     data = tables("sf0.01")
     schema = spark.read.parquet(f"{data}/event_feed.parquet").schema
