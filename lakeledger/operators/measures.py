@@ -111,6 +111,52 @@ def period_measures(
     )
 
 
+def period_revenue(daily: DataFrame, by: Sequence[str], grain: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Revenue of each ``day``, ``week``, ``month``, ``quarter`` or ``year`` that ends in ``first`` to ``last``.
+
+    ``daily`` has the key columns ``by`` (one or more), ``day`` and ``revenue``, any
+    number of rows a day. Year-, quarter- and month-to-date revenue are as of the
+    period's last day; ``revenue_3m`` is the month to date and the two months before
+    it. ``revenue_ly`` covers the same dates a year earlier, 29 February counting with
+    the 28th. A period that is still open on ``last`` is cut there. Each measure is NULL
+    when its range has no sales.
+    """
+    start = dt.date(first.year - 2, 1, 1)  # a week's prior year can begin in the year before
+    known = daily.where(F.col("day").between(start, last)).groupBy(*by, "day").agg(F.sum("revenue").cast(MONEY).alias("revenue"))
+    none = F.lit(None).cast(MONEY)
+    calendar = known.select(*by).distinct().withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(last))))
+    year_later = known.select(*by, F.add_months("day", 12).alias("day"), none.alias("revenue"), F.col("revenue").alias("revenue_ly"))
+    days = (
+        calendar.withColumns({"revenue": none, "revenue_ly": none})
+        .unionByName(known.withColumn("revenue_ly", none))
+        .unionByName(year_later.where(F.col("day") <= F.lit(last)))
+        .groupBy(*by, "day")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("revenue_ly").alias("revenue_ly"))
+        .withColumn("_month", F.year("day") * 12 + F.month("day"))
+    )
+
+    def to_date(unit: str) -> Column:
+        window = Window.partitionBy(*by, F.date_trunc(unit, "day")).orderBy("day")
+        return F.sum("revenue").over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+    two_before = F.sum("revenue").over(Window.partitionBy(*by).orderBy("_month").rangeBetween(-2, -1))
+    running = days.select(
+        *by, "day", "revenue", "revenue_ly", two_before.alias("_before"),
+        *(to_date(unit).alias(f"revenue_{unit[0]}td") for unit in ("year", "quarter", "month")),
+    )
+    running = running.withColumn(
+        "revenue_3m", F.coalesce(F.col("_before") + F.col("revenue_mtd"), F.col("_before"), F.col("revenue_mtd"))
+    )
+    as_of_end = ["revenue_ytd", "revenue_qtd", "revenue_mtd", "revenue_3m"]
+    periods = running.groupBy(*by, F.date_trunc(grain, "day").cast("date").alias("period_start")).agg(
+        F.max("day").alias("period_end"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        *(F.max_by(c, "day").cast(MONEY).alias(c) for c in as_of_end),
+        F.sum("revenue_ly").cast(MONEY).alias("revenue_ly"),
+    )
+    return periods.where(F.col("period_end") >= F.lit(first))
+
+
 def growth(current: Column, prior: Column) -> Column:
     """(current - prior) / prior with a missing current read as 0; NULL when the
     prior is missing or 0."""

@@ -8,6 +8,8 @@ budget per store), ``store_directory``, ``product_catalog``,
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,6 +26,7 @@ from lakeledger.operators.measures import (
     month_grid,
     monthly_store_revenue,
     period_measures,
+    period_revenue,
     slice_measures,
     with_growth,
     with_month,
@@ -119,6 +122,20 @@ def revenue_yoy_kpi(
     return p.select("region", "year_month", "revenue", "revenue_ly", "yoy_pct", "kpi_status")
 
 
+def regional_revenue_weekly(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = dt.date(FIRST_YEAR, 1, 1),
+    last: dt.date = dt.date(LAST_YEAR, 12, 31),
+    grain: str = "week",
+) -> DataFrame:
+    """Per region and week (or another ``grain``): revenue, to-date and rolling
+    revenue as of its last day, the same dates a year earlier and growth."""
+    per_store = _t(spark, tables_dir, "sales_fact").groupBy("store_id", F.col("sale_date").alias("day"))
+    daily = per_store.agg(F.sum(line_revenue()).alias("revenue")).join(_stores(spark, tables_dir), "store_id")
+    return with_growth(period_revenue(daily, ["region"], grain, first, last))
+
+
 def sales_trends(
     spark: SparkSession, tables_dir: str, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH
 ) -> DataFrame:

@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeledger.functions import kpi_status, parse_order_timestamp, ratio
-from lakeledger.operators.measures import customer_kpis, growth, month_grid, monthly_store_revenue, period_measures
+from lakeledger.operators.measures import (
+    customer_kpis,
+    growth,
+    month_grid,
+    monthly_store_revenue,
+    period_measures,
+    period_revenue,
+)
 from lakeledger.operators.security import AccessConflict
 from lakeledger.plans import bi
 from tests.conftest import tables
@@ -34,6 +41,40 @@ def test_period_to_date_and_rolling_sums(spark):
     assert p["2024-06"].revenue_3m == 400 and p["2024-08"].revenue_3m is None
 
 
+@pytest.mark.parametrize("grain", ["day", "week", "month", "quarter", "year"])
+def test_revenue_of_any_period_adds_up_its_days(spark, grain):
+    sales = {(None, D(2022, 12, 30)): 3, (None, D(2023, 1, 1)): 5, (None, D(2023, 12, 31)): 7, ("N", D(2024, 2, 29)): 11,
+             ("N", D(2023, 3, 1)): 13, ("N", D(2024, 1, 2)): 17, ("N", D(2023, 11, 30)): 19, ("N", D(2025, 2, 28)): 23}
+    first, last = D(2024, 1, 1), D(2025, 3, 5)
+    daily = spark.createDataFrame([(k, d, Decimal(v)) for (k, d), v in sales.items()] * 2, "region string, day date, revenue decimal(12,2)")
+
+    def start(day, unit):
+        return {
+            "day": day, "week": day - dt.timedelta(days=day.weekday()), "month": day.replace(day=1),
+            "quarter": D(day.year, (day.month - 1) // 3 * 3 + 1, 1), "year": D(day.year, 1, 1),
+        }[unit]
+
+    def total(region, low, high, later=False):
+        def moved(day):
+            return day if not later else D(day.year + 1, day.month, 28 if (day.month, day.day) == (2, 29) else day.day)
+
+        found = [2 * v for (k, d), v in sales.items() if k == region and low <= moved(d) <= high]
+        return sum(found) if found else None
+
+    expected = {}
+    for region in (None, "N"):
+        for day in (first + dt.timedelta(days=n) for n in range((last - first).days + 1)):
+            low = start(day, grain)
+            months_back = day.year * 12 + day.month - 3
+            expected[region, low] = (
+                day, total(region, low, day), *(total(region, start(day, unit), day) for unit in ("year", "quarter", "month")),
+                total(region, D(months_back // 12, months_back % 12 + 1, 1), day), total(region, low, day, later=True),
+            )
+    got = period_revenue(daily, ["region"], grain, first, last).collect()
+    assert {(r.region, r.period_start): tuple(r[2:]) for r in got} == expected
+    assert len(got) == len(expected)
+
+
 def test_growth_and_kpi_labels(spark):
     cases = [(110, 100), (100, 100), (95, 100), (None, 100), (50, None), (5, 0)]
     df = spark.createDataFrame(cases, "cur int, prior int")
