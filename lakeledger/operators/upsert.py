@@ -33,7 +33,7 @@ from lakeledger.operators.cleanse import (
 )
 from lakeledger.operators.dedup import DESC, first_per_key
 from lakeledger.operators.incremental import merge_upsert
-from lakeledger.sources import append_log, ensure_table, write_partitioned
+from lakeledger.sources import append_log, ensure_table, read_partitioned, write_partitioned
 
 SILVER_PARTITIONS = ["txn_year", "txn_month", "region"]
 
@@ -84,7 +84,7 @@ def apply_landing_batches(
         merged = incoming
         new_version = 1
     else:
-        stored = spark.read.schema(SILVER_SCHEMA).parquet(f"{root}/v{version}").select(*SILVER_SCHEMA.fieldNames())
+        stored = read_partitioned(spark, f"{root}/v{version}", SILVER_SCHEMA, SILVER_PARTITIONS)
         merged = merge_upsert(stored, incoming, ["transaction_id"])
         new_version = version + 1
     path = f"{root}/v{new_version}"

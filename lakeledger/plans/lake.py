@@ -40,7 +40,7 @@ from lakeledger.operators.marts import (
 from lakeledger.operators.upsert import SILVER_PARTITIONS, apply_landing_batches
 from lakeledger.plans.common import DEFAULT_NOW, start, table, workspace
 from lakeledger.functions import ts_literal
-from lakeledger.sources import insert_new_rows, write_overwrite, write_partitioned, zorder_layout
+from lakeledger.sources import insert_new_rows, read_partitioned, write_overwrite, write_partitioned, zorder_layout
 
 DAILY_SCHEMA = StructType(
     [
@@ -82,10 +82,8 @@ def _silver(spark: SparkSession, tables_dir: str, now: dt.datetime) -> DataFrame
     return bronze_to_silver(_bronze(spark, tables_dir), now)
 
 
-def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A written table with its declared types and column order (partition
-    columns keep their declared types instead of inferred ones)."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    return read_partitioned(spark, path, SILVER_SCHEMA, SILVER_PARTITIONS)
 
 
 def bronze_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +153,7 @@ def refresh_lake(
     write_overwrite(quality_report(bronze), f"{lake}/bronze_quality_report")
     silver_path = f"{lake}/silver"
     _write_silver(bronze_to_silver(bronze, now), silver_path, bronze)
-    silver = read_back(spark, silver_path, SILVER_SCHEMA)
+    silver = read_silver(spark, silver_path)
     paths = write_marts(spark, silver, lake, now)
     paths["silver"] = silver_path
     paths["bronze_quality_report"] = f"{lake}/bronze_quality_report"
@@ -168,7 +166,7 @@ def medallion_refresh(
     """Refresh every layer and return the silver table as written."""
     lake = workspace(spark, "medallion", lake_dir)
     paths = refresh_lake(spark, tables_dir, lake, now)
-    return read_back(spark, paths["silver"], SILVER_SCHEMA)
+    return read_silver(spark, paths["silver"])
 
 
 def _mart_job(spark, tables_dir, lake_dir, now, name, build, schema, partitions) -> DataFrame:
@@ -181,7 +179,7 @@ def _mart_job(spark, tables_dir, lake_dir, now, name, build, schema, partitions)
         write_overwrite(mart, path)
     if schema is None:
         return spark.read.parquet(path)
-    return read_back(spark, path, schema)
+    return read_partitioned(spark, path, schema, partitions)
 
 
 def daily_store_sales(
@@ -275,8 +273,8 @@ def silver_clustered_rewrite(
     plain = f"{lake}/silver"
     _write_silver(_silver(spark, tables_dir, now), plain)
     clustered = f"{lake}/silver_clustered"
-    zorder_layout(read_back(spark, plain, SILVER_SCHEMA), CLUSTER_COLUMNS, clustered, partition_by=SILVER_PARTITIONS)
-    return read_back(spark, clustered, SILVER_SCHEMA)
+    zorder_layout(read_silver(spark, plain), CLUSTER_COLUMNS, clustered, partition_by=SILVER_PARTITIONS)
+    return read_silver(spark, clustered)
 
 
 def silver_incremental_upsert(
@@ -287,7 +285,7 @@ def silver_incremental_upsert(
     lake = workspace(spark, "silver_upsert", lake_dir)
     bronze = _bronze(spark, tables_dir)
     path = apply_landing_batches(spark, bronze, f"{lake}/silver", now)
-    return read_back(spark, path, SILVER_SCHEMA)
+    return read_silver(spark, path)
 
 
 

@@ -7,6 +7,7 @@ from lakeledger.sources.sinks import (
     ensure_table,
     insert_new_rows,
     path_exists,
+    read_partitioned,
     write_overwrite,
     write_partitioned,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "sorted_layout",
     "table_path",
     "write_overwrite",
+    "read_partitioned",
     "write_partitioned",
     "zorder_layout",
 ]

@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.sources.sinks import with_folder_values
+
 # Rows sampled per column to place the range-bucket boundaries.
 BOUNDARY_SAMPLE_ROWS = 20_000
 
@@ -118,7 +120,7 @@ def zorder_layout(
     files = max(1, math.ceil(total / rows_per_file))
     files = max(files, min_tasks)
     z = interleave_bits([_range_bucket(source, c, 2**bits, total) for c in cols], bits)
-    keyed = df.withColumn("_z", z)
+    keyed = with_folder_values(df.withColumn("_z", z), partition_by)
     order = [*partition_by, "_z", *cols]
     out = keyed.repartitionByRange(files, *order).sortWithinPartitions(*order).drop("_z")
     writer = out.write.format(fmt).mode("overwrite")

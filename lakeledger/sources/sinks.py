@@ -11,6 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+# Folder value of an empty text: Spark itself would store it as null.
+BLANK = " "
 
 
 def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
@@ -32,12 +37,30 @@ def ensure_table(spark: SparkSession, path: str, schema, fmt: str = "parquet") -
     return spark.read.format(fmt).load(path)
 
 
+def with_folder_values(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``df`` with empty text in the partition columns ``by`` as its folder value."""
+    texts = [c for c in by if isinstance(df.schema[c].dataType, StringType)]
+    return df.withColumns({c: F.when(F.col(c) == "", BLANK).otherwise(F.col(c)) for c in texts}) if texts else df
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, by: Sequence[str]) -> DataFrame:
+    """A table partitioned by ``by``, with its declared types and column order.
+
+    Empty text in a partition column comes back as such, and so does a single space.
+    """
+    stored = spark.read.schema(schema).parquet(path)
+    texts = {f.name for f in schema if f.name in by and isinstance(f.dataType, StringType)}
+    return stored.select(
+        *(F.when(F.col(c) == BLANK, "").otherwise(F.col(c)).alias(c) if c in texts else c for c in schema.fieldNames())
+    )
+
+
 def write_partitioned(
     df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite", fmt: str = "parquet"
 ) -> None:
     """Write ``df`` partitioned by ``by``; rows are rebalanced on ``by`` first."""
     (
-        df.hint("rebalance", *by)
+        with_folder_values(df, by).hint("rebalance", *by)
         .write.format(fmt)
         .mode(mode)
         .partitionBy(*by)

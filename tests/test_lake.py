@@ -9,7 +9,7 @@ from lakeledger.plans import lake
 from lakeledger.sources.layout import sorted_layout, zorder_layout
 from tests.conftest import tables
 from tests.frames import assert_same_rows, spark_rows
-from tests.helpers import BRONZE_SCHEMA, bronze_row, ts
+from tests.helpers import BRONZE_SCHEMA, bronze_row, ts, write_tables
 
 NOW = dt.datetime(2025, 1, 1)
 
@@ -173,3 +173,13 @@ def test_clustered_rewrite_keeps_rows_in_fewer_files(spark, scratch):
     plain = len(spark.read.parquet(f"{scratch}/silver").inputFiles())
     packed = len(spark.read.parquet(f"{scratch}/silver_clustered").inputFiles())
     assert packed <= plain
+
+
+def test_blank_and_missing_regions_stay_apart_in_partitioned_tables(spark, scratch):
+    rows = [bronze_row("1", region=" "), bronze_row("2", region=None), bronze_row("3", region="north")]
+    folder = write_tables(spark, f"{scratch}/tables", {"bronze_txn": spark.createDataFrame(rows, BRONZE_SCHEMA)})
+    expected = {"1": "", "2": None, "3": "NORTH"}
+    for job in (lake.medallion_refresh, lake.silver_clustered_rewrite, lake.silver_incremental_upsert):
+        assert {r.transaction_id: r.region for r in job(spark, folder, f"{scratch}/{job.__name__}").collect()} == expected
+    daily = lake.daily_store_sales(spark, folder, f"{scratch}/daily").collect()
+    assert len(daily) == 3 and {r.region for r in daily} == {"", None, "NORTH"}
