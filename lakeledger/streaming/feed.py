@@ -42,7 +42,8 @@ INGESTED_SCHEMA = (
 
 QUARANTINE_SCHEMA = "feed_offset long, ingestion_time timestamp, body string, reasons array<string>"
 
-ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|\+00:00)$"
+# Digits beyond microseconds are cut off by the cast.
+ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|\+00:00)$"
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 

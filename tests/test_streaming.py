@@ -36,6 +36,8 @@ def test_required_fields_and_json_types_are_enforced(spark):
         0: [], 1: ["missing:store_id"], 2: ["malformed_json"], 3: ["wrong_type:quantity"],
         4: [], 5: ["missing:store_id"],
     }
+    nanos = GOOD.replace("05:55:26Z", "05:55:26.123456789Z")
+    assert parse_events(feed(spark, [nanos])).first().event_timestamp == dt.datetime(2024, 6, 17, 5, 55, 26, 123456)
     first = parse_events(feed(spark, [GOOD])).select(*EVENT_COLUMNS).first()
     assert first.cashier_id is None and str(first.amount) == "3.00" and first.quantity == 2
 
