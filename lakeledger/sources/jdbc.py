@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeledger.session import reuse
 from lakeledger.sources.sinks import absent_keys
 
 
@@ -66,5 +67,6 @@ def insert_only_jdbc(
     key_list = ", ".join(keys)
     stored = spark.read.jdbc(url, f"(SELECT {key_list} FROM {table}) stored_keys", properties=properties)
     new = absent_keys(rows, stored.select(*[F.col(k) for k in keys]), keys).select(*rows.columns)
+    new = reuse(new)  # computed later, it would find the keys it has just inserted
     new.write.option("batchsize", batch_size).mode("append").jdbc(url, table, properties=properties)
     return new
