@@ -29,11 +29,15 @@ PASS_WORDS = 2_000_000
 NOT_WORD = np.ones(256, bool)
 NOT_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def case_folded(texts: pa.Array) -> pa.Array:
+    """The texts without differences of case, in any script."""
+    return pa.array([text and text.casefold() for text in texts.to_pylist()], pa.string())
 
 
 def word_shingles(text: str) -> set[str]:
-    words = WORD.findall(text.translate(LOWER))
+    words = WORD.findall(text)
     return {" ".join(words[i : i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1)}
 
 
@@ -42,8 +46,9 @@ class ItemSketches:
 
     def __init__(self, items: list[tuple[int, str]], least: float):
         self.least = least
-        self.shingles = [(item, word_shingles(text)) for item, text in items]
-        data, offsets = text_bytes(pa.array([text for _, text in items], pa.string()))
+        texts = case_folded(pa.array([text for _, text in items], pa.string()))
+        self.shingles = [(item, word_shingles(text)) for (item, _), text in zip(items, texts.to_pylist(), strict=True)]
+        data, offsets = text_bytes(texts)
         sizes: dict[int, list[tuple[np.ndarray, int]]] = defaultdict(list)
         for i, hashes in enumerate(shingle_hashes(*word_hashes(data, offsets, NOT_WORD))):
             if self.shingles[i][1]:
@@ -57,6 +62,7 @@ class ItemSketches:
 
     def matches(self, column: pa.Array) -> list[list[dict]]:
         """For each text the items it holds, with the share of their shingles."""
+        column = case_folded(column)
         found: list[set[int]] = [set() for _ in range(len(column))]
         for row, hashes in enumerate(shingle_hashes(*word_hashes(*text_bytes(column), NOT_WORD))):
             for size, sketch, owners in self.partitions:

@@ -194,6 +194,14 @@ def test_benchmark_items_inside_long_documents(spark, docs):
     assert passes.selectExpr("matches[0].item_id").first()[0] == 1
 
 
+def test_benchmark_items_in_capitals_of_any_script(spark):
+    accented = " ".join(random.Random(102).choices(["été", "señor", "größe", "öl", "łódź", "οδός", "жизнь", "plain"], k=40))
+    docs = spark.createDataFrame([(1, made_text(9, 200) + " " + accented.upper()), (2, accented.title()), (3, made_text(9, 200))], "doc_id long, text string")
+    for item in (accented, accented.upper()):
+        rows = decontaminate.find_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+        assert order(rows.select("doc_id", F.explode("matches.containment")).collect()) == [((True, 1), (True, 1.0)), ((True, 2), (True, 1.0))]
+
+
 def test_top_k_matches_all_products(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.integers(-20, 20, 8).tolist()) for i in range(300)] + [(300 + i, [5] * 8) for i in range(50)]
