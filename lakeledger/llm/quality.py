@@ -28,6 +28,8 @@ LEAST_EVIDENCE = 25.0
 RIDGE = 0.1
 #: Documents that a group must have to count as much as the level above it.
 PRIOR_DOCUMENTS = 50.0
+#: Words among which distinct ones are counted; longer texts repeat more words anyway.
+WINDOW_WORDS = 2000
 
 ASCII = np.arange(256)
 LETTER = ((ASCII >= 65) & (ASCII <= 90)) | ((ASCII >= 97) & (ASCII <= 122)) | (ASCII >= 128)
@@ -39,6 +41,18 @@ NOT_LETTER = ~LETTER
 TARGETS = ("low_quality", "toxic")
 
 
+def distinct_share(words: np.ndarray, window: int = WINDOW_WORDS) -> float:
+    """Share of distinct words in windows over the whole text, on average over its words.
+
+    The last window reaches back into the one before it, so that all have one length.
+    """
+    if not len(words):
+        return 1.0
+    size, starts = min(window, len(words)), np.arange(0, len(words), window)
+    shares = [len(np.unique(words[start : start + size])) / size for start in np.minimum(starts, len(words) - size).tolist()]
+    return float(np.average(shares, weights=np.diff(starts, append=len(words))))
+
+
 def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shape of each text (a row each); hashes of all words; words before each text."""
     data, offsets = text_bytes(column)
@@ -46,7 +60,7 @@ def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     size = np.maximum(np.diff(offsets), 1)
     shares = [(np.diff(np.append(0, np.cumsum(kind[data]))[offsets]) / size) for kind in (SYMBOL, UPPER, DIGIT)]
     counts = np.diff(bounds)
-    distinct = np.array([len(np.unique(words[a:b][:2000])) / min(b - a, 2000) if b > a else 1.0 for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)])
+    distinct = np.array([distinct_share(words[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)])
     short = counts < 5
     shape = [np.minimum(10 * shares[0], 2), np.minimum(5 * shares[1], 2), np.minimum(5 * shares[2], 2), np.where(short, 0.0, 1 - distinct) ** 2, short.astype(float)]
     return np.stack([np.ones(len(size)), *shape], axis=1), words, bounds

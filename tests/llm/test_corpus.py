@@ -12,6 +12,7 @@ from itertools import groupby
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -255,6 +256,13 @@ def test_main_text_leaves_the_rest_of_the_page(spark):
     assert [(row.text == "", row.n_chars) for row in rows] == [(False, len(main_text(page))), (True, 0), (True, 0)]
 
 
+def test_repetition_counts_after_a_good_start():
+    start, line = " ".join("".join(random.Random(i).choices("abcdefghij", k=6)) for i in range(2000)), "the same line again "
+    column = pa.array([start, start + " " + line * 1500, line * 2000, start + " " + start[:700]])
+    good, mixed, repeated, longer = quality.text_features(column)[0][:, 4]
+    assert good < 0.01 and longer < 0.01 and repeated > 0.9 and mixed > 0.5
+
+
 def test_quality_on_held_out_labels(spark):
     docs = spark.read.parquet(os.path.join(tables("sf0.1"), "documents.parquet"))
     labels = spark.read.parquet(os.path.join(tables("sf0.1"), "labels.parquet"))
