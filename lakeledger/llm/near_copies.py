@@ -98,12 +98,22 @@ def first_shingles(docs: DataFrame, ranks: np.ndarray, least: float) -> DataFram
     )
 
 
+def first_seen(nodes: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Which of the nodes occur for the first time; ``seen`` holds earlier ones and takes them in."""
+    new = np.zeros(len(nodes), bool)
+    distinct, places = np.unique(nodes, return_index=True)
+    new[[place for node, place in zip(distinct.tolist(), places.tolist(), strict=True) if node not in seen]] = True
+    seen.update(distinct.tolist())
+    return new
+
+
 def shared_firsts(sets: DataFrame, ranks: np.ndarray) -> DataFrame:
     """(shingle, node, size, place) for first shingles that several different sets have, each once.
 
     Most shingles occur once, so they travel packed, a binary row for each batch and
     part. The most frequent ones are surely shared; they skip the search and are dealt
-    by node, so that no part has to hold all rows of one.
+    by node, so that no part has to hold all rows of one. Of documents with equal sets
+    each task sends one, and the search keeps one of those.
     """
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(1, -(-total // PART_SHINGLES))
@@ -112,7 +122,9 @@ def shared_firsts(sets: DataFrame, ranks: np.ndarray) -> DataFrame:
     packed_kind = "part long, sure boolean, " + ", ".join(f"{name} binary" for name in kinds)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
         for batch in batches:
+            batch = batch.filter(pa.array(first_seen(batch.column("node").to_numpy(), sent)))
             first = batch.column("first")
             lengths = first.value_lengths().to_numpy()
             shingles = first.flatten().to_numpy()
@@ -128,11 +140,14 @@ def shared_firsts(sets: DataFrame, ranks: np.ndarray) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
+        seen: set[int] = set()
         for batch in batches:
             for sure, *packed in zip(*(column.to_pylist() for column in batch.columns[1:]), strict=True):
                 columns = [np.frombuffer(data, kind) for data, kind in zip(packed, kinds.values(), strict=True)]
-                if sure:
-                    yield pa.record_batch(columns, list(kinds))
+                if sure:  # all such shingles of a node that a task sends are in one row
+                    nodes = np.unique(columns[1])
+                    new = np.isin(columns[1], nodes[first_seen(nodes, seen)])
+                    yield pa.record_batch([column[new] for column in columns], list(kinds))
                 else:
                     held.append(columns)
         if held:
@@ -181,8 +196,8 @@ def whole_sets(nodes: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
             sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"))]
             yield pa.record_batch([batch.column("node"), list_array(sets, pa.int64())], ["node", "shingles"])
 
-    one = sets.select("node", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "copy").join(nodes, "node", "left_semi")
-    one = one.groupBy("node").agg(F.min(F.struct("id", "copy")).alias("one")).select("node", "one.*")
+    one = sets.groupBy("node").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "copy")).alias("one"))
+    one = one.join(nodes, "node", "left_semi").select("node", "one.*")
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("copy"), "text")
     found = texts.join(one, ["id", "copy"]).dropDuplicates(["id", "copy"])
     return found.select("node", "text").mapInArrow(whole, "node long, shingles array<long>")

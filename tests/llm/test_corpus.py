@@ -80,6 +80,17 @@ def test_one_of_each_group_stays(docs):
     assert ids.count(1) == 1 and not {2, 3, 12} & set(ids) and {4, 5, 6, 8, 9, 10, 11, 16} <= set(ids)
 
 
+def test_copies_share_frequent_shingles_once(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "FREQUENT", 1)
+    base = made_text(10, 300)
+    copies = spark.createDataFrame([(i, base if i % 3 else edited(base, 60, "new")) for i in range(90)], "doc_id long, text string").repartition(4)
+    ranks = near_copies.shingle_ranks(copies)
+    sets = near_copies.first_shingles(copies, ranks, 0.8)
+    rows = near_copies.shared_firsts(sets, ranks).select("shingle", "node").collect()
+    assert len({row.node for row in rows}) == 2 and len(rows) == len(set(rows))
+    assert {row.component_id for row in near_copies.similar_documents(copies).collect()} == {0}
+
+
 def test_components_of_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(50, 49)], "a long, b long")
     assert {row.component: row["count"] for row in components(links).groupBy("component").count().collect()} == {1: 20, 49: 2}
