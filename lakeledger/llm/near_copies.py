@@ -273,7 +273,8 @@ def similar_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:
     has none and links with nothing. Rows of one doc_id are documents of their own; a
     null doc_id is no component_id, unless its component has no other. ``copy``, a hash of
     the text, tells such rows apart; ``component`` names components apart from doc_ids and
-    is null for a text without words.
+    is null for a text without words. Only components are returned: links between
+    documents that others connect already are not all searched for, so none are counted.
     """
     ranks = shingle_ranks(docs)
     sets = stored(first_shingles(docs, ranks, least), "first-shingles")
