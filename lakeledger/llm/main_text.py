@@ -2,8 +2,9 @@
 
 Markup is stripped so that every block of the page becomes one line. Over these
 lines the text length is summed in sliding windows: the article begins where the
-sums rise from nothing to a surge, and ends where they dive to nothing. Links do not count as text, and
-menus, adverts, forms and the like leave a gap instead of lines.
+sums rise from nothing to a surge, and ends where they dive to nothing. Links count as
+text only inside an article element, and menus, adverts, forms and the like leave a gap
+instead of lines.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def is_aside(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
 
 
 class PageLines(HTMLParser):
-    """The lines of a page: text, characters outside links, and whether an article element holds it."""
+    """The lines of a page: text, characters that count as text, and whether an article element holds it."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
@@ -116,7 +117,7 @@ class PageLines(HTMLParser):
     def handle_data(self, text: str) -> None:
         if not self.skipped:
             self.parts.append(text)
-            self.plain += 0 if self.links else len(text.strip())
+            self.plain += 0 if self.links and not self.articles else len(text.strip())
 
 
 def main_text(html: str | None) -> str:

@@ -267,6 +267,14 @@ def test_main_text_leaves_the_rest_of_the_page(spark):
     assert [(row.text == "", row.n_chars) for row in rows] == [(False, len(main_text(page))), (True, 0), (True, 0)]
 
 
+def test_main_text_keeps_lists_of_links():
+    sources = "".join(f"<li><a href=/{i}>Source {i}</a></li>" for i in range(5))
+    named = [f"Source {i}" for i in range(5)]
+    for element in ("article", "main"):
+        page = f"<ul><li><a href=/>Home</a></ul><{element}><p>{made_text(11, 40)}</p><ul>{sources}</ul><p>{made_text(12, 40)}</p><ol>{sources}</ol></{element}><p><a href=/>Next</a>"
+        assert main_text(page).split("\n\n") == [made_text(11, 40), *named, made_text(12, 40), *named]
+
+
 def test_repetition_counts_after_a_good_start():
     start, line = " ".join("".join(random.Random(i).choices("abcdefghij", k=6)) for i in range(2000)), "the same line again "
     column = pa.array([start, start + " " + line * 1500, line * 2000, start + " " + start[:700]])
