@@ -24,6 +24,8 @@ from lakeledger.llm.text_arrays import SHINGLE_WORDS, shingle_hashes, text_bytes
 
 #: Words of items searched for in one pass over the documents; more items take more passes.
 PASS_WORDS = 2_000_000
+#: The same for items too short for shingles, in items.
+PASS_SHORT_ITEMS = 200_000
 
 #: Words are runs of letters and digits; all that is not ASCII counts as letters.
 NOT_WORD = np.ones(256, bool)
@@ -98,7 +100,7 @@ def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8, pass_words
     """Add ``matches``: each item (item_id, containment) with at least the share ``least`` of its shingles in ``text``.
 
     ``items`` has item_id and text. Case and punctuation do not matter. Items of fewer
-    than five words are too common to tell, and take no part; nor do null texts.
+    than five words are left to ``find_short_items``; null texts take no part.
     Other columns stay, but for an earlier one of that name. Documents are not
     shuffled. Items go to the tasks in passes of a bounded number of words.
     """
@@ -111,3 +113,40 @@ def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8, pass_words
         search = F.pandas_udf(searcher([tuple(row) for row in part], least), "array<struct<item_id: long, containment: double>>")
         found = F.concat(found, search("text"))
     return docs.withColumn("matches", found)
+
+
+def short_sequences(texts: pd.Series) -> pd.Series:
+    """The words of each text that has fewer than a shingle; null for others."""
+    words = [WORD.findall((text or "").casefold()) for text in texts]
+    return pd.Series([" ".join(own) if 0 < len(own) < SHINGLE_WORDS else None for own in words], dtype=object)
+
+
+def sequence_searcher(items: list[tuple[int, str]]) -> Callable[[pd.Series], pd.Series]:
+    owners: dict[str, set[int]] = {}
+    for item, sequence in items:
+        owners.setdefault(sequence, set()).add(item)
+    lengths = {sequence.count(" ") + 1 for sequence in owners}
+
+    def search(texts: pd.Series) -> pd.Series:
+        found = []
+        for text in texts:
+            words = WORD.findall((text or "").casefold())
+            runs = {" ".join(words[i : i + n]) for n in lengths for i in range(len(words) - n + 1)}
+            found.append(list(set().union(*(owners[run] for run in runs & owners.keys()))))
+        return pd.Series(found, dtype=object)
+
+    return search
+
+
+def find_short_items(docs: DataFrame, items: DataFrame, pass_items: int = PASS_SHORT_ITEMS) -> DataFrame:
+    """Add ``short_matches``: the item_id of each item of one to four words that ``text`` holds as a whole.
+
+    Documents often hold such items by chance, so they are apart from those of ``find_items``.
+    """
+    short = items.select("item_id", F.pandas_udf(short_sequences, "string")("text").alias("sequence")).where("sequence is not null")
+    passes = -(-short.count() // pass_items)
+    found = F.array().cast("array<long>")
+    for number in range(passes):
+        part = short.where(F.pmod(F.xxhash64("item_id", "sequence"), F.lit(passes)) == number).collect()
+        found = F.concat(found, F.pandas_udf(sequence_searcher([tuple(row) for row in part]), "array<long>")("text"))
+    return docs.withColumn("short_matches", found)

@@ -53,9 +53,14 @@ def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document that holds a benchmark item, with the share of the item's shingles in it."""
-    docs = decontaminate.find_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
-    return docs.select("doc_id", F.explode("matches").alias("match")).select("doc_id", "match.item_id", "match.containment")
+    """Every document that holds a benchmark item, with the share of the item's shingles in it.
+
+    Items too short for shingles are held as a whole, with a share of 1.
+    """
+    docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    found = decontaminate.find_items(docs, items).select("doc_id", F.explode("matches").alias("match")).select("doc_id", "match.item_id", "match.containment")
+    short = decontaminate.find_short_items(docs, items).select("doc_id", F.explode("short_matches").alias("item_id"), F.lit(1.0).alias("containment"))
+    return found.unionByName(short)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

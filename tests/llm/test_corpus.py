@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakeledger.llm import chat, decontaminate, near_copies, packing, quality, repeats, token_codec, token_files, top_k
+from lakeledger.llm import chat, decontaminate, near_copies, packing, quality, queries, repeats, token_codec, token_files, top_k
 from lakeledger.llm.chat_template import ChatTemplate, TemplateError, unescape
 from lakeledger.llm.components import components
 from lakeledger.llm.main_text import extract_main_text, main_text
@@ -214,6 +214,16 @@ def test_benchmark_items_in_capitals_of_any_script(spark):
         assert order(rows.select("doc_id", F.explode("matches.containment")).collect()) == [((True, 1), (True, 1.0)), ((True, 2), (True, 1.0))]
 
 
+def test_short_benchmark_items_are_found_whole(spark, scratch):
+    docs = spark.createDataFrame([(1, "So: WHO wrote Été? Nobody"), (2, "who wrote"), (3, None), (4, "été, who wrote")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote été?"), (2, "who"), (3, "?"), (4, None), (5, "one two three four five")], "item_id long, text string")
+    for name, table in (("documents", docs), ("benchmark", items)):
+        table.write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    assert order(queries.benchmark_leaks(spark, scratch).collect()) == order([(1, 1, 1.0), (1, 2, 1.0), (2, 2, 1.0), (4, 2, 1.0)])
+    several = decontaminate.find_short_items(docs, items, pass_items=1).select("doc_id", F.explode("short_matches"))
+    assert order(several.collect()) == order([(1, 1), (1, 2), (2, 2), (4, 2)])
+
+
 def test_top_k_matches_all_products(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.integers(-20, 20, 8).tolist()) for i in range(300)] + [(300 + i, [5] * 8) for i in range(50)]
