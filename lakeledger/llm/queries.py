@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import decontaminate, main_text, near_copies, packing, quality, repeats, token_files, top_k
+from lakeledger.llm import decontaminate, earlier_passages, main_text, near_copies, packing, quality, repeats, token_files, top_k
 from lakeledger.llm.tokens import tokenizer_path
 from lakeledger.session import new_workspace
 from lakeledger.sources import read_table
@@ -71,3 +71,9 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur more than once."""
     return repeats.removal_digests(repeats.find_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"), 200))
+
+
+def documents_without_earlier_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    kept = earlier_passages.without_earlier_passages(read_table(spark, tables_dir, "documents"), min_words=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

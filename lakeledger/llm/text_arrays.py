@@ -7,6 +7,7 @@ hashed from two prefix sums, without a Python loop over the text.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ import pyarrow.compute as pc
 #: Text handled at once in one Python worker; temporary arrays take about 40 times this.
 SLICE_BYTES = 2_000_000
 SHINGLE_WORDS = 5
+#: Bytes from which different words can be made up that share a polynomial hash.
+LONG_WORD = 256
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -81,14 +84,26 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return (sums[ends] - sums[starts]) * powers(INVERSE, len(sums))[starts]
 
 
+def word_spans(part_of_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin and end, given which bytes are part of one and where texts begin."""
+    inside = np.zeros(len(part_of_word) + 2, bool)
+    inside[1:-1] = part_of_word
+    first = np.zeros(len(part_of_word) + 1, bool)
+    first[offsets] = True
+    return np.flatnonzero(inside[1:] & (~inside[:-1] | first)), np.flatnonzero(inside[:-1] & (~inside[1:] | first))
+
+
+def exact_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of words as they are. Long words, which could be made to share one, are hashed in another way."""
+    hashes = mixed(span_hashes(prefix_hashes(data), starts, ends))
+    for i in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        hashes[i] = int.from_bytes(blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return hashes
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every lower-cased word, and the number of words before each text."""
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~blank[data]
-    first = np.zeros(len(data) + 1, bool)
-    first[offsets] = True
-    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | first))
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | first))
+    starts, ends = word_spans(~blank[data], offsets)
     hashes = mixed(span_hashes(prefix_hashes(LOWER_CASE[data]), starts, ends))
     return hashes, np.searchsorted(starts, offsets)
 
