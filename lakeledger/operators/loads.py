@@ -29,6 +29,7 @@ from lakeledger.functions import ts_literal
 from lakeledger.operators.dedup import ASC, first_per_key
 from lakeledger.operators.incremental import control_marks, quarantine_rows
 from lakeledger.sources import append_log, ensure_table, insert_new_rows
+from lakeledger.sources.sinks import absent_keys
 
 CONTROL_SCHEMA = "entity string, last_load timestamp"
 
@@ -221,25 +222,34 @@ def replay_files(
 ) -> list:
     """Load each landed file of ``raw`` as its own run, in file-name order.
 
-    The runs' outcome is computed exactly (see ``file_marks``) from all landed
-    files, so the result never depends on what an interrupted earlier attempt
-    managed to write; every write is insert-only on its key, so finishing an
-    interrupted replay, or repeating a finished one, adds nothing twice.
-    Writes: the error log, the target, one watermark row and one run-log row
-    per file (files already in the run log are skipped). Returns the marks.
+    Files in the run log are done: the replay goes on with the others, from the last
+    mark stored for a logged file. The runs' outcome is computed exactly (see
+    ``file_marks``) from these files, so the result never depends on what an interrupted
+    earlier attempt managed to write; every write is insert-only on its key, so
+    finishing an interrupted replay, or repeating a finished one, adds nothing twice.
+    Writes: the error log, the target, one watermark row and one run-log row per file,
+    the run log last. Returns the marks of the files loaded.
     """
     fc = spec.file_column
+    done = ensure_table(spark, paths.run_log, f"{RUN_LOG_SCHEMA}, {fc} string").select(fc)
+    raw = raw.join(F.broadcast(done), fc, "left_anti").select(*raw.columns)  # a row per file
+    if raw.isEmpty():
+        return []
+    marks_stored = ensure_table(spark, paths.control, f"{CONTROL_SCHEMA}, {fc} string").join(done, fc, "left_semi")
+    start = marks_stored.where(F.col("entity") == spec.name).agg(F.max("last_load")).first()[0] or spec.default_mark
     tagged = tag_failures(spec, raw)
     files = (
         raw.select(fc).distinct()
         .withColumn("_k", (F.row_number().over(Window.orderBy(fc)) - 1).cast("int"))
     )
-    start = spec.default_mark
     cleansed = spec.cleanse(tagged.where(F.col("is_valid")), now).join(files, fc)
     # Read by every pass of the fixed point and by the final insert: parse once.
     # A persisted frame keeps its lineage, so partitions lost with an executor
     # are recomputed; it is released when the replay ends.
-    candidates = cleansed.where(F.col(spec.time_column) > ts_literal(start)).persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = cleansed.where(F.col(spec.time_column) > ts_literal(start))
+    # Rows up to the mark are those of logged files; later ones an interrupted attempt left.
+    loaded = ensure_table(spark, paths.target, candidates.select(*spec.columns).schema).where(F.col(spec.time_column) <= ts_literal(start))
+    candidates = absent_keys(candidates, loaded, spec.keys).persist(StorageLevel.MEMORY_AND_DISK)
     marks = file_marks(spec, candidates, files.select("_k"), start)
     winners = eligible_winners(spec, candidates, marks, start)
 

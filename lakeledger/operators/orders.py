@@ -105,11 +105,11 @@ def _long_id(df: DataFrame) -> Column:
 
 
 def _bad_date(df: DataFrame) -> Column:
-    return parse_order_timestamp("order_date").isNull()
+    return parse_order_timestamp("order_date", fractions=True).isNull()
 
 
 def _bad_quantity(df: DataFrame) -> Column:
-    return F.coalesce(~(parse_int_text("quantity") > 0), F.lit(True))
+    return ~F.coalesce(F.trim("quantity").rlike("^[0-9]*[1-9][0-9]*$"), F.lit(False))
 
 
 def _bad_price(df: DataFrame) -> Column:
@@ -128,8 +128,13 @@ ORDER_RULES = {
 
 
 def cleanse_orders(valid: DataFrame, now: dt.datetime) -> DataFrame:
-    """Typed cleansed-order columns for valid raw rows (all columns still present)."""
-    typed = conform_orders(valid)
+    """Typed cleansed-order columns for valid raw rows (all columns still present).
+
+    Unlike the declared form of the column, a valid order date may have a fraction of a
+    second, which is kept. A quantity beyond the range of its type becomes null.
+    """
+    typed = conform_orders(valid.withColumn("_moment", parse_order_timestamp("order_date", fractions=True)))
+    typed = typed.withColumn("order_date", F.col("_moment")).drop("_moment")
     return typed.select(
         "*",
         (F.col("quantity") * F.col("unit_price")).try_cast("decimal(12,2)").alias("total_amount"),

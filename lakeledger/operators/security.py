@@ -115,16 +115,15 @@ def scoped_store_grants(grants: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def visible_stores(grants: DataFrame, stores: DataFrame, user: str) -> DataFrame:
-    """Store ids one user may see: all stores for an executive, none on a
-    regional-manager conflict, else the union of their scoped grants."""
+    """Store ids one user may see: all stores for an executive, else the union of
+    their scoped grants. Regional grants that name several regions give no store;
+    stores from the user's other roles stay visible."""
     email = user.strip().lower()
     roles = user_roles(grants).where(F.col("email") == email).first()
     if roles is None:
         return stores.select("store_id").where(F.lit(False))
     if roles["is_executive"]:
         return stores.select("store_id").distinct()
-    if roles["rm_regions"] > 1:
-        return stores.select("store_id").where(F.lit(False))
     return scoped_store_grants(grants, stores).where(F.col("email") == email).select("store_id")
 
 

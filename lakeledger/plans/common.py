@@ -30,6 +30,7 @@ def workspace(spark: SparkSession, job: str, given: str | None) -> str:
 SAME_ROWS = {
     "fact_transactions_incremental": "fact_transactions_build",
     "medallion_refresh": "silver_transform",
+    "order_csv_load": "order_incremental_load",
     "orders_sorted_layout": "order_incremental_load",
     "silver_clustered_rewrite": "silver_transform",
 }

@@ -40,7 +40,12 @@ from lakeledger.operators.marts import (
 from lakeledger.operators.upsert import SILVER_PARTITIONS, apply_landing_batches
 from lakeledger.plans.common import DEFAULT_NOW, start, table, workspace
 from lakeledger.functions import ts_literal
-from lakeledger.sources import insert_new_rows, read_partitioned, write_overwrite, write_partitioned, zorder_layout
+from lakeledger.sources import ingest_typed_files, insert_new_rows, read_partitioned, write_overwrite, write_partitioned, zorder_layout
+
+BRONZE_SCHEMA = (
+    "transaction_id string, store_id string, product_id string, customer_id string, quantity int, "
+    "unit_price double, transaction_date timestamp, region string, landed_at timestamp"
+)
 
 DAILY_SCHEMA = StructType(
     [
@@ -309,7 +314,17 @@ def bronze_event_landing(
     return spark.read.parquet(path)
 
 
+def ingest_sales_files(spark: SparkSession, path: str, lake_dir: str | None = None, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Ingest raw point-of-sale files, CSV and JSON, into the typed bronze table; return the table.
+
+    Nothing is filtered, trimmed or corrected. Files that were ingested before add nothing.
+    """
+    lake = workspace(start(spark), "bronze_files", lake_dir)
+    return ingest_typed_files(spark, path, BRONZE_SCHEMA, f"{lake}/bronze/sales", f"{lake}/progress/sales", now)
+
+
 __all__ = [
+    "ingest_sales_files",
     "bronze_dedup_latest",
     "bronze_quality_filter",
     "bronze_quality_report",

@@ -27,7 +27,7 @@ from lakeledger.operators.orders import (
     validate_orders,
 )
 from lakeledger.plans.common import DEFAULT_NOW, start, table, workspace
-from lakeledger.sources import insert_new_rows, sorted_layout
+from lakeledger.sources import insert_new_rows, read_csv_text, sorted_layout
 
 CLEANSED_SCHEMA = (
     "order_id string, customer_id string, order_date timestamp, product_id string, quantity int, "
@@ -120,6 +120,22 @@ def order_incremental_load(
     return read_orders(spark, paths.target)
 
 
+def load_order_files(
+    spark: SparkSession, path: str, lake_dir: str | None = None, now: dt.datetime = DEFAULT_NOW, mark: dt.datetime | None = None
+) -> DataFrame:
+    """Load the CSV order files under ``path`` into the cleansed table; return the table.
+
+    Every file's header is checked before any row is loaded: a file without one of the six
+    order columns stops the load. Columns bind by name; ``landed_file`` is the file's name.
+    Files that were loaded before add nothing.
+    """
+    raw = read_csv_text(start(spark), path, ORDER_COLUMNS)
+    raw = raw.select(*ORDER_COLUMNS, F.col("source_name").alias("landed_file"))
+    paths = LoadPaths.under(workspace(spark, "order_files", lake_dir), "orders_cleansed")
+    load_once(spark, ORDERS, raw, paths, now, mark)
+    return read_orders(spark, paths.target)
+
+
 def order_watermark_update(
     spark: SparkSession,
     tables_dir: str,
@@ -180,6 +196,7 @@ def entity_incremental_load(
 
 __all__ = [
     "entity_incremental_load",
+    "load_order_files",
     "order_column_check",
     "order_incremental_load",
     "order_load_replay",

@@ -1,6 +1,6 @@
 WITH parsed AS (
     SELECT *,
-           CASE WHEN regexp_full_match(trim(order_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+           CASE WHEN regexp_full_match(trim(order_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?')
                 THEN TRY_CAST(trim(order_date) AS TIMESTAMP) END AS p_date,
            CASE WHEN regexp_full_match(trim(quantity), '-?[0-9]+') THEN TRY_CAST(trim(quantity) AS INTEGER) END AS p_qty,
            CASE WHEN regexp_full_match(trim(unit_price), '-?[0-9]+(\.[0-9]{1,2})?')
@@ -15,7 +15,7 @@ WITH parsed AS (
         CASE WHEN coalesce(length(order_id) > 50, false) OR coalesce(length(customer_id) > 50, false)
                   OR coalesce(length(product_id) > 50, false) THEN 'long_id' END,
         CASE WHEN p_date IS NULL THEN 'bad_date' END,
-        CASE WHEN NOT coalesce(p_qty > 0, false) THEN 'bad_quantity' END,
+        CASE WHEN NOT coalesce(regexp_full_match(trim(quantity), '[0-9]*[1-9][0-9]*'), false) THEN 'bad_quantity' END,
         CASE WHEN NOT coalesce(p_price_any > 0, false) THEN 'bad_price' END
     ], lambda x: x IS NOT NULL) AS failed_rules
     FROM parsed

@@ -1,6 +1,6 @@
 """Table scans, file readers and sinks."""
 
-from lakeledger.sources.landing import land_files, read_raw
+from lakeledger.sources.landing import ingest_typed_files, land_files, read_raw
 from lakeledger.sources.layout import sorted_layout, zorder_layout
 from lakeledger.sources.sinks import (
     append_log,
@@ -16,6 +16,7 @@ from lakeledger.sources.tables import read_csv_text, read_json, read_table, tabl
 __all__ = [
     "append_log",
     "ensure_table",
+    "ingest_typed_files",
     "insert_new_rows",
     "land_files",
     "path_exists",

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -16,13 +22,48 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
     return spark.read.format(fmt).load(table_path(base, name))
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV with every field as text.
+def header_groups(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """The headers of the CSV files under ``path``, each with the files that start with it.
+
+    The first lines are found in one pass over the files' lines; only they reach the
+    driver. An empty file has no header and is left out.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        "value", F.monotonically_increasing_id().alias("at"),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+    )
+    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    headers = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header")
+    return [(next(csv.reader([row["header"].removeprefix("\ufeff")])), row["files"]) for row in headers.collect()]
+
+
+def read_csv_text(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+    """Headered CSV files with every field as text, and the path and name of its file.
 
-    Types are conformed afterwards by name, never by position, so a file with
-    reordered or extra columns still binds correctly.
+    Columns bind by the names in each file's own header, trimmed and lower-cased, so
+    files may order them differently or lack some, whose values are then null. A file
+    that lacks a ``required`` column, or has a name twice, raises ``ValueError`` before
+    any row is read. Text in double quotes may hold commas, line breaks and doubled
+    quotes; outer spaces are kept. Empty text becomes null.
     """
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    columns: dict[str, None] = {}
+    groups = []
+    for header, files in header_groups(spark, path):
+        names = [name.strip().lower() for name in header]
+        missing = [name for name in required if name not in names]
+        if missing:
+            raise ValueError(f"missing required columns: {', '.join(missing)} in {files[0]}")
+        if len(set(names)) < len(names):
+            raise ValueError(f"column names collide in {files[0]}: {', '.join(names)}")
+        columns.update(dict.fromkeys(names))
+        groups.append((names, [re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(file)) for file in files]))  # names, not patterns
+    out = spark.createDataFrame([], ", ".join(f"`{name}` string" for name in [*(columns or required), "source_file", "source_name"]))
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    for names, files in groups:
+        reader = spark.read.options(header=True, multiLine=True, escape='"').schema(", ".join(f"`{name}` string" for name in names))
+        rows = reader.csv(files).select("*", F.col("_metadata.file_path").alias("source_file"), name.alias("source_name"))
+        out = out.unionByName(rows, allowMissingColumns=True)
+    return out
 
 
 def read_json(

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeledger.operators.loads import LoadPaths, load_once, replay_files
-from lakeledger.operators.orders import ORDERS, prepare_raw_orders, validate_orders
+from lakeledger.operators.orders import ORDERS, conform_orders, prepare_raw_orders, validate_orders
 from lakeledger.plans import orders
 from lakeledger.operators.orders import CLEANSED_COLUMNS
 from tests.conftest import tables
@@ -35,6 +35,48 @@ def test_each_rule_is_reported_and_valid_plus_invalid_is_the_input(spark):
     assert sum(r.is_valid for r in tagged.values()) == 1 and len(tagged) == 5
 
 
+def test_order_dates_may_have_a_fraction_of_a_second(spark, scratch):
+    dates = {
+        "o0": "2024-01-05 10:00:00", "o1": " 2024-01-05 10:00:01.5 ", "o6": "2024-01-05 10:00:02.123456", "o7": "2024-01-05 10:00:03.1234567",
+        "point": "2024-01-05 10:00:04.", "day": "2024-01-05", "t": "2024-01-05T10:00:00", "none": None,
+    }
+    rows = raw(spark, [(name, "c", date, "p", "1", "1.00", "f1") for name, date in dates.items()])
+    assert {r.order_id for r in validate_orders(rows).where("is_valid").collect()} == {"o0", "o1", "o6", "day"}
+    paths = LoadPaths.under(scratch, "orders_cleansed")
+    load_once(spark, ORDERS, rows, paths, NOW)
+    loaded = {r.order_id: r.order_date for r in spark.read.parquet(paths.target).collect()}
+    assert loaded == {
+        "o0": dt.datetime(2024, 1, 5, 10), "o1": dt.datetime(2024, 1, 5, 10, 0, 1, 500000),
+        "o6": dt.datetime(2024, 1, 5, 10, 0, 2, 123456), "day": dt.datetime(2024, 1, 5),
+    }
+    conformed = {r.order_id for r in conform_orders(rows).where("order_date is not null").collect()}
+    assert conformed == {"o0", "day"}
+
+
+def test_any_positive_whole_quantity_is_valid(spark):
+    amounts = {"1": True, " 007 ": True, "99999999999": True, "0": False, "-3": False, "1.0": False, "": False}
+    rows = raw(spark, [(text, "c", "2024-01-05", "p", text, "1.00", "f1") for text in amounts])
+    tagged = {r.quantity: "bad_quantity" not in r.failed_rules for r in validate_orders(rows).collect()}
+    assert tagged == amounts
+
+
+def test_replay_goes_on_with_the_next_file(spark, scratch):
+    """A later call computes new files only, from the mark that the logged ones left."""
+    rows = [
+        ("o1", "c", "2024-01-01", "p", "1", "1.00", "f01"), ("o2", "c", "2024-01-03", "p", "1", "1.00", "f02"),
+        ("o3", "c", "2024-01-02", "p", "1", "1.00", "f03"), ("o2", "c", "2024-01-09", "p", "9", "1.00", "f03"), ("o4", "c", "2024-01-04", "p", "1", "1.00", "f04"),
+    ]
+    paths = LoadPaths.under(scratch, "orders_cleansed")
+    assert replay_files(spark, ORDERS, raw(spark, rows[:2]), paths, NOW) == [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 3)]
+    # an attempt that stopped after it had written the last order, before the run log
+    spark.read.parquet(paths.target).where("order_id = 'o2'").withColumns(
+        {"order_id": F.lit("o4"), "order_date": F.lit(dt.datetime(2024, 1, 4))}
+    ).coalesce(1).write.mode("append").parquet(paths.target)
+    assert replay_files(spark, ORDERS, raw(spark, rows), paths, NOW) == [dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 4)]
+    assert sorted(r.order_id for r in spark.read.parquet(paths.target).collect()) == ["o1", "o2", "o4"]
+    assert replay_files(spark, ORDERS, raw(spark, rows), paths, NOW) == []
+
+
 def test_headers_are_normalised_before_the_required_check(spark):
     df = raw(spark, [("o1", "c1", "2024-01-05", "p1", "1", "1.00", "f1")]).withColumnRenamed("order_id", " Order_ID ")
     assert "order_id" in prepare_raw_orders(df).columns
