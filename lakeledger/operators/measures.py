@@ -111,50 +111,71 @@ def period_measures(
     )
 
 
-def period_revenue(daily: DataFrame, by: Sequence[str], grain: str, first: dt.date, last: dt.date) -> DataFrame:
+def period_revenue(
+    daily: DataFrame, by: Sequence[str], grains: Sequence[str], first: dt.date, last: dt.date, history: dt.date | None = None
+) -> DataFrame:
     """Revenue of each ``day``, ``week``, ``month``, ``quarter`` or ``year`` that ends in ``first`` to ``last``.
 
-    ``daily`` has the key columns ``by`` (one or more), ``day`` and ``revenue``, any
-    number of rows a day. Year-, quarter- and month-to-date revenue are as of the
-    period's last day; ``revenue_3m`` is the month to date and the two months before
-    it. ``revenue_ly`` covers the same dates a year earlier, 29 February counting with
-    the 28th. A period that is still open on ``last`` is cut there. Each measure is NULL
-    when its range has no sales.
-    """
-    start = dt.date(first.year - 2, 1, 1)  # a week's prior year can begin in the year before
-    known = daily.where(F.col("day").between(start, last)).groupBy(*by, "day").agg(F.sum("revenue").cast(MONEY).alias("revenue"))
-    none = F.lit(None).cast(MONEY)
-    calendar = known.select(*by).distinct().withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(last))))
-    year_later = known.select(*by, F.add_months("day", 12).alias("day"), none.alias("revenue"), F.col("revenue").alias("revenue_ly"))
-    days = (
-        calendar.withColumns({"revenue": none, "revenue_ly": none})
-        .unionByName(known.withColumn("revenue_ly", none))
-        .unionByName(year_later.where(F.col("day") <= F.lit(last)))
-        .groupBy(*by, "day")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("revenue_ly").alias("revenue_ly"))
-        .withColumn("_month", F.year("day") * 12 + F.month("day"))
-    )
+    ``daily`` has the key columns ``by``, ``day`` and ``revenue``, any number of rows a day;
+    sales before ``history`` (two years before ``first``'s year) or after ``last`` do not
+    count. Returns a row for each key with sales, grain and period: grain, period_start, period_end and
 
-    def to_date(unit: str) -> Column:
-        window = Window.partitionBy(*by, F.date_trunc(unit, "day")).orderBy("day")
-        return F.sum("revenue").over(window.rowsBetween(Window.unboundedPreceding, 0))
+    - revenue of the period's days. A period still open on ``last`` is cut there;
+    - revenue_ytd, revenue_qtd and revenue_mtd through the period's last day;
+    - revenue_3m: three whole months if that day ends a month, else the days after the
+      same date three months earlier, or after that month's end if it has no such date;
+    - revenue_ly: from the period's first to its last day a year earlier, 29 February
+      becoming the 28th.
 
-    two_before = F.sum("revenue").over(Window.partitionBy(*by).orderBy("_month").rangeBetween(-2, -1))
-    running = days.select(
-        *by, "day", "revenue", "revenue_ly", two_before.alias("_before"),
-        *(to_date(unit).alias(f"revenue_{unit[0]}td") for unit in ("year", "quarter", "month")),
-    )
-    running = running.withColumn(
-        "revenue_3m", F.coalesce(F.col("_before") + F.col("revenue_mtd"), F.col("_before"), F.col("revenue_mtd"))
+    Each is NULL when its range has no sales. A range is the difference of two cumulative
+    daily sums, so a key needs one row for each day however many periods and measures
+    there are.
+    """
+    history = history or dt.date(first.year - 2, 1, 1)
+    known = daily.where(F.col("day").between(history, last)).groupBy(*by, "day").agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"), F.count("revenue").alias("sales")
     )
-    as_of_end = ["revenue_ytd", "revenue_qtd", "revenue_mtd", "revenue_3m"]
-    periods = running.groupBy(*by, F.date_trunc(grain, "day").cast("date").alias("period_start")).agg(
-        F.max("day").alias("period_end"),
-        F.sum("revenue").cast(MONEY).alias("revenue"),
-        *(F.max_by(c, "day").cast(MONEY).alias(c) for c in as_of_end),
-        F.sum("revenue_ly").cast(MONEY).alias("revenue_ly"),
+    calendar = known.select(*by).distinct().select(
+        *by, F.explode(F.sequence(F.lit(history), F.lit(last))).alias("day"), F.lit(0).cast(MONEY).alias("revenue"), F.lit(0).cast("long").alias("sales")
     )
-    return periods.where(F.col("period_end") >= F.lit(first))
+    days = known.unionByName(calendar).groupBy(*by, "day").agg(F.sum("revenue").alias("revenue"), F.sum("sales").alias("sales"))
+    so_far = Window.partitionBy(*by).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    sums = days.select(*by, "day", F.sum("revenue").over(so_far).cast(MONEY).alias("revenue"), F.sum("sales").over(so_far).alias("sales"))
+    zero = F.struct(F.lit(None).cast("date").alias("day"), F.lit(0).cast(MONEY).alias("revenue"), F.lit(0).cast("long").alias("sales"))
+    series = sums.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("day", "revenue", "sales"))).alias("days"))
+    series = series.select(*by, F.concat(F.array(zero), "days").alias("sums"))
+
+    def through(day: Column) -> Column:
+        number = F.datediff(day, F.lit(history)) + 1
+        return F.get("sums", F.greatest(F.lit(0), F.least(number, F.lit((last - history).days + 1))))
+
+    def total(start: Column, end: Column) -> Column:
+        low, high = through(F.date_sub(start, 1)), through(end)
+        return F.when(high["sales"] > low["sales"], high["revenue"] - low["revenue"]).cast(MONEY)
+
+    def period(grain: str, end: Column) -> Column:
+        start = _first_day(grain, end)
+        counted = F.greatest(start, F.lit(history))
+        before = F.add_months(end, -3)
+        recent = F.when(end == F.last_day(end), F.add_months(_first_day("month", end), -2)).otherwise(F.date_add(before, 1))
+        return F.struct(
+            F.lit(grain).alias("grain"), start.alias("period_start"), end.alias("period_end"), total(start, end).alias("revenue"),
+            *(total(_first_day(unit, end), end).alias(f"revenue_{unit[0]}td") for unit in ("year", "quarter", "month")),
+            total(recent, end).alias("revenue_3m"), total(F.add_months(counted, -12), F.add_months(end, -12)).alias("revenue_ly"),
+        )
+
+    def periods(grain: str) -> Column:
+        """The periods by their last days."""
+        ends = F.filter(
+            F.sequence(F.lit(first), F.lit(last)), lambda day: (day == F.lit(last)) | (_first_day(grain, day) != _first_day(grain, F.date_add(day, 1)))
+        )
+        return F.transform(ends, lambda end: period(grain, end))
+
+    return series.select(*by, F.inline(F.concat(*(periods(grain) for grain in grains))))
+
+
+def _first_day(unit: str, day: Column) -> Column:
+    return F.date_trunc(unit, day).cast("date")
 
 
 def growth(current: Column, prior: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lakeledger.functions import OPEN_END, clock_text, surrogate_key, ts_literal
+from lakeledger.functions import OPEN_END, clock_text, surrogate_key, ts_literal, year_month
 from lakeledger.operators.dedup import ASC, DESC, first_per_key
 
 STAGED_CUSTOMER_COLUMNS = [
@@ -189,6 +189,37 @@ def scd2_history(
     )
 
 
+def with_version_in_force(rows: DataFrame, dim: DataFrame, key: str, moment: str, columns: Sequence[str]) -> DataFrame:
+    """Rows with ``columns`` of the type-2 version of their ``key`` that was in force at ``moment``.
+
+    A version holds from ``effective_from`` until just before ``effective_to``; the columns
+    are null where no version does. The join is one on the key, whose few versions are then
+    told apart by time, so rows are neither sorted by key nor spread over a range of times;
+    a key with very many rows is split like in any other join.
+    """
+    versions = dim.select(F.col(key).alias("_key"), *columns, "effective_from", "effective_to")
+    in_force = (
+        (rows[key] == versions["_key"]) & (rows[moment] >= versions["effective_from"]) & (rows[moment] < versions["effective_to"])
+    )
+    return rows.join(versions, in_force, "left").drop("_key", "effective_from", "effective_to")
+
+
+def finance_flows(staged: DataFrame, dim_customer: DataFrame, dim_account: DataFrame) -> DataFrame:
+    """Monthly number of transactions and customers, and USD amount, by the customer's
+    segment and the account's type when each transaction happened, and by status.
+
+    Unknown customers and accounts form groups of their own. ``amount_usd`` covers the
+    transactions whose amount and rate are known.
+    """
+    known = with_version_in_force(staged, dim_customer, "customer_id", "transaction_date", ["segment"])
+    known = with_version_in_force(known, dim_account, "account_id", "transaction_date", ["account_type"])
+    return known.groupBy(year_month("transaction_date").alias("year_month"), "segment", "account_type", "status").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.countDistinct("customer_id").alias("customers"),
+        F.sum(F.col("amount") * F.col("exchange_rate")).cast("decimal(38,8)").alias("amount_usd"),
+    )
+
+
 def calendar(spark, start: dt.date, end: dt.date) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive, with an ``yyyyMMdd``
     integer key, year, quarter, month, day, ISO day of week and Monday week start."""

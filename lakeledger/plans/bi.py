@@ -133,7 +133,35 @@ def regional_revenue_weekly(
     revenue as of its last day, the same dates a year earlier and growth."""
     per_store = _t(spark, tables_dir, "sales_fact").groupBy("store_id", F.col("sale_date").alias("day"))
     daily = per_store.agg(F.sum(line_revenue()).alias("revenue")).join(_stores(spark, tables_dir), "store_id")
-    return with_growth(period_revenue(daily, ["region"], grain, first, last))
+    return with_growth(period_revenue(daily, ["region"], [grain], first, last).drop("grain"))
+
+
+def revenue_time_measures(
+    spark: SparkSession, tables_dir: str, first: dt.date = dt.date(FIRST_YEAR, 1, 1), last: dt.date = dt.date(LAST_YEAR, 12, 31)
+) -> DataFrame:
+    """Revenue by day, week, month, quarter and year with to-date, three-month and prior-year figures.
+
+    Each is given for the company, for regions, for categories and for both combined, as
+    ``level`` tells; a column that a level lacks is null, as is one unknown to the
+    directory or catalogue. Only sales from ``first`` to ``last`` count.
+    """
+    lines = _t(spark, tables_dir, "sales_fact").where(F.col("sale_date").between(first, last))
+    sums = lines.groupBy("store_id", "product_id", F.col("sale_date").alias("day")).agg(F.sum(line_revenue()).alias("revenue"))
+    named = sums.join(_stores(spark, tables_dir), "store_id", "left").join(
+        _t(spark, tables_dir, "product_catalog").select("product_id", "category"), "product_id", "left"
+    )
+    levels = {"total": [], "region": ["region"], "category": ["category"], "region_category": ["region", "category"]}
+    daily = named.groupingSets([["day", *columns] for columns in levels.values()], "day", "region", "category").agg(
+        F.sum("revenue").alias("revenue"), (F.grouping("region") * 2 + F.grouping("category")).alias("lacks")
+    )
+    level = F.when(F.col("lacks") == 3, "total").when(F.col("lacks") == 1, "region").when(F.col("lacks") == 2, "category").otherwise("region_category")
+    periods = period_revenue(
+        daily.withColumn("level", level), ["level", "region", "category"], ["day", "week", "month", "quarter", "year"], first, last, history=first
+    )
+    return periods.select(
+        "grain", "period_start", "level", "region", "category", "revenue", "revenue_ytd", "revenue_qtd", "revenue_mtd", "revenue_3m", "revenue_ly",
+        growth(F.col("revenue"), F.col("revenue_ly")).alias("yoy_pct"),
+    )
 
 
 def sales_trends(
@@ -406,6 +434,7 @@ def bi_model_refresh(spark: SparkSession, tables_dir: str, lake_dir: str | None
 
 
 __all__ = [
+    "revenue_time_measures",
     "bi_model_refresh",
     "category_region_year_slice",
     "core_sales_measures",

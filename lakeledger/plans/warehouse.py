@@ -25,6 +25,7 @@ from lakeledger.operators.warehouse import (
     build_fact,
     calendar,
     detect_changes,
+    finance_flows,
     new_versions,
     scd2_history,
     stage_customers as stage_customer_rows,
@@ -210,6 +211,15 @@ def fact_transactions_incremental(
     return spark.read.schema(FACT_SCHEMA).parquet(f"{root}/v{version}").select(*FACT_COLUMNS)
 
 
+def finance_flows_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly finance flows by the customer segment and account type in force at each transaction.
+
+    An extract that arrives later never changes the months before it.
+    """
+    staged = stage_transactions(spark, tables_dir)
+    return finance_flows(staged, customer_dimension(spark, tables_dir), account_dimension(spark, tables_dir))
+
+
 def warehouse_tests(fact: DataFrame, dim_customer: DataFrame, dim_account: DataFrame, dim_date: DataFrame) -> list[DataTest]:
     """The fourteen declared tests of the star schema."""
     return [
@@ -255,6 +265,7 @@ __all__ = [
     "date_dimension",
     "fact_transactions_build",
     "fact_transactions_incremental",
+    "finance_flows_by_segment",
     "stage_customers",
     "stage_transactions",
     "warehouse_build",

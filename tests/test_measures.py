@@ -1,4 +1,5 @@
 import datetime as dt
+from calendar import monthrange
 from decimal import Decimal
 
 import pytest
@@ -54,27 +55,58 @@ def test_revenue_of_any_period_adds_up_its_days(spark, grain):
             "quarter": D(day.year, (day.month - 1) // 3 * 3 + 1, 1), "year": D(day.year, 1, 1),
         }[unit]
 
-    def total(region, low, high, later=False):
-        def moved(day):
-            return day if not later else D(day.year + 1, day.month, 28 if (day.month, day.day) == (2, 29) else day.day)
-
-        found = [2 * v for (k, d), v in sales.items() if k == region and low <= moved(d) <= high]
+    def total(region, low, high):
+        found = [2 * v for (k, d), v in sales.items() if k == region and low <= d <= high]
         return sum(found) if found else None
 
+    def months_before(day, months):
+        month = day.year * 12 + day.month - 1 - months
+        return D(month // 12, month % 12 + 1, min(day.day, monthrange(month // 12, month % 12 + 1)[1]))
+
+    def recent(day):
+        """Three whole months, or those up to a day inside a month."""
+        if (day + dt.timedelta(days=1)).day == 1:
+            return months_before(day.replace(day=1), 2)
+        return months_before(day, 3) + dt.timedelta(days=1)
+
     expected = {}
     for region in (None, "N"):
         for day in (first + dt.timedelta(days=n) for n in range((last - first).days + 1)):
             low = start(day, grain)
-            months_back = day.year * 12 + day.month - 3
             expected[region, low] = (
                 day, total(region, low, day), *(total(region, start(day, unit), day) for unit in ("year", "quarter", "month")),
-                total(region, D(months_back // 12, months_back % 12 + 1, 1), day), total(region, low, day, later=True),
+                total(region, recent(day), day), total(region, months_before(low, 12), months_before(day, 12)),
             )
-    got = period_revenue(daily, ["region"], grain, first, last).collect()
+    got = period_revenue(daily, ["region"], [grain], first, last).drop("grain").collect()
     assert {(r.region, r.period_start): tuple(r[2:]) for r in got} == expected
     assert len(got) == len(expected)
 
 
+def test_time_measures_by_level(spark, scratch):
+    """Sales before the calendar do not count; its first week began before it."""
+    sales = [
+        ("1", D(2021, 12, 31), 1, "s1", "p1"), ("2", D(2022, 1, 1), 2, "s1", "p1"), ("3", D(2023, 2, 28), 4, "s1", "p2"),
+        ("4", D(2024, 2, 29), 8, "s9", "p1"), ("5", D(2024, 2, 29), 16, "s1", "p9"), ("6", D(2025, 1, 1), 32, "s1", "p1"),
+    ]
+    lines = [line(txn, day, amount, store=store, product=product) for txn, day, amount, store, product in sales]
+    folder = write_tables(spark, scratch, {
+        "sales_fact": spark.createDataFrame(lines, SALES_SCHEMA),
+        "store_directory": spark.createDataFrame([("s1", "N"), ("s2", "S")], "store_id string, region string"),
+        "product_catalog": spark.createDataFrame([("p1", "toys"), ("p2", "food")], "product_id string, category string"),
+    })
+    got = {(r.grain, r.period_start, r.level, r.region, r.category): r for r in bi.revenue_time_measures(spark, folder).collect()}
+    assert len(got) == (1096 + 158 + 36 + 12 + 3) * (1 + 2 + 3 + 4)
+    week = got["week", D(2021, 12, 27), "total", None, None]
+    assert (week.revenue, week.revenue_ytd, week.revenue_ly) == (2, 2, None)
+    leap = got["day", D(2024, 2, 29), "total", None, None]
+    assert (leap.revenue, leap.revenue_ly, leap.revenue_3m, leap.yoy_pct) == (24, 4, 24, 5.0)
+    assert got["month", D(2024, 2, 1), "region_category", None, "toys"].revenue == 8
+    assert got["quarter", D(2024, 1, 1), "category", None, None].revenue == 16
+    assert got["year", D(2024, 1, 1), "region", "N", None].revenue_ly == 4
+    assert got["month", D(2024, 1, 1), "total", None, None].revenue is None
+    assert ("year", D(2024, 1, 1), "region", "S", None) not in got
+
+
 def test_growth_and_kpi_labels(spark):
     cases = [(110, 100), (100, 100), (95, 100), (None, 100), (50, None), (5, 0)]
     df = spark.createDataFrame(cases, "cur int, prior int")

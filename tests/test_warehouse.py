@@ -115,3 +115,39 @@ def test_incremental_fact_goes_on_inside_a_started_month(spark, scratch):
     second = warehouse.fact_transactions_incremental(spark, tables("odd"), f"{scratch}/lake")
     full = warehouse.fact_transactions_build(spark, tables("odd"), f"{scratch}/full")
     assert_same_rows(spark_rows(second), spark_rows(full))
+
+
+def flows(spark, folder, extracts):
+    """Flows of one customer and account that change with each extract, given the first ``extracts`` of them."""
+    times = [T1, T2, T3][:extracts]
+    customers = [(n + 1, at, *cust("a", segment=f"S{n}")) for n, at in enumerate(times)]
+    accounts = [(n + 1, "x", "a", f"T{n // 2}", dt.date(2020, 1, 1)) for n in range(extracts)]
+    moments = [T1 - dt.timedelta(microseconds=1), T1, T2 - dt.timedelta(microseconds=1), T2, T2, T3]
+    transactions = [
+        (str(n), "a" if n != 4 else "unknown", "x" if n != 1 else None, at, "DEBIT", Decimal(n + 1), "USD", Decimal("0.5") if n != 2 else None, "ATM", "POSTED")
+        for n, at in enumerate(moments)
+    ]
+    write_tables(spark, folder, {
+        "customer_snapshots": spark.createDataFrame(customers, f"snapshot_no int, extracted_at timestamp, {CUSTOMER}"),
+        "account_snapshots": spark.createDataFrame(accounts, "snapshot_no int, account_id string, customer_id string, account_type string, opened_on date"),
+        "fin_transactions": spark.createDataFrame(
+            transactions + transactions[:1],
+            "transaction_id string, customer_id string, account_id string, transaction_date timestamp, transaction_type string, "
+            "amount decimal(18,2), currency_code string, exchange_rate decimal(18,6), channel string, status string",
+        ),
+    })
+    return {tuple(row) for row in warehouse.finance_flows_by_segment(spark, folder).collect()}
+
+
+def test_flows_take_the_version_in_force_and_keep_it(spark, scratch):
+    found = flows(spark, scratch, 3)
+    assert found == {
+        ("2023-12", None, None, "POSTED", 1, 1, Decimal("0.5")),
+        ("2024-01", "S0", None, "POSTED", 1, 1, Decimal("1.0")),
+        ("2024-03", "S0", "T0", "POSTED", 1, 1, None),
+        ("2024-04", "S1", "T0", "POSTED", 1, 1, Decimal("2.0")),
+        ("2024-04", None, "T0", "POSTED", 1, 1, Decimal("2.5")),
+        ("2024-07", "S2", "T1", "POSTED", 1, 1, Decimal("3.0")),
+    }
+    earlier = flows(spark, f"{scratch}/earlier", 2)
+    assert {row for row in earlier if row[0] < "2024-07"} == {row for row in found if row[0] < "2024-07"}
