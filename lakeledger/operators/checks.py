@@ -184,3 +184,31 @@ def constraint_report(
         "failures",
         F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
     )
+
+
+def layer_checks(bronze_report: DataFrame, silver: DataFrame, stores: DataFrame, products: DataFrame, marts: DataFrame) -> DataFrame:
+    """Failures of ten checks over the lake's layers: layer, check_name, failures, status.
+
+    Silver rows are checked in one pass, joined to the two small reference tables;
+    repeated ids are counted apart.
+    """
+    directory = stores.select(F.col("store_id").alias("_store"), F.col("region").alias("_region")).dropDuplicates(["_store"])
+    catalog = products.select(F.col("product_id").alias("_product")).distinct()
+    known = silver.join(directory, F.col("store_id") == F.col("_store"), "left").join(catalog, F.col("product_id") == F.col("_product"), "left")
+    rows = known.agg(
+        F.count_if(F.col("transaction_date").isNull()).alias("null_date"),
+        F.count_if(F.col("_store").isNull()).alias("unknown_store"),
+        F.count_if(F.col("_product").isNull()).alias("unknown_product"),
+        F.count_if(F.col("_store").isNotNull() & ~F.col("region").eqNullSafe(F.col("_region"))).alias("wrong_region"),
+    )
+    repeated = silver.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").agg(F.count(F.lit(1)).alias("duplicate_id"))
+
+    def listed(counts: DataFrame, layer: str, names: dict[str, str]) -> DataFrame:
+        each = F.array(*(F.struct(F.lit(name).alias("check_name"), F.col(column).cast("long").alias("failures")) for column, name in names.items()))
+        return counts.select(F.lit(layer).alias("layer"), F.inline(each))
+
+    found = listed(bronze_report, "bronze", {"null_rows": "null_required", "negative_rows": "not_positive"})
+    found = found.unionByName(listed(repeated, "silver", {"duplicate_id": "duplicate_id"}))
+    found = found.unionByName(listed(rows, "silver", {name: name for name in rows.columns}))
+    gold = marts.select(F.lit("gold").alias("layer"), F.col("mart").alias("check_name"), F.when(F.col("matched"), 0).otherwise(1).cast("long").alias("failures"))
+    return found.unionByName(gold).withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))

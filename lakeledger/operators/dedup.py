@@ -42,6 +42,7 @@ def first_per_key(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[tuple[str | Column, str]],
+    measures: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per distinct ``keys`` value: the first under ``order``.
 
@@ -50,7 +51,7 @@ def first_per_key(
     name. Rows still tied after ``order`` are told apart by their remaining
     columns in table order, ascending with NULLs last, so the choice is
     deterministic. Exact repeats collapse. Output columns are those of ``df``,
-    in order.
+    in order, and then ``measures``, aggregates over all rows of the key by name.
     """
     cols = df.columns
     parts: list[Column] = []
@@ -69,4 +70,6 @@ def first_per_key(
         parts.append(F.col(c).alias(f"tk{j}"))
     row = F.struct(*[F.col(c) for c in cols]).alias("row")
     winner = F.min(F.struct(*parts, row)).alias("w")
-    return work.groupBy(*keys).agg(winner).select(*[F.col(f"w.row.{c}").alias(c) for c in cols])
+    measures = measures or {}
+    found = work.groupBy(*keys).agg(winner, *(measure.alias(name) for name, measure in measures.items()))
+    return found.select(*[F.col(f"w.row.{c}").alias(c) for c in cols], *measures)

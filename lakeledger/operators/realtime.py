@@ -142,6 +142,40 @@ def tukey_outliers(series: DataFrame, key: str, value: str, k: float = 1.5, lo_q
     return fenced.withColumn("anomaly", flag).drop("_r", "_lo", "_hi")
 
 
+def anomaly_history(events: DataFrame, minutes: int = 30, k: int = 3) -> DataFrame:
+    """Minute series and anomaly flags of every store with events, for each window of
+    ``minutes`` clock minutes of ingestion time, as arrays.
+
+    Flags follow ``tukey_outliers`` with fences ``k / 2`` spreads beyond the 10th and 90th
+    percentiles. The mean moves values and fences alike, so both are compared as they are,
+    in exact decimals scaled by 10 (twice more for the fences). Each minute is summed where
+    its events lie; a window is then one row, and nothing is sorted by store.
+    """
+    start = F.window(TIME, f"{minutes} minutes")["start"]
+    minute = F.floor((F.unix_micros(TIME) - F.unix_micros("window_start")) / 60_000_000).cast("int")
+    known = events.where(F.col("store_id").isNotNull() & F.col(TIME).isNotNull()).withColumn("window_start", start)
+    sums = known.groupBy("window_start", "store_id", minute.alias("minute")).agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+    stores = sums.groupBy("window_start", "store_id").agg(F.map_from_entries(F.collect_list(F.struct("minute", "revenue"))).alias("known"))
+    every = F.sequence(F.lit(0), F.lit(minutes - 1))
+    zero = F.lit(0).cast("decimal(28,2)")
+    series = stores.select(
+        "window_start", "store_id",
+        F.transform(every, lambda i: F.timestamp_micros(F.unix_micros("window_start") + i.cast("long") * 60_000_000)).alias("bin_starts"),
+        F.transform(every, lambda i: F.coalesce(F.try_element_at("known", i), zero)).alias("revenues"),
+    ).withColumn("sorted", F.sort_array("revenues"))
+
+    def tenfold(tenths: int) -> Column:
+        """Ten times the percentile at that many tenths, between the two values around it."""
+        at, rest = divmod(tenths * (minutes - 1), 10)
+        return F.get("sorted", F.lit(at)) * (10 - rest) + (F.get("sorted", F.lit(at + 1)) * rest if rest else 0)
+
+    fenced = series.withColumns({"low": tenfold(1), "high": tenfold(9)})
+    spread = (F.col("high") - F.col("low")) * k
+    fenced = fenced.withColumns({"least": F.col("low") * 2 - spread, "most": F.col("high") * 2 + spread})
+    flags = F.transform("revenues", lambda v: F.when(v * 20 > F.col("most"), 1).when(v * 20 < F.col("least"), -1).otherwise(0))
+    return fenced.select("window_start", "store_id", "bin_starts", F.col("revenues").cast(f"array<{MONEY}>").alias("revenues"), flags.alias("anomalies"))
+
+
 def running_revenue(events: DataFrame, as_of: dt.datetime, step: dt.timedelta = dt.timedelta(minutes=15)) -> DataFrame:
     """Cumulative revenue of ``as_of``'s UTC day in ``step`` bins from midnight,
     one row per bin that starts before ``as_of``; events at or after ``as_of``

@@ -31,6 +31,7 @@ from lakeledger.operators.cleanse import (
     quality_report,
     transform_silver,
 )
+from lakeledger.operators.checks import layer_checks
 from lakeledger.operators.marts import (
     daily_customers_estimate,
     daily_sales,
@@ -232,7 +233,11 @@ def silver_gold_reconciliation(
 ) -> DataFrame:
     """After a refresh, compare each mart's revenue and unit totals with silver's."""
     lake = workspace(spark, "reconcile", lake_dir)
-    paths = refresh_lake(spark, tables_dir, lake, now)
+    return reconcile_marts(spark, refresh_lake(spark, tables_dir, lake, now))
+
+
+def reconcile_marts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Revenue and unit totals of the written marts against those of the silver table."""
     silver = spark.read.parquet(paths["silver"])
     silver_revenue = silver.select(F.sum("total_amount")).scalar()
     silver_units = silver.select(F.sum("quantity").cast("long")).scalar()
@@ -265,6 +270,22 @@ def silver_gold_reconciliation(
     )
 
 
+def lake_quality_gate(
+    spark: SparkSession, tables_dir: str, lake_dir: str | None = None, now: dt.datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Refresh every layer, then check each one; returns the failures of every check.
+
+    A failed check is reported, never raised, so that one run shows all that is wrong.
+    """
+    lake = workspace(spark, "quality_gate", lake_dir)
+    paths = refresh_lake(spark, tables_dir, lake, now)
+    stores = table(spark, tables_dir, "store_directory")
+    products = table(spark, tables_dir, "product_catalog")
+    return layer_checks(
+        spark.read.parquet(paths["bronze_quality_report"]), read_silver(spark, paths["silver"]), stores, products, reconcile_marts(spark, paths)
+    )
+
+
 def silver_clustered_rewrite(
     spark: SparkSession, tables_dir: str, lake_dir: str | None = None, now: dt.datetime = DEFAULT_NOW
 ) -> DataFrame:
@@ -325,6 +346,7 @@ def ingest_sales_files(spark: SparkSession, path: str, lake_dir: str | None = No
 
 __all__ = [
     "ingest_sales_files",
+    "lake_quality_gate",
     "bronze_dedup_latest",
     "bronze_quality_filter",
     "bronze_quality_report",

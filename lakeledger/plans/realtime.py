@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeledger.operators.anomalies import flag_series
 from lakeledger.operators.realtime import (
+    anomaly_history,
     basket_mix,
     late_events,
     live_sales,
@@ -99,7 +100,13 @@ def basket_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return basket_mix(_events(spark, tables_dir))
 
 
+def store_anomaly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every store's minute series and its spikes and dips, for each half-hour of the event history."""
+    return anomaly_history(_events(spark, tables_dir))
+
+
 __all__ = [
+    "store_anomaly_history",
     "basket_mix_daily",
     "late_event_report",
     "live_sales_5m",

@@ -18,7 +18,9 @@ from lakeledger.streaming.jobs import (
     REFRESH_LOG_SCHEMA,
     dedup_events,
     ingest_feed,
+    live_minutes,
     minute_counts,
+    read_live_sales,
     read_minute_counts,
     read_sliding_store_sales,
     refresh_views,
@@ -86,6 +88,14 @@ def stream_tpm_counts(spark: SparkSession, tables_dir: str, lake_dir: str | None
     return read_minute_counts(spark, lake)
 
 
+def stream_live_sales(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Continuous live totals: revenue, events and distinct stores of the last five minutes,
+    as of every minute of the event stream; late files correct earlier minutes."""
+    lake = workspace(spark, "live_sales", lake_dir)
+    live_minutes(_source(spark, tables_dir, "pos_events"), lake)
+    return read_live_sales(spark, lake)
+
+
 def stream_sliding_store_sales(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Continuous one-hour revenue per store sliding each minute."""
     lake = workspace(spark, "sliding", lake_dir)
@@ -147,6 +157,7 @@ __all__ = [
     "realtime_history_reconcile",
     "sales_event_ingest",
     "stream_event_dedup",
+    "stream_live_sales",
     "stream_sliding_store_sales",
     "stream_tpm_counts",
     "stream_view_refresh",

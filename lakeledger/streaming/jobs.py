@@ -38,6 +38,9 @@ from lakeledger.streaming.sinks import (
 # later than this after the first delivery are not recognised.
 DEDUP_HORIZON = dt.timedelta(days=1)
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_source(spark: SparkSession, folder: str, glob: str, schema, max_files: int | None = None) -> DataFrame:
     """Parquet files landing in ``folder`` whose names match ``glob``, as a stream."""
@@ -112,24 +115,29 @@ def route_events(
     return _run(feed.writeStream.foreachBatch(per_batch), f"{root}/_checkpoints/route", available_now)
 
 
-def dedup_events(
-    events: DataFrame, root: str, schema: str, horizon: dt.timedelta = DEDUP_HORIZON, available_now: bool = True
-) -> StreamingQuery:
-    """Keep the first delivery (earliest ingestion) of each event id in
-    ``<root>/dedup``; the lookup state is bounded by ``horizon``."""
+def dedup_events(events: DataFrame, root: str, schema: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the first delivery (earliest ingestion) of each event id in ``<root>/dedup``,
+    however late other copies arrive.
+
+    The ids seen are keyed state, dealt out by their hash and kept on disk with a
+    checkpoint, so a batch looks up only its own ids and memory does not grow with them.
+    An id is new when all its copies arrived with the current batch.
+    """
     spark = events.sparkSession
     ensure_batch_table(spark, f"{root}/dedup", schema)
+    arrived = {"first_batch": F.min("arrived"), "last_batch": F.max("arrived")}
+    first = first_per_key(events.withColumn("arrived", F.current_timestamp()), ["event_id"], [("ingestion_time", ASC)], arrived)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.persist()
-        write_batch(
-            first_deliveries(cached, batch_id, f"{root}/dedup", schema, "ingestion_time", horizon),
-            f"{root}/dedup",
-            batch_id,
-        )
-        cached.unpersist()
+        new = batch.where("first_batch = last_batch").drop("arrived", *arrived)
+        write_batch(new, f"{root}/dedup", batch_id)
 
-    return _run(events.writeStream.foreachBatch(per_batch), f"{root}/_checkpoints/dedup", available_now)
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    try:  # a query keeps the settings it started with
+        return _run(first.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoints/dedup", available_now)
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def _minute_sink(events: DataFrame, root: str, schema: str, checkpoint: str, totals, available_now: bool) -> StreamingQuery:
@@ -219,6 +227,44 @@ def read_sliding_store_sales(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+LIVE_MINUTES = 5
+LIVE_SCHEMA = "minute timestamp, store_id string, revenue decimal(38,2), txn_count long"
+
+
+def live_minutes(events: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Sum revenue and events per store and minute; ``read_live_sales`` builds the live totals.
+
+    Here a minute ends with its full stroke, as the windows do: it holds what was ingested
+    after the one before.
+    """
+
+    def totals(batch: DataFrame) -> DataFrame:
+        before = F.timestamp_micros(F.unix_micros("ingestion_time") - 1)
+        ends = F.date_trunc("minute", before) + F.expr("interval 1 minute")
+        return batch.groupBy(ends.alias("minute"), "store_id").agg(
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("txn_count")
+        )
+
+    return _minute_sink(events, f"{root}/live", LIVE_SCHEMA, f"{root}/_checkpoints/live", totals, available_now)
+
+
+def read_live_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, events and distinct stores of the last five minutes, for every minute with any.
+
+    All batches read so far add up, so an event counts in each of its windows however late
+    its file came. Stores are counted exactly, from one row for each store and window.
+    """
+    minutes = read_rows(spark, f"{root}/live", LIVE_SCHEMA).groupBy("minute", "store_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum("txn_count").alias("txn_count")
+    )
+    last = F.col("minute") + F.expr(f"interval {LIVE_MINUTES - 1} minutes")
+    windows = minutes.withColumn("as_of", F.explode(F.sequence("minute", last, F.expr("interval 1 minute"))))
+    stores = windows.groupBy("as_of", "store_id").agg(F.sum("revenue").alias("revenue"), F.sum("txn_count").alias("txn_count"))
+    return stores.groupBy("as_of").agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("total_revenue"), F.sum("txn_count").alias("transaction_count"), F.count("store_id").alias("unique_stores")
+    )
+
+
 REFRESH_LOG_SCHEMA = "view_name string, as_of timestamp, row_count long"
 
 

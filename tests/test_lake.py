@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from lakeledger.operators.cleanse import bronze_to_silver, dedup_latest, quality_filter, quality_report
 from lakeledger.operators.marts import recency_frequency_monetary
 from lakeledger.operators.upsert import apply_landing_batches
+from lakeledger.operators.checks import layer_checks
 from lakeledger.plans import lake
 from lakeledger.sources.layout import sorted_layout, zorder_layout
 from tests.conftest import tables
@@ -67,6 +68,28 @@ def test_gold_totals_reconcile_with_silver(spark):
         assert row.matched, row
 
 
+def test_every_layer_is_checked(spark):
+    silver = spark.createDataFrame(
+        [("a", "S1", "P1", None, "NORTH"), ("a", "S1", "P9", ts(2024, 1, 1), "north"), ("b", None, "P1", ts(2024, 1, 1), "NORTH"), ("c", "S2", None, ts(2024, 1, 1), None)],
+        "transaction_id string, store_id string, product_id string, transaction_date timestamp, region string",
+    )
+    stores = spark.createDataFrame([("S1", "NORTH"), ("S2", "SOUTH")], "store_id string, region string")
+    products = spark.createDataFrame([("P1",)], "product_id string")
+    report = spark.createDataFrame([(9, 0, 4, 5)], "total_rows long, null_rows long, negative_rows long, valid_rows long")
+    marts = spark.createDataFrame([("customer_rfm", True), ("daily_store_sales", False)], "mart string, matched boolean")
+    assert {tuple(r) for r in layer_checks(report, silver, stores, products, marts).collect()} == {
+        ("bronze", "null_required", 0, "pass"), ("bronze", "not_positive", 4, "fail"),
+        ("silver", "duplicate_id", 1, "fail"), ("silver", "null_date", 1, "fail"), ("silver", "unknown_store", 1, "fail"),
+        ("silver", "unknown_product", 2, "fail"), ("silver", "wrong_region", 2, "fail"),
+        ("gold", "customer_rfm", 0, "pass"), ("gold", "daily_store_sales", 1, "fail"),
+    }
+
+
+def test_quality_gate_reports_ten_checks(spark):
+    found = lake.lake_quality_gate(spark, tables("sf0.001")).collect()
+    assert len(found) == 10 and {r.check_name for r in found if r.layer == "gold" and r.failures == 0} == {"customer_rfm", "daily_store_sales", "product_monthly_performance"}
+
+
 def _upsert_input(spark):
     rows = [
         bronze_row("a", 1, 1.0, ts(2024, 1, 1), region="NORTH", landed=ts(2024, 1, 1, 8)),

@@ -1,11 +1,13 @@
 import datetime as dt
+import random
 from decimal import Decimal
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from lakeledger.operators.anomalies import decompose
-from lakeledger.operators.realtime import live_sales, running_revenue, tukey_outliers
+from lakeledger.operators.realtime import anomaly_history, live_sales, running_revenue, tukey_outliers
 from lakeledger.plans import lake, realtime
 from tests.conftest import tables
 from tests.frames import spark_rows
@@ -40,6 +42,38 @@ def test_tukey_fences_flag_spikes_and_dips_but_not_flat_series(spark):
         assert [int(f) for f in flags if f != 0] == expected
 
 
+def exact_flags(values):
+    """Flags of one series by fractions; the mean moves values and fences alike."""
+    ordered = sorted(map(Fraction, values))
+    low = ordered[2] + Fraction(9, 10) * (ordered[3] - ordered[2])
+    high = ordered[26] + Fraction(1, 10) * (ordered[27] - ordered[26])
+    spread = Fraction(3, 2) * (high - low)
+    return [1 if v > high + spread else -1 if v < low - spread else 0 for v in map(Fraction, values)]
+
+
+def test_anomaly_history_of_every_half_hour(spark):
+    pick = random.Random(5)
+    series = {
+        (T(2024, 1, 1, 10), "flat"): [7] * 30,
+        # the fences are 10 and 11, the highest value lies on its fence of 12.5 and the last one above
+        (T(2024, 1, 1, 10, 30), "fence"): [10] * 15 + [11] * 13 + [Decimal("12.5")] + [Decimal("12.51")],
+        (T(2024, 1, 1, 23, 30), "dip"): [50] * 29 + [-1],
+    }
+    for n in range(20):
+        series[T(2024, 1, 2, n), "random"] = [Decimal(pick.choice([1, 20, 25, 30, 400])) / 100 * pick.randint(0, 5) for _ in range(30)]
+    rows = [event("e", start + dt.timedelta(minutes=i, microseconds=pick.randint(0, 59_999_999)), v, store) for (start, store), values in series.items() for i, v in enumerate(values)]
+    rows += [event("none", T(2024, 1, 1, 10), 5, None), event("one", T(2024, 1, 3, 0, 59, 59), 3, "single")]
+    series[T(2024, 1, 3, 0, 30), "single"] = [0] * 29 + [3]
+    got = {(r.window_start, r.store_id): r for r in anomaly_history(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()}
+    assert got.keys() == series.keys()
+    for (start, store), values in series.items():
+        row = got[start, store]
+        assert row.revenues == values and row.anomalies == exact_flags(values), (start, store)
+        assert row.bin_starts == [start + dt.timedelta(minutes=i) for i in range(30)]
+    assert got[T(2024, 1, 1, 10, 30), "fence"].anomalies == [0] * 29 + [1]
+    assert sum(got[T(2024, 1, 1, 10), "flat"].anomalies) == 0
+
+
 def test_running_revenue_fills_empty_bins(spark):
     df = spark.createDataFrame([event("1", T(2024, 1, 1, 0, 5), "10.00"), event("2", T(2024, 1, 1, 0, 40), "5.00")], EVENT_SCHEMA)
     got = [r.cumulative_revenue for r in running_revenue(df, T(2024, 1, 1, 0, 50)).collect()]

@@ -4,8 +4,19 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from lakeledger.operators.realtime import live_sales
 from lakeledger.streaming.feed import EVENT_COLUMNS, INGESTED_SCHEMA, parse_events
-from lakeledger.streaming.jobs import minute_counts, read_minute_counts, read_sliding_store_sales, route_events, store_minutes, stream_source
+from lakeledger.streaming.jobs import (
+    dedup_events,
+    live_minutes,
+    minute_counts,
+    read_live_sales,
+    read_minute_counts,
+    read_sliding_store_sales,
+    route_events,
+    store_minutes,
+    stream_source,
+)
 from lakeledger.streaming.sinks import read_rows
 from tests.conftest import tables
 from tests.frames import assert_same_rows, spark_rows
@@ -95,6 +106,44 @@ def test_windows_count_files_that_land_days_out_of_order(spark, scratch):
     assert len(got) == len(expected) and all(r.window_end - r.window_start == dt.timedelta(hours=1) for r in got)
 
 
+def sale(number, store, amount, *time, name="n"):
+    return (f"e{number}", "t", store, "NORTH", "p", name, 1, None, amount and Decimal(amount), "GBP", "card", None, None, dt.datetime(2024, 6, *time))
+
+
+def landed(spark, folder, rows, name):
+    spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, name))
+    return spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+
+
+def test_copies_are_dropped_however_late_they_arrive(spark, scratch):
+    source, lake = os.path.join(scratch, "landing"), os.path.join(scratch, "lake")
+    first = [sale(1, "S1", 5, 1, 12), sale(1, "S9", 6, 1, 13), sale(2, None, 1, 1, 12, name="b"), sale(2, None, 1, 1, 12, name="a"), sale(2, None, 1, 1, 12, name=None)]
+    dedup_events(landed(spark, source, first, "a"), lake, EVENT_SCHEMA)
+    late = [sale(1, "S1", 7, 4, 13), sale(3, "S1", 8, 4, 12), sale(3, "S1", 8, 4, 12)]
+    events = landed(spark, source, late, "b")
+    for _ in range(2):  # a rerun finds nothing new
+        dedup_events(events, lake, EVENT_SCHEMA)
+        assert_same_rows(spark_rows(read_rows(spark, f"{lake}/dedup", EVENT_SCHEMA)), [first[0], first[3], late[1]])
+    dedup_events(landed(spark, source, [sale(2, "S1", 8, 30, 12)], "c"), lake, EVENT_SCHEMA)
+    assert read_rows(spark, f"{lake}/dedup", EVENT_SCHEMA).count() == 3
+
+
+def test_live_totals_equal_the_batch_query_at_every_minute(spark, scratch):
+    source, lake = os.path.join(scratch, "landing"), os.path.join(scratch, "lake")
+    landings = [
+        [sale(1, "S1", 5, 15, 12, 0), sale(2, "S2", None, 15, 12, 0, 1), sale(2, "S2", 3, 15, 12, 4, 59)],
+        [sale(3, "S1", 2, 10, 9, 59, 59), sale(4, None, 7, 15, 12, 3), sale(5, "S3", -5, 15, 12, 5)],
+    ]
+    rows = []
+    for name, landing in zip("ab", landings):
+        live_minutes(landed(spark, source, landing, name), lake)
+        rows += landing
+        events = spark.createDataFrame(rows, EVENT_SCHEMA)
+        got = {r.as_of: tuple(r)[1:] for r in read_live_sales(spark, lake).collect()}
+        minutes = {(r[-1] + dt.timedelta(seconds=59)).replace(second=0) + dt.timedelta(minutes=n) for r in rows for n in range(5)}
+        assert got == {at: tuple(live_sales(events, at, dt.timedelta(minutes=5)).first()) for at in minutes}
+
+
 def test_routing_keeps_first_delivery_once_and_replays_change_nothing(spark, scratch):
     data = tables("sf0.01")
     schema = spark.read.parquet(f"{data}/event_feed.parquet").schema
