@@ -4,12 +4,10 @@ Each landing day is a batch. A batch is cleansed over its own rows only, and
 its rows replace every stored silver row with the same transaction id, even
 one with a later business date; a replaced row leaves its old partition.
 
-Parquet files cannot be rewritten in place while the same plan reads them, so
-every run writes the merged table as a new version folder and then records
-the landing days it applied, with that version, in an append-only log. The
-current table is the highest logged version. A run that stops before logging
-leaves an unlogged folder that the next run overwrites; a rerun over days
-already logged writes nothing.
+Only the partitions that hold or take rows of a run are rewritten, through a staging
+folder (see ``sources.partitions``). Once they are staged, the run's landing days are
+recorded in an append-only log. A run that stops earlier leaves the table as it was; one
+that stops later is finished by the next run; a rerun over days already logged writes nothing.
 
 Applying several pending days in one run gives the same table as applying
 them one by one: for each transaction id only its latest landing day matters,
@@ -32,8 +30,8 @@ from lakeledger.operators.cleanse import (
     transform_silver,
 )
 from lakeledger.operators.dedup import DESC, first_per_key
-from lakeledger.operators.incremental import merge_upsert
-from lakeledger.sources import append_log, ensure_table, read_partitioned, write_partitioned
+from lakeledger.sources import append_log, ensure_table
+from lakeledger.sources.partitions import install_staged, stage_upsert
 
 SILVER_PARTITIONS = ["txn_year", "txn_month", "region"]
 
@@ -55,9 +53,10 @@ def apply_landing_batches(
     applied one (up to ``through``, inclusive, when given) to the silver table
     under ``root``.
 
-    Returns the folder of the current silver version.
+    Returns the folder of the silver table.
     """
     version, log = current_version(spark, root)
+    install_staged(spark, root, version, SILVER_SCHEMA, SILVER_PARTITIONS)
     rows = bronze
     # Plain range predicates on landed_at reach the Parquet scan: days are
     # applied in order, so pending rows landed after the last applied day.
@@ -74,20 +73,14 @@ def apply_landing_batches(
     if pending_days.isEmpty():
         if version is None:
             raise ValueError("no landing day to apply and no silver table yet")
-        return f"{root}/v{version}"
+        return f"{root}/table"
 
     winners = first_per_key(
         quality_filter(rows), ["transaction_id"], [("_day", DESC), *LATEST_ROW_ORDER]
     ).drop("_day")
     incoming = transform_silver(winners, now)
-    if version is None:
-        merged = incoming
-        new_version = 1
-    else:
-        stored = read_partitioned(spark, f"{root}/v{version}", SILVER_SCHEMA, SILVER_PARTITIONS)
-        merged = merge_upsert(stored, incoming, ["transaction_id"])
-        new_version = version + 1
-    path = f"{root}/v{new_version}"
-    write_partitioned(merged, path, SILVER_PARTITIONS)
-    append_log(pending_days.withColumn("version", F.lit(new_version)), f"{root}/_applied")
-    return path
+    version = (version or 0) + 1
+    stage_upsert(spark, root, version, incoming, SILVER_SCHEMA, ["transaction_id"], SILVER_PARTITIONS)
+    append_log(pending_days.withColumn("version", F.lit(version)), f"{root}/_applied")
+    install_staged(spark, root, version, SILVER_SCHEMA, SILVER_PARTITIONS)
+    return f"{root}/table"

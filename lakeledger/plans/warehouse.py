@@ -12,8 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakeledger.functions import ts_literal
+from lakeledger.functions import ts_literal, year_month
 from lakeledger.operators.checks import DataTest, run_tests
 from lakeledger.operators.dedup import ASC, DESC, first_per_key
 from lakeledger.operators.incremental import merge_upsert
@@ -33,6 +34,7 @@ from lakeledger.operators.warehouse import (
 )
 from lakeledger.plans.common import DEFAULT_NOW, start, table, workspace
 from lakeledger.sources import append_log, ensure_table, write_overwrite
+from lakeledger.sources.partitions import install_staged, stage_upsert
 
 # Times at which the three extracts are applied to the dimensions.
 SNAPSHOT_STEPS = [
@@ -54,6 +56,9 @@ FACT_SCHEMA = (
 )
 
 
+FACT_PARTITIONS = ["transaction_month"]
+
+
 def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(start(spark), tables_dir, "customer_snapshots")
 
@@ -174,9 +179,9 @@ def fact_transactions_incremental(
 
     Each run stages one calendar month, keeps rows after the latest
     transaction date already in the fact, and upserts them on the surrogate
-    key into a new version of the fact; the version is recorded in a run log
-    after it is written. A month that was loaded in part goes on from the mark,
-    and one without later rows writes nothing.
+    key. The fact is partitioned by month, and a run rewrites only the months
+    that hold or take its rows. A month that was loaded in part goes on from
+    the mark, and one without later rows writes nothing.
     """
     lake = workspace(spark, "fact_incremental", lake_dir)
     dim_c = _write_dimension(spark, customer_dimension(spark, tables_dir), f"{lake}/dim_customer", DIM_CUSTOMER_COLUMNS)
@@ -188,12 +193,13 @@ def fact_transactions_incremental(
         if r[0] is not None
     ]
     root = f"{lake}/fact_transactions"
+    schema = StructType.fromDDL(f"{FACT_SCHEMA}, transaction_month string")
     log = ensure_table(spark, f"{root}/_runs", "month string, version int")
-    version = log.agg(F.max("version")).first()[0] or 0
-    ensure_table(spark, f"{root}/v0", FACT_SCHEMA)
+    version = log.agg(F.max("version")).first()[0]
+    install_staged(spark, root, version, schema, FACT_PARTITIONS)
+    fact = None if version is None else spark.read.schema(schema).parquet(f"{root}/table")
+    mark = None if fact is None else fact.agg(F.max("transaction_date")).first()[0]
     for month in months:
-        fact = spark.read.schema(FACT_SCHEMA).parquet(f"{root}/v{version}")
-        mark = fact.agg(F.max("transaction_date")).first()[0]
         if mark is not None and month < f"{mark:%Y-%m}":
             continue
         first = dt.datetime(int(month[:4]), int(month[5:]), 1)
@@ -204,11 +210,15 @@ def fact_transactions_incremental(
             staged = staged.where(F.col("transaction_date") > ts_literal(mark))
             if staged.isEmpty():
                 continue
-        incoming = build_fact(staged, dim_c, dim_a, now)
-        write_overwrite(merge_upsert(fact, incoming, ["transaction_key"]), f"{root}/v{version + 1}")
-        version += 1
+        incoming = build_fact(staged, dim_c, dim_a, now).withColumn("transaction_month", year_month("transaction_date"))
+        version = (version or 0) + 1
+        stage_upsert(spark, root, version, incoming, schema, ["transaction_key"], FACT_PARTITIONS)
         append_log(spark.createDataFrame([(month, version)], "month string, version int"), f"{root}/_runs")
-    return spark.read.schema(FACT_SCHEMA).parquet(f"{root}/v{version}").select(*FACT_COLUMNS)
+        install_staged(spark, root, version, schema, FACT_PARTITIONS)
+        mark = spark.read.schema(schema).parquet(f"{root}/table").agg(F.max("transaction_date")).first()[0]
+    if version is None:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    return spark.read.schema(schema).parquet(f"{root}/table").select(*FACT_COLUMNS)
 
 
 def finance_flows_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
     return spark.read.format(fmt).load(table_path(base, name))
 
 
+def plain_paths(files: Sequence[str]) -> list[str]:
+    """Paths as a reader takes them, from file metadata: not encoded, and no character is a pattern."""
+    return [re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(file)) for file in files]
+
+
 def header_groups(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
     """The headers of the CSV files under ``path``, each with the files that start with it.
 
@@ -56,7 +61,7 @@ def read_csv_text(spark: SparkSession, path: str, required: Sequence[str] = ())
         if len(set(names)) < len(names):
             raise ValueError(f"column names collide in {files[0]}: {', '.join(names)}")
         columns.update(dict.fromkeys(names))
-        groups.append((names, [re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(file)) for file in files]))  # names, not patterns
+        groups.append((names, plain_paths(files)))
     out = spark.createDataFrame([], ", ".join(f"`{name}` string" for name in [*(columns or required), "source_file", "source_name"]))
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     for names, files in groups:

@@ -1,9 +1,11 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeledger.operators.cleanse import bronze_to_silver, dedup_latest, quality_filter, quality_report
 from lakeledger.operators.marts import recency_frequency_monetary
+from lakeledger.operators import upsert
 from lakeledger.operators.upsert import apply_landing_batches
 from lakeledger.operators.checks import layer_checks
 from lakeledger.plans import lake
@@ -206,3 +208,37 @@ def test_blank_and_missing_regions_stay_apart_in_partitioned_tables(spark, scrat
         assert {r.transaction_id: r.region for r in job(spark, folder, f"{scratch}/{job.__name__}").collect()} == expected
     daily = lake.daily_store_sales(spark, folder, f"{scratch}/daily").collect()
     assert len(daily) == 3 and {r.region for r in daily} == {"", None, "NORTH"}
+
+
+def test_upserts_rewrite_touched_partitions_only(spark, scratch, monkeypatch):
+    """A run that stops before or after its rows are staged is finished by the next one."""
+    rows = [
+        bronze_row("a", date=ts(2024, 1, 1), landed=ts(2024, 1, 1)), bronze_row("b", date=ts(2024, 2, 1), region=None, landed=ts(2024, 1, 1)),
+        bronze_row("c", date=ts(2024, 3, 1), region="A [b]%", landed=ts(2024, 1, 1)), bronze_row("d", date=ts(2024, 3, 1), region="", landed=ts(2024, 1, 1)),
+        bronze_row("c", date=ts(2024, 2, 2), region=None, qty=4, landed=ts(2024, 1, 2)), bronze_row("e", date=ts(2024, 2, 2), region="NEW", landed=ts(2024, 1, 2)),
+    ]
+    bronze, path = spark.createDataFrame(rows, BRONZE_SCHEMA), f"{scratch}/silver"
+
+    def files():
+        return {file for file in spark.read.parquet(f"{path}/table").inputFiles()}
+
+    def content():
+        return {r.transaction_id: (r.quantity, r.txn_month, r.region) for r in lake.read_silver(spark, f"{path}/table").collect()}
+
+    apply_landing_batches(spark, bronze, path, NOW, through=ts(2024, 1, 1).date())
+    before, old = files(), content()
+    assert len(before) == 4
+    for step, calls_before in (("append_log", 0), ("install_staged", 1)):
+        with monkeypatch.context() as stopped:
+            left = [None] * calls_before
+            stopped.setattr(upsert, step, lambda *args: left.pop())  # the call after the last one fails
+            with pytest.raises(IndexError):
+                apply_landing_batches(spark, bronze, path, NOW)
+        assert files() == before and content() == old
+    apply_landing_batches(spark, bronze, path, NOW)
+    assert content() == {"a": (1, 1, "NORTH"), "b": (1, 2, None), "c": (4, 2, None), "d": (1, 3, ""), "e": (1, 2, "NEW")}
+    kept = before & files()
+    assert len(kept) == 2 and all("txn_month=1" in file or "txn_month=3" in file for file in kept)
+    after = files()
+    apply_landing_batches(spark, bronze, path, NOW)
+    assert files() == after
