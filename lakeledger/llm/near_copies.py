@@ -12,6 +12,8 @@ verified on the whole sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +29,15 @@ COUNTERS = 1 << 20
 #: Parts in which tasks hand in their counters.
 PARTS = 16
 #: Shingles, most of them not among the first, for each task that searches for shared ones.
-PART_SHINGLES = 8_000_000
+PART_SHINGLES = 2_000_000
 #: A counter of two to this power, or well above the mean, is that of a frequent shingle.
 FREQUENT = 20
 #: Rounds in which sets meet leaders only, before the groups left are opened.
 LEADER_ROUNDS = 2
-#: Ratio of the sizes of sets in one group.
-SIZE_BAND = 1.05
+#: Sets in one group.
+GROUP_SETS = 1000
+#: Shared shingles that are counted at once when the sets of a group are compared.
+COMPARED = 2_000_000
 #: Stands for a null doc_id in joins.
 NO_ID = -(2**63)
 
@@ -228,41 +232,113 @@ def leader_pairs(rows: DataFrame, number: int, least: float) -> DataFrame:
     return close_enough(shared, least)
 
 
-def opened_pairs(rows: DataFrame, least: float) -> DataFrame:
-    """Sets with the members of those groups that can hold enough of them.
+def grouped_sets(rows: DataFrame) -> DataFrame:
+    """Each set once, with its shared first shingles and its group: group, node, size, component, firsts.
 
-    A group is a linked component, or all sets without links, in a band of sizes. The
-    matrix has a row for each shingle and group. A set shares some k of its first
-    shingles with every similar set; if too many others that no member has come before
-    the k-th of those that a member has, the group stays closed.
+    A set joins the group of the smallest leader among those of its shingles, so sets with
+    shingles in common gather in one. Groups of more than GROUP_SETS sets are split.
+    """
+    leaders = rows.groupBy("shingle").agg(F.min("node").alias("leader"))
+    firsts = F.sort_array(F.collect_list(F.struct("place", "shingle"))).alias("firsts")
+    sets = rows.join(leaders, "shingle").groupBy("node", "size", "component").agg(F.min("leader").alias("leader"), firsts)
+    sets = stored(sets, "leaders")
+    large = sets.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_SETS).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
+    return sets.join(large, "leader", "left").select(F.xxhash64("leader", part).alias("group"), "node", "size", "component", "firsts")
+
+
+def qualifying_groups(sets: DataFrame, least: float) -> DataFrame:
+    """The other groups that can hold a set similar to one: node, group.
+
+    The matrix has a row for each group and shingle, the union of the group's sets. A set
+    shares some k of its first shingles with every similar set; if too many others that no
+    member has come before the k-th of those that a member has, the group stays closed. Of
+    two groups only the one with the higher number is visited.
     """
-    width = float(np.log(SIZE_BAND))
-    band = F.floor(F.log("size") / width).cast("int")
-    linked = rows.groupBy("component").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low < _high")
-    rows = rows.join(linked.select("component", F.col("component").alias("star")), "component", "left").withColumn("band", band)
-    rows = stored(rows.withColumn("own", F.xxhash64("star", "band")).drop("star"), "grouped-shingles")
-
-    matrix = rows.groupBy("shingle", F.col("own").alias("group"), F.col("band").alias("group_band")).agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
+    rows = sets.select("group", "node", "size", "component", F.inline("firsts"))
+    matrix = rows.groupBy("shingle", F.col("group").alias("other")).agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
-    smallest = F.exp(F.col("group_band") * width)
-    near = (smallest * least <= F.col("size")) & (smallest * SIZE_BAND >= least * F.col("size"))
-    held = rows.join(matrix, "shingle").where(((F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))) & near)
-    overlap = held.groupBy("node", "size", "group", "group_band").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    foreign = (F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))
+    near = (F.col("smallest") * least <= F.col("size")) & (F.col("largest") >= least * F.col("size"))
+    held = rows.join(matrix, "shingle").where((F.col("group") < F.col("other")) & foreign & near)
+    overlap = held.groupBy("node", "size", F.col("other").alias("group")).agg(F.sort_array(F.collect_list("place")).alias("places"), F.min("smallest").alias("smallest"))
     k = least_shared(F.floor(least * F.col("size")))
     missing = F.try_element_at("places", k) - k + 1
-    qualifying = overlap.where(F.col("size") - missing >= least_common(least, F.col("size"), smallest)).select("node", "group", missing.alias("missing"))
-
-    asked = rows.join(qualifying, "node").select("shingle", "node", "size", "place", "component", "own", "group", "missing")
-    a, b = asked.alias("a"), asked.alias("b")
-    meet = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.own") == F.col("b.group")) & (F.col("a.group") == F.col("b.own"))
-    sizes = F.col("a.size"), F.col("b.size")  # what either misses in the other's group, both sets have apart
-    meet &= F.col("a.missing") + F.col("b.missing") <= sizes[0] + sizes[1] - 2 * least_common(least, *sizes)
-    shared = a.join(b, meet).where("a.node < b.node and a.component != b.component").select(
-        F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b"),
-        F.col("a.place").alias("at_a"), F.col("b.place").alias("at_b"),
-    )
-    return close_enough(shared, least)
+    return overlap.where(F.col("size") - missing >= least_common(least, F.col("size"), F.greatest("smallest", least * F.col("size")))).select("node", "group")
+
+
+def close_sets(members: list[tuple], visitors: list[tuple], least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of set hashes that may be similar: of a member of a group and a visitor or, without visitors, of two members.
+
+    Each set is (node, size, component, places, shingles). The members' shingles are an
+    index in which those of all sets are looked up, some at a time.
+    """
+    sets = members + visitors
+    nodes, sizes, labels = (np.array([row[i] for row in sets], np.int64) for i in range(3))
+    lengths = np.array([len(row[3]) for row in sets])
+    owner, places, shingles = np.repeat(np.arange(len(sets)), lengths), np.concatenate([row[3] for row in sets]), np.concatenate([row[4] for row in sets])
+    held = int(lengths[: len(members)].sum())
+    order = np.argsort(shingles[:held], kind="stable")
+    index = shingles[:held][order]
+    first, last = np.searchsorted(index, shingles, "left"), np.searchsorted(index, shingles, "right")
+    found = np.cumsum(last - first)
+    start = len(members) if visitors else 0
+    while start < len(sets):  # whole sets, as many as have some million shingles in common with members
+        begin = int(lengths[:start].sum())
+        before = int(found[begin - 1]) if begin else 0
+        end = int(np.searchsorted(found, before + COMPARED, "right"))
+        stop = max(start + 1, int(owner[end]) if end < len(owner) else len(sets))
+        rows = np.arange(begin, begin + int(lengths[start:stop].sum()))
+        start = stop
+        counts = (last - first)[rows]
+        at = np.repeat(rows, counts)
+        there = order[np.repeat(first[rows] - np.cumsum(counts) + counts, counts) + np.arange(len(at))]
+        a, b = owner[at], owner[there]
+        apart = (a > b) & (labels[a] != labels[b])
+        pair, at, there = (a * len(members) + b)[apart], at[apart], there[apart]
+        by_pair = np.argsort(pair, kind="stable")  # places go up within a pair
+        pair = pair[by_pair]
+        ends = np.flatnonzero(np.append(pair[1:] != pair[:-1], True)[: len(pair)])
+        shared = np.diff(np.append(-1, ends))
+        at, there = at[by_pair][ends], there[by_pair][ends]
+        a, b = owner[at], owner[there]
+        most = shared + np.minimum(sizes[a] - places[at], sizes[b] - places[there]) - 1
+        enough = (shared >= least_shared(np.minimum(sizes[a], sizes[b]))) & (most >= np.ceil(least / (1 + least) * (sizes[a] + sizes[b]) - 1e-6))
+        yield nodes[a[enough]], nodes[b[enough]]
+
+
+def opened_pairs(rows: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) that may be similar, from comparing each set with its own group and with those opened for it.
+
+    A set travels whole, once to each such group, and shingles are compared there.
+    """
+    sets = stored(grouped_sets(rows), "grouped-sets")
+    own = sets.select("group", F.lit(False).alias("visits"), "node", "size", "component", "firsts")
+    visits = qualifying_groups(sets, least).join(sets.drop("group"), "node").select("group", F.lit(True).alias("visits"), "node", "size", "component", "firsts")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in groupby((row for batch in batches for row in unpacked(batch)), key=itemgetter(0)):
+            members: list[tuple] = []
+            for visiting, rows in groupby(group, key=itemgetter(1)):  # members come first
+                sets = (row[2:] for row in rows)
+                if visiting:
+                    blocks = iter(lambda: list(islice(sets, GROUP_SETS)), [])
+                else:
+                    members, blocks = list(sets), [[]]
+                for visitors in blocks:
+                    for a, b in close_sets(members, visitors, least):
+                        yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
+
+    packed = own.unionByName(visits).repartition("group").sortWithinPartitions("group", "visits")
+    return packed.mapInArrow(compare, "a long, b long")
+
+
+def unpacked(batch: pa.RecordBatch) -> Iterator[tuple]:
+    firsts = batch.column("firsts")
+    ends = np.cumsum(firsts.value_lengths().to_numpy())
+    places, shingles = (np.split(firsts.flatten().field(name).to_numpy(), ends[:-1]) for name in ("place", "shingle"))
+    return zip(*(column.to_pylist() for column in batch.columns[:5]), places, shingles, strict=True)
 
 
 def similar_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:

@@ -104,8 +104,7 @@ def exact_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 def word_hashes(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every lower-cased word, and the number of words before each text."""
     starts, ends = word_spans(~blank[data], offsets)
-    hashes = mixed(span_hashes(prefix_hashes(LOWER_CASE[data]), starts, ends))
-    return hashes, np.searchsorted(starts, offsets)
+    return exact_hashes(LOWER_CASE[data], starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:

@@ -73,6 +73,28 @@ def test_similarity_components(docs, texts):
     assert order(got) == order((i, len(s), least[g]) for (i, _), s, g in zip(texts, sets, group))
 
 
+@pytest.mark.parametrize("sets", [1000, 3])
+def test_groups_find_all_links(spark, monkeypatch, sets):
+    """Without leaders all links are found by comparing groups; texts share passages, and many are just about similar."""
+    monkeypatch.setattr(near_copies, "LEADER_ROUNDS", 0)
+    monkeypatch.setattr(near_copies, "GROUP_SETS", sets)
+    pick, passage = random.Random(8), made_text(20, 60)
+    texts = []
+    for i in range(150):
+        base = made_text(30 + i % 6, 80 + i % 6)
+        texts.append((i, passage + " " + edited(base, pick.choice([12, 30, 45, 70]), f"w{i}") if i % 5 else passage + " " + made_text(i, 15)))
+    group = list(range(len(texts)))
+    known = [shingles(text) for _, text in texts]
+    for i, a in enumerate(known):
+        for j, b in enumerate(known[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                group = [group[j] if g == group[i] else g for g in group]
+    expected = {i: min(j for j, h in enumerate(group) if h == g) for i, g in enumerate(group)}
+    assert 10 < len(set(expected.values())) < 140
+    found = near_copies.similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in found} == expected
+
+
 def test_one_of_each_group_stays(docs):
     kept = near_copies.one_of_each(docs)
     assert kept.columns == docs.columns
