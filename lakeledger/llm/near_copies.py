@@ -38,6 +38,8 @@ LEADER_ROUNDS = 2
 GROUP_SETS = 1000
 #: Shared shingles that are counted at once when the sets of a group are compared.
 COMPARED = 2_000_000
+#: Size of the filter for sets that can have a similar one.
+FILTER_BYTES = 1 << 22
 #: Stands for a null doc_id in joins.
 NO_ID = -(2**63)
 
@@ -91,10 +93,9 @@ def first_shingles(docs: DataFrame, ranks: np.ndarray, least: float) -> DataFram
             sets = shingle_sets(batch.column("text"))
             keep = [len(s) - int(np.ceil(least * len(s) - 1e-9)) + least_shared(len(s)) for s in sets]
             firsts = [s[np.argsort(ranks[counter(s)], kind="stable")[:k]].view(np.int64) if len(s) else s.view(np.int64) for s, k in zip(sets, keep, strict=True)]
-            nodes = [int(np.bitwise_xor.reduce(s * s)) ^ int(s.sum(dtype=np.uint64)) for s in sets]
             yield pa.record_batch([
                 batch.column("doc_id"), batch.column("copy"), pa.array(list(map(len, sets)), pa.int64()),
-                pa.array(np.array(nodes, np.uint64).view(np.int64)), list_array(firsts, pa.int64()),
+                pa.array(set_hashes(sets)), list_array(firsts, pa.int64()),
             ], ["doc_id", "copy", "n_shingles", "node", "first"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("copy")).mapInArrow(
@@ -192,19 +193,40 @@ def close_enough(shared: DataFrame, least: float) -> DataFrame:
     return pairs.where(enough).select("a", "b")
 
 
-def whole_sets(nodes: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """All shingles of the sets whose hashes are in ``nodes``: node, shingles."""
+def set_hashes(sets: list[np.ndarray]) -> np.ndarray:
+    """A hash of each set, by which equal ones are known."""
+    return np.array([int(np.bitwise_xor.reduce(s * s)) ^ int(s.sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
+
+
+def marked(nodes: DataFrame) -> np.ndarray:
+    """A bit for each of the nodes, by its hash: a filter of fixed size that lets others through only by chance."""
+    bit = F.col("node").bitwiseAND(8 * FILTER_BYTES - 1)
+    parts = nodes.groupBy(F.shiftright(bit, 15).alias("part")).agg(F.bitmap_construct_agg(bit.bitwiseAND(2**15 - 1)).alias("bits"))
+    out = np.zeros((FILTER_BYTES // 2**12, 2**12), np.uint8)
+    for row in parts.collect():
+        out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.reshape(-1)
+
+
+def whole_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """All shingles of the sets whose hashes are in ``nodes``: node, shingles.
+
+    Sets are built again where the texts lie, and only those that pass the filter travel.
+    """
+    bits = marked(nodes)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
         for batch in text_slices(batches, "text"):
-            sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"))]
-            yield pa.record_batch([batch.column("node"), list_array(sets, pa.int64())], ["node", "shingles"])
+            sets = shingle_sets(batch.column("text"))
+            found = set_hashes(sets)
+            bit = found & (8 * FILTER_BYTES - 1)
+            wanted = np.flatnonzero((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1)
+            wanted = wanted[first_seen(found[wanted], sent)]
+            yield pa.record_batch([pa.array(found[wanted]), list_array([sets[i].view(np.int64) for i in wanted.tolist()], pa.int64())], ["node", "shingles"])
 
-    one = sets.groupBy("node").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "copy")).alias("one"))
-    one = one.join(nodes, "node", "left_semi").select("node", "one.*")
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("copy"), "text")
-    found = texts.join(one, ["id", "copy"]).dropDuplicates(["id", "copy"])
-    return found.select("node", "text").mapInArrow(whole, "node long, shingles array<long>")
+    found = docs.select("text").mapInArrow(whole, "node long, shingles array<long>")
+    return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
 def verified(pairs: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
@@ -358,7 +380,7 @@ def similar_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:
     able = rows.groupBy("node", "size").agg(F.count("*").alias("shared")).where(F.col("shared") >= least_shared(F.floor(least * F.col("size"))))
     firsts = F.col("size") - F.ceil(least * F.col("size") - 1e-9) + least_shared(F.col("size"))
     able = stored(able.select("node", ((firsts - F.col("shared")) / F.col("size")).alias("alone")), "able-sets")
-    shingles = stored(whole_sets(able.select("node"), docs, sets), "whole-sets")
+    shingles = stored(whole_sets(able.select("node"), docs), "whole-sets")
     rows = rows.join(able, "node").withColumn("component", F.col("node"))
 
     links = None
