@@ -23,13 +23,11 @@ from pyspark.sql.types import (
 )
 
 from lakeledger.operators.cleanse import (
-    SILVER_COLUMNS,
     SILVER_SCHEMA,
     bronze_to_silver,
     dedup_latest,
     quality_filter,
     quality_report,
-    transform_silver,
 )
 from lakeledger.operators.checks import layer_checks
 from lakeledger.operators.marts import (
