@@ -1,6 +1,5 @@
 """What the stages from documents to packed sequences keep and drop. The planted texts are made up."""
 
-import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
