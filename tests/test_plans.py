@@ -13,6 +13,7 @@ WRITING = {
     "bi_model_refresh", "order_incremental_load", "order_load_replay", "order_reject_log", "order_watermark_update",
     "run_audit_log", "orders_sorted_layout", "entity_incremental_load", "customer_dimension_scd2",
     "account_dimension_scd2", "fact_transactions_build", "fact_transactions_incremental", "warehouse_build",
+    "load_order_files", "ingest_sales_files", "lake_quality_gate",
 }
 JOBS = [
     (name, getattr(module, name))
