@@ -307,6 +307,33 @@ def test_main_text_keeps_lists_of_links():
         assert main_text(page).split("\n\n") == [made_text(11, 40), *named, made_text(12, 40), *named]
 
 
+@pytest.mark.parametrize(("body", "expected"), [
+    # blocks of page builders
+    ("<article><div class='elementor-widget'><h2>Head</h2></div><div class='elementor-widget'><p>Body text.</div></article>", ["Head", "Body text."]),
+    # end tags left out
+    ("<article><ul><li class=share>Share<li>One<li>Two</ul><dl><dt class=ad>Buy<dd>Three</dl><p>Four</article>", ["One", "Two", "Three", "Four"]),
+    ("<article><table><tr class=promo><td>Buy<tr><td>A<td>B</table><p class=ad>Buy<p>C</article>", ["A B", "C"]),
+    ("<nav><ul><li><a href=/>Home</a></ul><main><p>Text</main>", ["Text"]),
+    ("<div class=ad>Buy<article><p>An article after an advert without its end tag.</article>", ["An article after an advert without its end tag."]),
+    ("<article><p>Before</div><p>After</article>", ["Before", "After"]),
+    # several articles, and cards of others
+    ("<article><p>" + "Long text. " * 30 + "</article><div class=ad>Buy</div><article><h2>Note</h2><p>Short.</article>", [("Long text. " * 30).strip(), "Note", "Short."]),
+    ("<article><p>The story itself.</article><section class=related><article>Next story</article></section>", ["The story itself."]),
+    ("<div><article>A teaser</article></div><div><p>" + "The page's long text. " * 20 + "<p>Its end.</div>", [("The page's long text. " * 20).strip(), "Its end."]),
+    # parts inside a sentence
+    ("<article><p>One <script>x()</script>line <button>Copy</button>of <span class=ad>Buy</span>text.</article>", ["One line of text."]),
+    # without an article element
+    ("<div><p>" + "First part. " * 10 + "</div><aside>x</aside><p>Short.<aside>y</aside><p>" + "Last part. " * 10, [("First part. " * 10).strip(), "Short.", ("Last part. " * 10).strip()]),
+])
+def test_main_text_of_odd_markup(body, expected):
+    for page in (body, f"<html><head><title>t</title><body><nav><a href=/>Home</a></nav>{body}<footer>End</footer>"):
+        assert main_text(page).split("\n\n") == expected
+
+
+def test_main_text_of_deep_and_unclosed_markup():
+    assert main_text("<div>" * 50_000 + "<article>" + "<li>x" * 20_000 + "</article>").count("x") == 20_000
+
+
 def test_repetition_counts_after_a_good_start():
     start, line = " ".join("".join(random.Random(i).choices("abcdefghij", k=6)) for i in range(2000)), "the same line again "
     column = pa.array([start, start + " " + line * 1500, line * 2000, start + " " + start[:700]])
