@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lakeledger.llm.storage import stored
 from lakeledger.llm.text_arrays import text_slices
@@ -26,10 +27,13 @@ from lakeledger.llm.tokens import encoder
 #: Ids of a flat file searched at once.
 BLOCK_IDS = 1 << 20
 
-#: Flat ids have 16 bits, the high byte first. The end-of-document id lies beyond common
-#: vocabularies, and its two bytes are one character in UTF-8, as a line separator must be.
-FLAT_ID = np.dtype(">u2")
-FLAT_END = 0xDFBF
+#: End-of-document ids of flat files by the bytes of an id, which are written high byte first.
+#: They lie beyond vocabularies, and their bytes are text in UTF-8, as a line separator must be.
+FLAT_ENDS = {2: 0xDFBF, 4: 0x7FDFBF}
+
+#: Coded records in a file at most. A record holds about a chunk of ids, a longer one
+#: only for a longer text, so files stay far below the 2 GB that can be read in one piece.
+FILE_RECORDS = (1 << 28) // CHUNK_IDS
 
 
 def coded_record(doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:
@@ -82,7 +86,7 @@ def write_coded(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> Non
             yield record()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(records, "record binary").select(F.col("record").cast("string")).write.text(path)
+    ordered.mapInArrow(records, "record binary").select(F.col("record").cast("string")).write.option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
 def read_coded(spark: SparkSession, path: str) -> DataFrame:
@@ -117,12 +121,19 @@ def read_coded(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_flat(docs: DataFrame, path: str, vocabulary: str, end_id: int = FLAT_END) -> None:
-    """Write the ids of all documents as flat 16-bit numbers, ``end_id`` after each, and nothing else.
+def flat_width(vocabulary: str) -> int:
+    """Bytes that an id of this vocabulary takes in a flat file: 2 if all its ids fit, else 4."""
+    return 2 if Tokenizer.from_file(vocabulary).get_vocab_size() <= FLAT_ENDS[2] else 4
+
+
+def write_flat(docs: DataFrame, path: str, vocabulary: str, width: int | None = None) -> None:
+    """Write the ids of all documents as flat numbers, an end id after each, and nothing else.
 
-    A null text is an empty document. Ids of the vocabulary must lie below ``end_id``.
+    An id takes ``width`` bytes, 2 or 4, high byte first; by default as many as the
+    vocabulary needs. The end id is that of ``FLAT_ENDS``. A null text is an empty document.
     """
-    separator = struct.pack(">H", end_id).decode()
+    width = width or flat_width(vocabulary)
+    end_id, kind = FLAT_ENDS[width], f">u{width}"
 
     def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
@@ -130,24 +141,27 @@ def write_flat(docs: DataFrame, path: str, vocabulary: str, end_id: int = FLAT_E
             ids, starts = encode(batch.column("text"))
             if ids.max(initial=0) >= end_id:
                 raise ValueError("the vocabulary reaches the end-of-document id")
-            offsets, flat = (FLAT_ID.itemsize * starts).astype(np.int32), ids.astype(FLAT_ID)
+            offsets, flat = (width * starts).astype(np.int32), ids.astype(kind)
             yield pa.record_batch([pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(flat)])], ["ids"])
 
+    separator = end_id.to_bytes(width, "big").decode()
     docs.select("text").mapInArrow(flat, "ids binary").select(F.col("ids").cast("string")).write.option("lineSep", separator).text(path)
 
 
-def count_tokens(spark: SparkSession, path: str, end_id: int = FLAT_END, block_ids: int = BLOCK_IDS) -> DataFrame:
+def count_tokens(spark: SparkSession, path: str, end_id: int, id_type: str, block_ids: int = BLOCK_IDS) -> DataFrame:
     """Token counts of the documents in flat files: file, document (from 0), start, n_tokens.
 
-    Files have no index, so blocks are searched for ``end_id`` all at once, and a scan
-    over the blocks of each file carries the last end found before each. Ids after a
-    file's last end form a document too, if there are any. Counts leave out the end id.
+    ``id_type`` is the numpy type of an id, such as ">u2" for files of ``write_flat`` with
+    ids of 2 bytes, or "<u4" for ordinary 32-bit files. Files have no index, so blocks are
+    searched for ``end_id`` all at once, and a scan over the blocks of each file carries the
+    last end found before each. Ids after a file's last end form a document too, if there
+    are any. Counts leave out the end id. A file of 2 GB or more cannot be read.
     """
 
     def ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"], strict=True):
-                ids = np.frombuffer(content, FLAT_ID)
+                ids = np.frombuffer(content, id_type)
                 for start in range(0, len(ids), block_ids):
                     found = start + np.flatnonzero(ids[start : start + block_ids] == end_id)
                     if start + block_ids >= len(ids) and ids[-1] != end_id:

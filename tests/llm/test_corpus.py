@@ -204,12 +204,15 @@ def test_codec_round_trip_and_damage():
         token_codec.decode_chunk(bytes(damaged))
 
 
-def test_flat_files_are_counted_across_blocks(spark, docs, texts, scratch):
-    path = os.path.join(scratch, "flat")
-    token_files.write_flat(docs, path, tokenizer_path("byte_bpe_50k.json"))
+@pytest.mark.parametrize("width", [None, 4])
+def test_flat_files_are_counted_across_blocks(spark, docs, texts, scratch, width):
+    path, vocabulary = os.path.join(scratch, "flat"), tokenizer_path("byte_bpe_50k.json")
+    token_files.write_flat(docs, path, vocabulary, width)
+    assert token_files.flat_width(vocabulary) == 2
+    end_id, id_type = token_files.FLAT_ENDS[width or 2], f">u{width or 2}"
     counts = Counter(len(encode(text, "byte_bpe_50k.json")) for _, text in texts)
     for block_ids in (7, 1000, token_files.BLOCK_IDS):
-        rows = token_files.count_tokens(spark, path, block_ids=block_ids).collect()
+        rows = token_files.count_tokens(spark, path, end_id, id_type, block_ids).collect()
         assert Counter(row.n_tokens for row in rows) == counts
         for _, own in groupby(sorted(rows, key=lambda r: (r.file, r.document)), key=lambda r: r.file):
             end = 0
@@ -218,6 +221,12 @@ def test_flat_files_are_counted_across_blocks(spark, docs, texts, scratch):
                 end += row.n_tokens + 1
 
 
+def test_ordinary_flat_files_are_counted(spark, scratch):
+    np.array([5, 70_000, 0, 0, 9, 0, 8, 256], "<u4").tofile(os.path.join(scratch, "tokens.bin"))
+    rows = token_files.count_tokens(spark, scratch, 0, "<u4", block_ids=2).orderBy("document").collect()
+    assert [(row.start, row.n_tokens) for row in rows] == [(0, 2), (3, 0), (4, 1), (6, 2)]
+
+
 def test_benchmark_items_inside_long_documents(spark, docs):
     item, other = made_text(100, 40), made_text(101, 50)
     held = [(1, made_text(7, 5000) + " " + item.upper() + "! " + made_text(8, 3000)), (2, edited(item, 41, "x")), (3, item[: len(item) // 2]), (4, None), (5, edited(other, 49, "x"))]
