@@ -165,6 +165,21 @@ def load_once(
     return stats
 
 
+def replay_rejects(spark: SparkSession, spec: EntitySpec, paths: LoadPaths, now: dt.datetime, mark: dt.datetime | None = None) -> dict:
+    """Load the rows of the error log that are valid by today's rules; returns the run's counts.
+
+    For use after a rule was corrected. The rows are read back from their logged text. They
+    are loaded from ``mark`` on (by default the spec's first mark, as they are older than the
+    stored one), insert-only, so stored rows keep their values and a second replay adds
+    nothing. The log keeps all its rows, and the stored watermark never moves back.
+    """
+    fields = ", ".join(f"`{name}` string" for name in [*spec.required, *filter(None, [spec.file_column])])
+    logged = spark.read.parquet(paths.error_log).where(F.col("source") == spec.source)
+    rows = logged.select(F.from_json("raw_data", fields).alias("row")).select("row.*")
+    valid = tag_failures(spec, rows).where("is_valid").select(*rows.columns)
+    return load_once(spark, spec, valid, paths, now, mark or spec.default_mark)
+
+
 def file_marks(
     spec: EntitySpec, candidates: DataFrame, files: DataFrame, start: dt.datetime
 ) -> list:

@@ -257,3 +257,14 @@ def basket_mix(events: DataFrame) -> DataFrame:
     )
     day = Window.partitionBy("store_id", "event_date")
     return per_band.withColumn("basket_share", F.col("baskets") / F.sum("baskets").over(day))
+
+
+def hourly_profile(events: DataFrame) -> DataFrame:
+    """Events and revenue per store by weekday (1 is Monday) and hour (UTC) of the sale.
+
+    Re-delivered events are counted once (first delivery).
+    """
+    once = first_per_key(events, ["event_id"], [(TIME, ASC)])
+    return once.groupBy("store_id", (F.weekday("event_timestamp") + 1).alias("weekday"), F.hour("event_timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("events"), F.sum("amount").cast(MONEY).alias("revenue")
+    )

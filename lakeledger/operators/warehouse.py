@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 
 from lakeledger.functions import OPEN_END, clock_text, surrogate_key, ts_literal, year_month
 from lakeledger.operators.dedup import ASC, DESC, first_per_key
+from lakeledger.session import reuse
 
 STAGED_CUSTOMER_COLUMNS = [
     "customer_id", "first_name", "last_name", "email", "phone", "segment", "country", "city",
@@ -269,3 +270,41 @@ def build_fact(
         "status",
         ts_literal(now).alias("etl_loaded_at"),
     )
+
+
+def monthly_balances(raw: DataFrame) -> DataFrame:
+    """Money in, money out and the running balance in USD of every account and month.
+
+    Posted transactions with an account count, each once. An account has a row for each
+    month from its first one to the latest month of all, quiet months included. Amounts
+    are exact; without an amount or a rate a transaction is only counted.
+    """
+    ties = ["account_id", "transaction_type", "amount", "exchange_rate"]
+    rank = F.when(F.col("status").isNotNull(), _status_rank(F.col("status"))).alias("_rank")
+    once = first_per_key(raw.select(*STAGED_TRANSACTION_COLUMNS), ["transaction_id"], [("transaction_date", DESC), (rank, ASC), *((c, ASC) for c in ties)])
+    usd = F.coalesce(F.col("amount") * F.col("exchange_rate"), F.lit(0))
+
+    money_in, money_out = (F.coalesce(F.col("transaction_type").isin(*kinds), F.lit(False)) for kinds in (("CREDIT", "REFUND"), ("DEBIT", "FEE")))
+
+    def total(value: Column) -> Column:
+        return F.sum(value.otherwise(0)).cast("decimal(38,8)")
+
+    month = (F.year("transaction_date") * 12 + F.month("transaction_date") - 1).alias("month")
+    flows = once.where("status = 'POSTED' and account_id is not null").groupBy("account_id", month).agg(
+        F.count(F.lit(1)).alias("transactions"), total(F.when(money_in, usd)).alias("inflow_usd"), total(F.when(money_out, usd)).alias("outflow_usd"),
+        total(F.when(money_in, usd).when(money_out, -usd)).alias("net_usd"),
+    )
+    flows = reuse(flows)
+    in_order = Window.partitionBy("account_id").orderBy("month")  # a row per active month
+    last = F.coalesce(F.lead("month").over(in_order) - 1, flows.select(F.max("month")).scalar())
+    balance = F.sum("net_usd").over(in_order).cast("decimal(38,8)")
+    filled = flows.select("*", balance.alias("balance_usd"), last.alias("last")).withColumn("at", F.explode(F.sequence("month", "last")))
+
+    def when_active(name: str) -> Column:
+        return F.when(F.col("at") == F.col("month"), F.col(name)).otherwise(F.lit(0)).cast(filled.schema[name].dataType).alias(name)
+
+    return filled.select(
+        "account_id",
+        F.date_format(F.make_date((F.col("at") / 12).cast("int"), F.col("at") % 12 + 1, F.lit(1)), "yyyy-MM").alias("year_month"),
+        when_active("transactions"), when_active("inflow_usd"), when_active("outflow_usd"), "balance_usd",
+    )

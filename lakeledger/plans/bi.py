@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakeledger.functions import kpi_status, ratio, year_month
+from lakeledger.operators.baskets import product_pairs
+from lakeledger.operators.customers import churned_customers, retention_cohorts
 from lakeledger.operators.dedup import ASC, DESC, first_per_key
+from lakeledger.operators.forecast import forecast_revenue
 from lakeledger.operators.measures import (
     MONEY,
     base_measures,
@@ -433,7 +436,31 @@ def bi_model_refresh(spark: SparkSession, tables_dir: str, lake_dir: str | None
     return out
 
 
+def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each month's new customers are active in every later month, and what they spend."""
+    return retention_cohorts(_t(spark, tables_dir, "sales_fact"))
+
+
+def customer_churn_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers that are in one extract and not in the next, with last segment and lifetime revenue."""
+    return churned_customers(_t(spark, tables_dir, "customer_snapshots"), _t(spark, tables_dir, "sales_fact"))
+
+
+def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought together in a basket, and how much more often than by chance."""
+    return product_pairs(_t(spark, tables_dir, "sales_fact"))
+
+
+def store_revenue_forecast(spark: SparkSession, tables_dir: str, train_end: dt.date = dt.date(2023, 12, 31)) -> DataFrame:
+    """Expected monthly revenue of every store for the year after ``train_end``."""
+    return forecast_revenue(_t(spark, tables_dir, "sales_fact"), train_end)
+
+
 __all__ = [
+    "customer_churn_flags",
+    "customer_retention_cohorts",
+    "product_affinity",
+    "store_revenue_forecast",
     "revenue_time_measures",
     "bi_model_refresh",
     "category_region_year_slice",

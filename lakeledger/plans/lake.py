@@ -30,12 +30,14 @@ from lakeledger.operators.cleanse import (
     quality_report,
 )
 from lakeledger.operators.checks import layer_checks
+from lakeledger.operators.customers import rfm_scores
 from lakeledger.operators.marts import (
     daily_customers_estimate,
     daily_sales,
     product_performance,
     recency_frequency_monetary,
 )
+from lakeledger.operators.restatements import revenue_restatements
 from lakeledger.operators.upsert import SILVER_PARTITIONS, apply_landing_batches
 from lakeledger.plans.common import DEFAULT_NOW, start, table, workspace
 from lakeledger.functions import ts_literal
@@ -342,7 +344,19 @@ def ingest_sales_files(spark: SparkSession, path: str, lake_dir: str | None = No
     return ingest_typed_files(spark, path, BRONZE_SCHEMA, f"{lake}/bronze/sales", f"{lake}/progress/sales", now)
 
 
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on recency, frequency and spend relative to all others."""
+    return rfm_scores(_silver(spark, tables_dir, DEFAULT_NOW))
+
+
+def daily_revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sales day's transactions and revenue after every landing day that changed them."""
+    return revenue_restatements(_bronze(spark, tables_dir))
+
+
 __all__ = [
+    "customer_rfm_scores",
+    "daily_revenue_restatements",
     "ingest_sales_files",
     "lake_quality_gate",
     "bronze_dedup_latest",

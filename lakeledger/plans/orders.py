@@ -15,7 +15,7 @@ from lakeledger.functions import parse_decimal_text, parse_int_text, parse_order
 from lakeledger.operators.checks import constraint_report
 from lakeledger.operators.entities import CUSTOMERS, PRODUCTS
 from lakeledger.operators.incremental import control_marks, quarantine_rows
-from lakeledger.operators.loads import LoadPaths, load_once, replay_files
+from lakeledger.operators.loads import LoadPaths, load_once, replay_files, replay_rejects
 from lakeledger.operators.orders import (
     CLEANSED_COLUMNS,
     ORDER_COLUMNS,
@@ -180,6 +180,13 @@ def order_load_replay(
     return read_orders(spark, paths.target)
 
 
+def replay_order_rejects(spark: SparkSession, lake_dir: str, now: dt.datetime) -> DataFrame:
+    """Load the orders in the error log of the lake that are valid by today's rules; return the cleansed table."""
+    paths = LoadPaths.under(lake_dir.rstrip("/"), "orders_cleansed")
+    replay_rejects(start(spark), ORDERS, paths, now)
+    return read_orders(spark, paths.target)
+
+
 def entity_incremental_load(
     spark: SparkSession, tables_dir: str, lake_dir: str | None = None, now: dt.datetime = DEFAULT_NOW
 ) -> DataFrame:
@@ -204,6 +211,7 @@ __all__ = [
     "order_schema_conform",
     "order_validation_split",
     "order_watermark_update",
+    "replay_order_rejects",
     "orders_constraint_check",
     "orders_sorted_layout",
     "run_audit_log",

@@ -15,6 +15,7 @@ from lakeledger.operators.anomalies import flag_series
 from lakeledger.operators.realtime import (
     anomaly_history,
     basket_mix,
+    hourly_profile,
     late_events,
     live_sales,
     minute_series,
@@ -105,7 +106,13 @@ def store_anomaly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly_history(_events(spark, tables_dir))
 
 
+def store_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and revenue of every store by weekday and hour of the sale, for staffing."""
+    return hourly_profile(_events(spark, tables_dir))
+
+
 __all__ = [
+    "store_hourly_profile",
     "store_anomaly_history",
     "basket_mix_daily",
     "late_event_report",

@@ -27,6 +27,7 @@ from lakeledger.operators.warehouse import (
     calendar,
     detect_changes,
     finance_flows,
+    monthly_balances,
     new_versions,
     scd2_history,
     stage_customers as stage_customer_rows,
@@ -267,7 +268,13 @@ def warehouse_build(
     return run_tests(models, warehouse_tests(models["fact_transactions"], dim_c, dim_a, models["dim_date"]))
 
 
+def account_monthly_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end snapshot of every account: money in, money out and running balance in USD."""
+    return monthly_balances(table(start(spark), tables_dir, "fin_transactions"))
+
+
 __all__ = [
+    "account_monthly_balances",
     "account_dimension_scd2",
     "customer_change_detection",
     "customer_dimension_scd2",
