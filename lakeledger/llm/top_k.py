@@ -1,7 +1,7 @@
 """Exact search for the vectors with the highest inner products.
 
-Vectors are dealt into shards, each a ball tree. A block of queries descends the
-tree best bound first: for query q and a ball with centre c and radius r, no inner
+Vectors are dealt into shards, each a ball tree, which is built once; then all queries
+stream through it in blocks. A block descends the tree best bound first: for query q and a ball with centre c and radius r, no inner
 product exceeds q.c + |q| r. Balls that cannot beat a query's current k-th score
 are never opened. One shard is searched first, and its k-th scores go along to all
 others, so that most of their balls fall at once.
@@ -10,6 +10,7 @@ others, so that most of their balls fall at once.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -108,27 +109,39 @@ def matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
 
-def search_shards(rows: DataFrame, asked: DataFrame, k: int) -> DataFrame:
-    """Search each shard for the query blocks sent to it.
+def search_shards(rows: DataFrame, asked: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """Search each shard for the queries sent to it.
 
-    ``rows`` has (width, shard, block, vec_id, vector), ``asked`` the same keys and
-    query_id, query_key, vector, floor.
+    ``rows`` has (width, shard, vec_id, vector), ``asked`` (width, shard, query_id,
+    query_key, vector, floor). A task holds one shard and one block of its queries at a time.
     """
 
-    def search(key: tuple, rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty or asked.empty:
-            return pd.DataFrame({name: pd.Series(dtype="int64") for name in ("query_id", "query_key", "vec_id", "score")})
-        tree = BallTree(matrix(rows["vector"]), rows["vec_id"].to_numpy(np.int64))
-        ids = asked["query_id"].to_numpy(np.int64)
-        found, scores = tree.search(matrix(asked["vector"]), ids, asked["floor"].to_numpy(np.int64), k)
-        out = pd.DataFrame({
-            "query_id": np.repeat(ids, k), "query_key": np.repeat(asked["query_key"].to_numpy(np.int64), k),
-            "vec_id": found.ravel(), "score": scores.ravel(),
-        })
-        return out[out["score"] > LOWEST]
-
-    keys = ["width", "shard", "block"]
-    return rows.groupBy(keys).cogroup(asked.groupBy(keys)).applyInPandas(search, FOUND)
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, waiting, tree = None, [], None
+        for batch in batches:
+            for (width, number, asks), part in batch.groupby(["width", "shard", "asks"]):
+                if shard != (width, number):
+                    shard, waiting, tree = (width, number), [], None
+                if not asks:  # these come first
+                    waiting.append((matrix(part["vector"]), part["id"].to_numpy(np.int64)))
+                    continue
+                if waiting:
+                    vectors, ids = zip(*waiting, strict=True)
+                    waiting, tree = [], BallTree(np.concatenate(vectors), np.concatenate(ids))
+                for start in range(0, len(part) if tree else 0, block_rows):
+                    block = part.iloc[start : start + block_rows]
+                    ids = block["id"].to_numpy(np.int64)
+                    found, scores = tree.search(matrix(block["vector"]), ids, block["floor"].to_numpy(np.int64), k)
+                    out = pd.DataFrame({
+                        "query_id": np.repeat(ids, k), "query_key": np.repeat(block["query_key"].to_numpy(np.int64), k),
+                        "vec_id": found.ravel(), "score": scores.ravel(),
+                    })
+                    yield out[out["score"] > LOWEST]
+
+    place = ["width", "shard"]
+    held = rows.select(*place, F.lit(False).alias("asks"), F.col("vec_id").alias("id"), F.lit(0).cast("long").alias("query_key"), "vector", F.lit(LOWEST).alias("floor"))
+    sent = asked.select(*place, F.lit(True).alias("asks"), F.col("query_id").alias("id"), "query_key", "vector", "floor")
+    return held.unionByName(sent).repartition(*place).sortWithinPartitions(*place, "asks").mapInPandas(search, FOUND)
 
 
 def top_inner_products(
@@ -142,25 +155,23 @@ def top_inner_products(
     ``vectors`` are all found; repeated queries are answered once. Returns
     query_id, rank (from 1), vec_id, score.
 
-    Every shard meets every block of queries, so tasks have a bounded size at any
-    scale: a shard, its tree and one block.
+    Every shard meets every query, but a task holds only a shard, its tree and one block
+    of queries at a time, at any scale. Vectors travel twice: for the first search of each
+    query, in one shard, and for that in all others.
     """
     whole = "vec_id is not null and vector is not null"
     rows = vectors.where(whole).select("vec_id", "vector", F.size("vector").alias("width"))
     asked = queries.where(whole).select(
         F.col("vec_id").alias("query_id"), F.xxhash64("vector").alias("query_key"), "vector", F.size("vector").alias("width")
     ).dropDuplicates()
-    shards, blocks = max(1, -(-rows.count() // shard_rows)), max(1, -(-asked.count() // block_rows))
+    shards = max(1, -(-rows.count() // shard_rows))
 
     deal = F.xxhash64("vec_id", "vector", F.lit(1))
     rows = rows.withColumn("shard", F.pmod(deal, F.lit(shards)).cast("int"))
-    rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = stored(asked.withColumn("block", F.pmod("query_key", F.lit(blocks)).cast("int")), "top-k-queries")
+    asked = stored(asked, "top-k-queries")
 
-    home = F.pmod("block", F.lit(shards)).cast("int")
-    first = stored(
-        search_shards(rows.where(F.col("shard") == home), asked.withColumns({"shard": home, "floor": F.lit(LOWEST)}), k), "top-k-first"
-    )
+    home = F.pmod("query_key", F.lit(shards)).cast("int")
+    first = stored(search_shards(rows, asked.withColumns({"shard": home, "floor": F.lit(LOWEST)}), k, block_rows), "top-k-first")
     if shards == 1:
         found = first
     else:
@@ -169,7 +180,7 @@ def top_inner_products(
         rest = asked.join(reached, ["query_id", "query_key"], "left").withColumns({
             "shard": F.explode(others), "floor": F.coalesce("floor", F.lit(LOWEST)),
         })
-        found = first.unionByName(search_shards(rows.where(F.col("shard") != home), rest, k))
+        found = first.unionByName(search_shards(rows, rest, k, block_rows))
     order = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
