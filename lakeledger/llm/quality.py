@@ -87,9 +87,11 @@ class Classifier:
         return found
 
 
-def fit(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -> Classifier:
+def fit(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS, words: int = FIT_WORDS) -> Classifier:
     """Fit on about ``documents`` of the labelled documents at most, chosen by a hash of doc_id.
 
+    The classifier weighs the ``words`` words that tell most about the labels.
+
     ``docs`` has doc_id and text; ``labels`` has doc_id, quality (0 is low) and toxic
     (1 is toxic). Null labels count as good. Without labels all documents are good.
     """
@@ -118,11 +120,11 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -> C
         return F.when(F.col(name) * totals["n"] > F.col("n") * totals[name], ratio).otherwise(0.0)
 
     best = counts.where(F.col("n") >= 3).select("word", *(evidence(name).alias(name) for name in TARGETS))
-    best = best.where(F.greatest(*TARGETS) >= LEAST_EVIDENCE).orderBy(F.desc(F.greatest(*TARGETS)), "word").limit(FIT_WORDS).toPandas()
-    words = best["word"].to_numpy(np.int64).view(np.uint64)
-    best, words = best.iloc[np.argsort(words)], np.sort(words)
+    best = best.where(F.greatest(*TARGETS) >= LEAST_EVIDENCE).orderBy(F.desc(F.greatest(*TARGETS)), "word").limit(words).toPandas()
+    weighed = best["word"].to_numpy(np.int64).view(np.uint64)
+    best, weighed = best.iloc[np.argsort(weighed)], np.sort(weighed)
 
-    model = Classifier(words, np.zeros((0, 2)))
+    model = Classifier(weighed, np.zeros((0, 2)))
     rows = {"shape": "array<double>", "words": "array<int>"}
 
     def feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
@@ -133,7 +135,7 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -> C
 
     data = sample.mapInArrow(feature_rows, ", ".join(f"{k} {v}" for k, v in rows.items()) + ", low_quality boolean, toxic boolean").toPandas()
     width = 6
-    matrix = np.zeros((len(data), width + len(words)))
+    matrix = np.zeros((len(data), width + len(weighed)))
     for i, (shape, found) in enumerate(zip(data["shape"], data["words"], strict=True)):
         matrix[i, :width] = shape
         matrix[i, width + np.asarray(found, np.int64)] = 1
@@ -141,7 +143,7 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -> C
     for i, name in enumerate(TARGETS):  # each from the words that speak for it
         used = np.append(np.arange(width), width + np.flatnonzero(best[name] >= LEAST_EVIDENCE))
         weights[used, i] = logistic_weights(matrix[:, used], data[name].to_numpy(float))
-    return Classifier(words, weights)
+    return Classifier(weighed, weights)
 
 
 def logistic_weights(x: np.ndarray, y: np.ndarray, steps: int = 15) -> np.ndarray:
