@@ -58,7 +58,7 @@ def shingle_ranks(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in text_slices(batches, "text"):
-            counts += np.bincount(counter(np.concatenate(shingle_sets(batch.column("text")))), minlength=COUNTERS)
+            np.add.at(counts, counter(np.concatenate(shingle_sets(batch.column("text")))), 1)
         yield pa.record_batch([pa.array(np.arange(PARTS)), pa.array([part.tobytes() for part in np.split(counts.astype("<u4"), PARTS)])], ["part", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.llm.storage import stored
-from lakeledger.llm.text_arrays import mixed, prefix_hashes, span_hashes, text_bytes, text_slices
-
-#: Bytes of an anchor.
-ANCHOR = 40
-#: Text searched at once in a task, unless one anchor has more.
-SEARCH_BYTES = 3_000_000
-#: An anchor with more different texts around it than one search takes is split: its strings are counted by their hashes.
-COMMON = SEARCH_BYTES // 300
+from lakeledger.llm.text_arrays import INVERSE, mixed, powers, prefix_hashes, span_hashes, text_bytes, text_slices
+
+#: Text searched at once in a task, unless one anchor has more. Its arrays take some 100 times this.
+SEARCH_BYTES = 1_000_000
+#: An anchor with more different texts around it is split: its strings are counted by their hashes.
+COMMON = 10_000
+#: Bytes of text whose runs are looked through together for anchors that occur again; there is a run for about 60 of them.
+PART_BYTES = 16_000_000
+#: Runs that are handed on, or looked through, at once.
+PACKED_RUNS = 100_000
 #: Ends a text in the transform; it does not occur in UTF-8.
 SEPARATOR = 0xFF
 #: Stands for a null doc_id in joins.
@@ -38,32 +40,38 @@ KEY = ["id", "copy"]
 RANGE = "id long, copy long, start long, windows long"
 
 
+def anchor_bytes(minimum: int) -> int:
+    """Length of an anchor. Short ones are phrases that any text may have, and the more text there is, the more of them meet by chance."""
+    return max(1, minimum * 2 // 5)
+
+
 def anchored_ranges(data: np.ndarray, offsets: np.ndarray, minimum: int) -> dict[str, np.ndarray]:
     """Runs of strings of the minimum length that share an anchor.
 
     For each run: row of its text, start in it, number of strings (``windows``), and
     hashes of the anchor and of all text in the run.
     """
-    width = minimum - ANCHOR + 1
+    size = anchor_bytes(minimum)
     sums = prefix_hashes(data)
-    places = np.arange(max(0, len(data) - ANCHOR + 1))
-    hashes = mixed(span_hashes(sums, places, places + ANCHOR))
-    keys = np.full((len(places) // width + 2) * width, np.iinfo(np.uint64).max)
-    keys[: len(places)] = (hashes >> np.uint64(31) << np.uint64(31)) | places.astype(np.uint64)
-    blocks = keys.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].reshape(-1)
-    behind = np.minimum.accumulate(blocks, axis=1).reshape(-1)
-    starts = np.arange(max(0, len(data) - minimum + 1))
-    lowest = np.minimum(ahead[starts], behind[starts + width - 1]) & np.uint64((1 << 31) - 1)
-    row = np.searchsorted(offsets, starts, "right") - 1
-    whole = starts + minimum <= offsets[row + 1]
-    starts, lowest, row = starts[whole], lowest[whole].astype(np.int64), row[whole]
-    new = np.flatnonzero(np.append(True, (lowest[1:] != lowest[:-1]) | (row[1:] != row[:-1]))) if len(starts) else np.zeros(0, np.int64)
-    windows = np.diff(np.append(new, len(starts)))
-    begin = starts[new]
+    hashes = mixed((sums[size:] - sums[:-size]) * powers(INVERSE, max(0, len(sums) - size)))
+    lowest = (hashes >> np.uint64(31) << np.uint64(31)) | np.arange(len(hashes), dtype=np.uint64)
+    width, places = 1, minimum - size + 1
+    while width < places:
+        step = min(width, places - width)
+        lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+    new = np.zeros(len(lowest), bool)
+    new[1:] = lowest[1:] != lowest[:-1]
+    cuts = np.concatenate([offsets[:-1], np.maximum(offsets[:-1], offsets[1:] - minimum + 1)])  # where texts and their last strings end
+    new[cuts[cuts < len(new)]] = True
+    begin = np.flatnonzero(new)
+    windows = np.diff(np.append(begin, len(new)))
+    row = np.searchsorted(offsets, begin, "right") - 1
+    whole = begin + minimum <= offsets[row + 1]
+    begin, windows, row = begin[whole], windows[whole], row[whole]
+    anchor = hashes[(lowest[begin] & np.uint64((1 << 31) - 1)).astype(np.int64)]
     return {
-        "row": row[new], "start": begin - offsets[row[new]], "windows": windows,
-        "anchor": hashes[lowest[new]].view(np.int64), "segment": span_hashes(sums, begin, begin + windows - 1 + minimum).view(np.int64),
+        "row": row, "start": begin - offsets[row], "windows": windows,
+        "anchor": anchor.view(np.int64), "segment": span_hashes(sums, begin, begin + windows - 1 + minimum).view(np.int64),
     }
 
 
@@ -136,6 +144,70 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def again_found(packed: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Of runs, a column each with its anchor in the first row, all whose anchor occurs again.
+
+    Of each anchor one run is held, so memory does not grow with the runs of a common one.
+    """
+    held, told, waiting, size = None, np.zeros(0, bool), [], 0
+
+    def sifted() -> np.ndarray:
+        nonlocal held, told, size
+        runs = np.concatenate([*([] if held is None else [held]), *waiting], axis=1)
+        known = np.append(told, np.zeros(runs.shape[1] - len(told), bool))
+        waiting.clear()
+        order = np.argsort(runs[0], kind="stable")  # the run held comes first
+        runs, known = runs[:, order], known[order]
+        new = np.append(True, runs[0, 1:] != runs[0, :-1])[: len(order)]
+        several = ~(new & np.append(new[1:], True)[: len(order)])
+        held, told, size = runs[:, new], several[new] | known[new], 0
+        return runs[:, several & ~known]
+
+    for runs in packed:
+        waiting.append(runs)
+        size += runs.shape[1]
+        if size >= max(PACKED_RUNS, len(told)):
+            yield sifted()
+    if waiting:
+        yield sifted()
+
+
+def shared_anchors(docs: DataFrame, minimum: int) -> DataFrame:
+    """The runs of strings whose anchor occurs more than once: anchor, segment, id, copy, start, windows.
+
+    Most anchors occur once, so runs travel packed, a binary row for each part and some of the text.
+    """
+    names = ["anchor", "segment", *KEY, "start", "windows"]
+    parts = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // PART_BYTES)
+
+    def dealt(some: list[np.ndarray]) -> pa.RecordBatch:
+        runs = np.concatenate(some, axis=1)
+        part = runs[0] % parts
+        order = np.argsort(part, kind="stable")
+        found, cuts = np.unique(part[order], return_index=True)
+        return pa.record_batch([pa.array(found), pa.array([piece.tobytes() for piece in np.split(runs[:, order], cuts[1:], axis=1)][: len(found)], pa.binary())], ["part", "runs"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some: list[np.ndarray] = []
+        for batch in text_slices(batches, "text"):
+            found = anchored_ranges(*text_bytes(batch.column("text")), minimum)
+            found |= {name: batch.column(name).to_numpy()[found["row"]] for name in KEY}
+            some.append(np.stack([found[name] for name in names]))
+            if sum(runs.shape[1] for runs in some) >= PACKED_RUNS:
+                yield dealt(some)
+                some.clear()
+        if some:
+            yield dealt(some)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = (np.frombuffer(runs.as_buffer(), np.int64).reshape(len(names), -1) for batch in batches for runs in batch.column("runs"))
+        for runs in again_found(packed):
+            yield pa.record_batch([pa.array(row) for row in runs], names)
+
+    packed = docs.select(*KEY, "text").mapInArrow(pack, "part long, runs binary")
+    return packed.repartition(parts, "part").mapInArrow(search, ", ".join(f"{name} long" for name in names))
+
+
 def search_segments(segments: DataFrame, minimum: int) -> DataFrame:
     """Of segments (anchor, id, copy, start, text), the ranges of strings that also start elsewhere in them."""
 
@@ -207,16 +279,7 @@ def find_repeats(docs: DataFrame, minimum: int = 200) -> DataFrame:
     """
     docs = docs.drop("removed", *KEY).withColumns({"id": F.coalesce("doc_id", F.lit(NO_ID)), "copy": F.xxhash64("text")})
 
-    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            found = anchored_ranges(*text_bytes(batch.column("text")), minimum)
-            row = pa.array(found.pop("row"))
-            yield pa.record_batch([*(batch.column(name).take(row) for name in KEY), *map(pa.array, found.values())], [*KEY, *found])
-
-    every = stored(docs.select(*KEY, "text").mapInArrow(ranges, RANGE + ", anchor long, segment long"), "anchors")
-    again = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = stored(every.join(again, "anchor", "left_semi"), "shared-anchors")
-
+    shared = stored(shared_anchors(docs, minimum), "shared-anchors")
     segments = shared.groupBy("anchor", "segment").agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "start", "windows")).alias("one"))
     segments = stored(segments, "segments")
     copied = shared.join(segments.where("n > 1").select("anchor", "segment"), ["anchor", "segment"], "left_semi")

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text handled at once in one Python worker; temporary arrays take about 40 times this.
-SLICE_BYTES = 2_000_000
+#: Text handled at once in one Python worker; temporary arrays take some 100 times this.
+SLICE_BYTES = 200_000
 SHINGLE_WORDS = 5
 #: Bytes from which different words can be made up that share a polynomial hash.
 LONG_WORD = 256

@@ -6,6 +6,7 @@ All texts, conversations and pages here are made up for the tests.
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import groupby
@@ -21,6 +22,7 @@ from lakeledger.llm import chat, decontaminate, near_copies, packing, quality, q
 from lakeledger.llm.chat_template import ChatTemplate, TemplateError, unescape
 from lakeledger.llm.components import components
 from lakeledger.llm.main_text import extract_main_text, main_text
+from lakeledger.llm.text_arrays import text_bytes, text_slices
 from lakeledger.llm.tokens import tokenizer_path
 from tests.conftest import tables
 
@@ -137,6 +139,31 @@ def test_repeated_strings_are_removed(docs, texts, common, monkeypatch):
     assert order(got) == order((i, *rest) for (i, _), rest in zip(texts, removed([t for _, t in texts], 200)))
 
 
+def test_short_strings_are_repeated(spark):
+    texts = [(1, "a passage of some words, twice"), (2, "here: a passage of some words, once"), (3, "nothing"), (4, None)]
+    got = repeats.removal_digests(repeats.find_repeats(spark.createDataFrame(texts, "doc_id long, text string"), 20)).collect()
+    assert order(got) == order((i, *rest) for (i, _), rest in zip(texts, removed([t for _, t in texts], 20)))
+
+
+def test_anchors_are_found_in_little_memory():
+    words = np.random.default_rng(4).integers(97, 123, (2000, 2000)).astype(np.uint8)
+    batch = pa.record_batch([pa.array([row.tobytes().decode() for row in words])], ["text"])
+    tracemalloc.start()
+    for part in text_slices([batch], "text"):
+        repeats.anchored_ranges(*text_bytes(part.column("text")), 200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+
+
+def test_runs_with_anchors_that_occur_again(monkeypatch):
+    monkeypatch.setattr(repeats, "PACKED_RUNS", 3)
+    anchors = np.random.default_rng(2).integers(0, 60, 70)
+    runs = np.stack([anchors, np.arange(70)])
+    found = np.concatenate(list(repeats.again_found(iter(np.split(runs, 35, axis=1)))), axis=1)
+    assert sorted(found[1].tolist()) == [i for i, anchor in enumerate(anchors) if (anchors == anchor).sum() > 1]
+
+
 def test_transform_search_finds_repeated_strings():
     rng = np.random.default_rng(5)
     for size, minimum in ((3, 1), (50, 4), (400, 9), (900, 30)):
