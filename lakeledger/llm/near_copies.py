@@ -37,7 +37,7 @@ LEADER_ROUNDS = 2
 #: Sets in one group.
 GROUP_SETS = 1000
 #: Shared shingles that are counted at once when the sets of a group are compared.
-COMPARED = 2_000_000
+COMPARED = 300_000
 #: Size of the filter for sets that can have a similar one.
 FILTER_BYTES = 1 << 22
 #: Stands for a null doc_id in joins.

@@ -24,7 +24,7 @@ from lakeledger.llm.storage import stored
 from lakeledger.llm.text_arrays import INVERSE, mixed, powers, prefix_hashes, span_hashes, text_bytes, text_slices
 
 #: Text searched at once in a task, unless one anchor has more. Its arrays take some 100 times this.
-SEARCH_BYTES = 1_000_000
+SEARCH_BYTES = 300_000
 #: An anchor with more different texts around it is split: its strings are counted by their hashes.
 COMMON = 10_000
 #: Bytes of text whose runs are looked through together for anchors that occur again; there is a run for about 60 of them.

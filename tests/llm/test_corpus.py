@@ -156,6 +156,16 @@ def test_anchors_are_found_in_little_memory():
     assert peak < 50e6
 
 
+def test_sets_are_compared_in_little_memory():
+    shingles = np.arange(80)
+    sets = [(i, 100, i, shingles, shingles) for i in range(300)]
+    tracemalloc.start()
+    found = sum(len(a) for a, _ in near_copies.close_sets(sets, [], 0.8))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 300 * 299 // 2 and peak < 60e6
+
+
 def test_runs_with_anchors_that_occur_again(monkeypatch):
     monkeypatch.setattr(repeats, "PACKED_RUNS", 3)
     anchors = np.random.default_rng(2).integers(0, 60, 70)
