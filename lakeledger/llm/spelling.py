@@ -24,7 +24,7 @@ from lakeledger.llm.text_arrays import LOWER_CASE, exact_hashes, word_spans
 #: Words for which one acceptor is built.
 STATE_WORDS = 2000
 #: Different words that a task counts before it hands its counts on.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 50_000
 
 LETTER = np.zeros(256, bool)
 LETTER[[*range(65, 91), *range(97, 123)]] = True
@@ -36,33 +36,31 @@ def letters(data: np.ndarray) -> np.ndarray:
     return LETTER[data] | accent | np.append(False, accent[:-1])
 
 
+def counted_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of the texts and how often they occur, a batch for every COUNTED_WORDS different ones."""
+    counts: dict[bytes, int] = {}
+
+    def counted() -> pa.RecordBatch:
+        rows = pa.record_batch([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        counts.clear()
+        return rows
+
+    for _, data, offsets, _ in text_parts(batches, 0):
+        data = LOWER_CASE[data]
+        starts, ends = word_spans(letters(data), offsets)
+        _, first, numbers = np.unique(exact_hashes(data, starts, ends), return_index=True, return_counts=True)
+        text = data.tobytes()
+        for start, end, n in zip(starts[first].tolist(), ends[first].tolist(), numbers.tolist(), strict=True):
+            word = text[start:end]
+            counts[word] = counts.get(word, 0) + n
+        if len(counts) >= COUNTED_WORDS:
+            yield counted()
+    yield counted()
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each word occurs in all texts: word, n. Only A-Z are lower-cased; a null text has no words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, int] = {}
-        words: dict[int, bytes] = {}
-
-        def counted() -> pa.RecordBatch:
-            rows = pa.record_batch([pa.array(list(words.values()), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
-            counts.clear()
-            words.clear()
-            return rows
-
-        for _, data, offsets, _ in text_parts(batches, 0):
-            data = LOWER_CASE[data]
-            starts, ends = word_spans(letters(data), offsets)
-            hashes, first, numbers = np.unique(exact_hashes(data, starts, ends), return_index=True, return_counts=True)
-            for key, start, end, n in zip(hashes.tolist(), starts[first].tolist(), ends[first].tolist(), numbers.tolist(), strict=True):
-                if key in counts:
-                    counts[key] += n
-                else:
-                    counts[key], words[key] = n, data[start:end].tobytes()
-            if len(counts) >= COUNTED_WORDS:
-                yield counted()
-        yield counted()
-
-    found = docs.select("text").mapInArrow(count, "word binary, n long")
+    found = docs.select("text").mapInArrow(counted_words, "word binary, n long")
     return found.groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("n").alias("n"))
 
 

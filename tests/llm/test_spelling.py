@@ -2,7 +2,9 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from lakeledger.llm import spelling
@@ -33,6 +35,16 @@ def found(spark, counts, **options):
     return [tuple(row) for row in spelling.spelling_variants(rows, **options).collect()]
 
 
+def test_words_are_counted_in_little_memory():
+    words = ["".join(random.Random(i).choices("abcdefghij", k=9)) for i in range(400_000)]
+    batch = pa.record_batch([pa.array([" ".join(words[i : i + 500]) for i in range(0, len(words), 500)])], ["text"])
+    tracemalloc.start()
+    total = sum(sum(found.column("n").to_pylist()) for found in spelling.counted_words([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == len(words) and peak < 50e6
+
+
 @pytest.fixture(scope="module")
 def counts():
     pick = random.Random(3)
