@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lakeledger.llm.components import components
 from lakeledger.llm.storage import stored
 from lakeledger.llm.text_arrays import list_array, shingle_hashes, text_bytes, text_slices, word_hashes
+from lakeledger.session import small_batches
 
 #: Counters of shingles by hash. They only set the order of shingles, so sharing one costs time, not links.
 COUNTERS = 1 << 20
@@ -374,6 +375,7 @@ def similar_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:
     is null for a text without words. Only components are returned: links between
     documents that others connect already are not all searched for, so none are counted.
     """
+    small_batches(docs.sparkSession)
     ranks = shingle_ranks(docs)
     sets = stored(first_shingles(docs, ranks, least), "first-shingles")
     rows = stored(shared_firsts(sets, ranks), "shared-shingles")

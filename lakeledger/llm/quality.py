@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeledger.llm.storage import stored
 from lakeledger.llm.text_arrays import WHITE_SPACE, text_bytes, text_slices, word_hashes
+from lakeledger.session import small_batches
 
 #: Labelled documents that a classifier is fitted on, at most about as many, and words that it weighs.
 FIT_DOCUMENTS, FIT_WORDS = 20_000, 600
@@ -95,6 +96,7 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS, word
     ``docs`` has doc_id and text; ``labels`` has doc_id, quality (0 is low) and toxic
     (1 is toxic). Null labels count as good. Without labels all documents are good.
     """
+    small_batches(docs.sparkSession)
     labels = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     one_in = max(1, -(-labels.count() // documents))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)  # a bounded number of rows

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeledger.llm.storage import stored
 from lakeledger.llm.text_arrays import INVERSE, mixed, powers, prefix_hashes, span_hashes, text_bytes, text_slices
+from lakeledger.session import small_batches
 
 #: Text searched at once in a task, unless one anchor has more. Its arrays take some 100 times this.
 SEARCH_BYTES = 300_000
@@ -277,6 +278,7 @@ def find_repeats(docs: DataFrame, minimum: int = 200) -> DataFrame:
     is empty; rows of one doc_id are texts of their own. Other columns stay, but for
     those named removed, id and copy.
     """
+    small_batches(docs.sparkSession)
     docs = docs.drop("removed", *KEY).withColumns({"id": F.coalesce("doc_id", F.lit(NO_ID)), "copy": F.xxhash64("text")})
 
     shared = stored(shared_anchors(docs, minimum), "shared-anchors")

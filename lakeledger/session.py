@@ -30,6 +30,20 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+#: Data in a batch of rows that goes to a Python task or comes back.
+BATCH_BYTES = 2 << 20
+
+
+def small_batches(spark: SparkSession) -> SparkSession:
+    """Bound the batches in which rows travel to Python tasks by their size.
+
+    By default Spark allows 10,000 rows and 64 MB. With long texts an executor then holds many
+    times BATCH_BYTES, outside its heap too, for each task and direction.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return spark
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

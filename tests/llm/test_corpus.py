@@ -24,6 +24,7 @@ from lakeledger.llm.components import components
 from lakeledger.llm.main_text import extract_main_text, main_text
 from lakeledger.llm.text_arrays import text_bytes, text_slices
 from lakeledger.llm.tokens import tokenizer_path
+from lakeledger.session import BATCH_BYTES
 from tests.conftest import tables
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -115,6 +116,19 @@ def test_copies_share_frequent_shingles_once(spark, monkeypatch):
     assert {row.component_id for row in near_copies.similar_documents(copies).collect()} == {0}
 
 
+@pytest.mark.parametrize("search", [repeats.find_repeats, near_copies.similar_documents])
+def test_long_texts_reach_python_tasks_in_small_batches(spark, docs, search):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    search(docs.limit(5))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["size"])
+
+    long = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("text "), 1000).alias("text"))
+    assert long.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 2 * BATCH_BYTES
+
+
 def test_components_of_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(50, 49)], "a long, b long")
     assert {row.component: row["count"] for row in components(links).groupBy("component").count().collect()} == {1: 20, 49: 2}
