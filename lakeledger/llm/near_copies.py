@@ -33,6 +33,8 @@ PARTS = 16
 PART_SHINGLES = 2_000_000
 #: A counter of two to this power, or well above the mean, is that of a frequent shingle.
 FREQUENT = 20
+#: Sets on either side, by size, that a set is compared with to tell whether a shared shingle can mean a similar one.
+NEIGHBOURS = 8
 #: Rounds in which sets meet leaders only, before the groups left are opened.
 LEADER_ROUNDS = 2
 #: Sets in one group.
@@ -113,9 +115,28 @@ def first_seen(nodes: np.ndarray, seen: set[int]) -> np.ndarray:
     return new
 
 
-def shared_firsts(sets: DataFrame, ranks: np.ndarray) -> DataFrame:
+def may_link(shingles: np.ndarray, sizes: np.ndarray, places: np.ndarray, least: float) -> np.ndarray:
+    """Which rows, in order of shingle and size, have another one of their shingle whose set may be similar.
+
+    Shingles have a common order, so what two sets have before a shared one can only meet
+    there, and what they have after it too. Rows with too many others to compare all stay.
+    """
+    found, rest = np.zeros(len(shingles), bool), sizes - places
+    for step in range(1, NEIGHBOURS + 2):
+        near = shingles[step:] == shingles[:-step]
+        if step <= NEIGHBOURS:
+            most = np.minimum(places[step:], places[:-step]) + np.minimum(rest[step:], rest[:-step])
+            near &= most >= np.ceil(least / (1 + least) * (sizes[step:] + sizes[:-step]) - 1e-6)
+        found[step:] |= near
+        found[:-step] |= near
+    return found
+
+
+def shared_firsts(sets: DataFrame, ranks: np.ndarray, least: float = 0.8) -> DataFrame:
     """(shingle, node, size, place) for first shingles that several different sets have, each once.
 
+    Shingles that sets share by chance, at places or sizes that rule out similarity, are left out.
+
     Most shingles occur once, so they travel packed, a binary row for each batch and
     part. The most frequent ones are surely shared; they skip the search and are dealt
     by node, so that no part has to hold all rows of one. Of documents with equal sets
@@ -162,10 +183,11 @@ def shared_firsts(sets: DataFrame, ranks: np.ndarray) -> DataFrame:
             shingles, nodes = shingles[order], nodes[order]
             like = shingles[1:] == shingles[:-1]
             new = np.append(True, ~like | (nodes[1:] != nodes[:-1]))
-            shingles, nodes, rest = shingles[new], nodes[new], [column[order][new] for column in rest]
-            like = np.append(shingles[1:] == shingles[:-1], False)
-            like[1:] |= like[:-1].copy()
-            yield pa.record_batch([column[like] for column in (shingles, nodes, *rest)], list(kinds))
+            shingles, nodes, sizes, places = shingles[new], nodes[new], *(column[order][new] for column in rest)
+            order = np.lexsort((sizes, shingles))
+            columns = [column[order] for column in (shingles, nodes, sizes, places)]
+            linked = may_link(columns[0], *columns[2:], least)
+            yield pa.record_batch([column[linked] for column in columns], list(kinds))
 
     packed = sets.where("n_shingles > 0").select("node", "n_shingles", "first").mapInArrow(pack, packed_kind)
     return packed.repartition(parts, "part").mapInArrow(search, "shingle long, node long, size int, place int")
@@ -378,7 +400,7 @@ def similar_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:
     small_batches(docs.sparkSession)
     ranks = shingle_ranks(docs)
     sets = stored(first_shingles(docs, ranks, least), "first-shingles")
-    rows = stored(shared_firsts(sets, ranks), "shared-shingles")
+    rows = stored(shared_firsts(sets, ranks, least), "shared-shingles")
     able = rows.groupBy("node", "size").agg(F.count("*").alias("shared")).where(F.col("shared") >= least_shared(F.floor(least * F.col("size"))))
     firsts = F.col("size") - F.ceil(least * F.col("size") - 1e-9) + least_shared(F.col("size"))
     able = stored(able.select("node", ((firsts - F.col("shared")) / F.col("size")).alias("alone")), "able-sets")

@@ -116,6 +116,27 @@ def test_copies_share_frequent_shingles_once(spark, monkeypatch):
     assert {row.component_id for row in near_copies.similar_documents(copies).collect()} == {0}
 
 
+def test_shingles_shared_by_chance_are_left_out(spark):
+    """Passages that short texts share with long ones cannot make them similar."""
+    pairs = [(made_text(i, 12), made_text(i, 12) + " " + made_text(100 + i, 60)) for i in range(30)]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(text for pair in pairs for text in pair)], "doc_id long, text string")
+    ranks = near_copies.shingle_ranks(docs)
+    assert near_copies.shared_firsts(near_copies.first_shingles(docs, ranks, 0.8), ranks).isEmpty()
+
+
+def test_shared_shingles_of_sets_that_may_link():
+    rng = np.random.default_rng(3)
+    shingles, sizes = np.sort(rng.integers(0, 150, 1500)), rng.integers(5, 60, 1500)
+    sizes = sizes[np.lexsort((sizes, shingles))]
+    places = rng.integers(0, sizes)
+    found = near_copies.may_link(shingles, sizes, places, 0.8)
+    for i in range(len(shingles)):
+        others = np.flatnonzero((shingles == shingles[i]) & (np.arange(len(shingles)) != i))
+        most = np.minimum(places[others], places[i]) + np.minimum(sizes[others] - places[others], sizes[i] - places[i])
+        able = bool((most >= 0.8 * (sizes[others] + sizes[i] - most) - 1e-9).any())
+        assert found[i] == able or found[i] and len(others) > near_copies.NEIGHBOURS
+
+
 @pytest.mark.parametrize("search", [repeats.find_repeats, near_copies.similar_documents])
 def test_long_texts_reach_python_tasks_in_small_batches(spark, docs, search):
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
