@@ -30,6 +30,7 @@ from lakeledger.operators.cleanse import (
     transform_silver,
 )
 from lakeledger.operators.dedup import DESC, first_per_key
+from lakeledger.session import reuse
 from lakeledger.sources import append_log, ensure_table
 from lakeledger.sources.partitions import install_staged, stage_upsert
 
@@ -78,7 +79,7 @@ def apply_landing_batches(
     winners = first_per_key(
         quality_filter(rows), ["transaction_id"], [("_day", DESC), *LATEST_ROW_ORDER]
     ).drop("_day")
-    incoming = transform_silver(winners, now)
+    incoming = reuse(transform_silver(winners, now))
     version = (version or 0) + 1
     stage_upsert(spark, root, version, incoming, SILVER_SCHEMA, ["transaction_id"], SILVER_PARTITIONS)
     append_log(pending_days.withColumn("version", F.lit(version)), f"{root}/_applied")

fact_transactions_incremental: pending months are read and staged once

Symptom: Every monthly run scanned the whole transactions table twice and the whole fact three times, so rows read grew with months times rows.
Evidence: Over the 300,000 transactions of the larger test input a load of 13 months read 11,020,013 rows, shuffled 499 MB and had 223 exchanges.
Fix: All months past the mark are read, staged and keyed in one pass and stored by month. A run reads its own month and searches only months that can hold its transactions. Staged partitions are installed without another shuffle, also in silver_incremental_upsert, which was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1256 -> 938 s, shuffle 4.82 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.47 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 151 -> 193 MB; at 6 GB of input CPU 3735 -> 2750 s, shuffle 31.19 -> 18.51 GB, spill 0.00 -> 0.00 GB, read 20.84 -> 14.73 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1268 -> 908 s, shuffle 4.68 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.35 GB, longest task 4 -> 10 s, peak JVM execution memory of a task 151 -> 193 MB.

@@ -60,10 +60,12 @@ def _status_rank(c: Column) -> Column:
     return rank
 
 
-def stage_transactions(raw: DataFrame) -> DataFrame:
+def stage_transactions(raw: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
     """One row per transaction id: latest date, then status precedence;
-    currency codes trimmed and upper-cased."""
+    currency codes trimmed and upper-cased. With ``batch``, columns that name the
+    batch of a row, each batch is staged by itself."""
     cleaned = raw.select(
+        *batch,
         *[
             F.upper(F.trim("currency_code")).alias("currency_code") if c == "currency_code" else F.col(c)
             for c in STAGED_TRANSACTION_COLUMNS
@@ -71,7 +73,7 @@ def stage_transactions(raw: DataFrame) -> DataFrame:
     )
     return first_per_key(
         cleaned,
-        ["transaction_id"],
+        [*batch, "transaction_id"],
         [("transaction_date", DESC), (_status_rank(F.col("status")).alias("_rank"), ASC)],
     )
 

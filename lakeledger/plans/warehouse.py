@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeledger.functions import ts_literal, year_month
+from lakeledger.functions import year_month
 from lakeledger.operators.checks import DataTest, run_tests
 from lakeledger.operators.dedup import ASC, DESC, first_per_key
-from lakeledger.operators.incremental import merge_upsert
+from lakeledger.operators.incremental import after_mark, merge_upsert, read_mark
 from lakeledger.operators.warehouse import (
     ACCOUNT_TRACKED,
     CUSTOMER_TRACKED,
@@ -34,7 +34,8 @@ from lakeledger.operators.warehouse import (
     stage_transactions as stage_transaction_rows,
 )
 from lakeledger.plans.common import DEFAULT_NOW, start, table, workspace
-from lakeledger.sources import append_log, ensure_table, write_overwrite
+from lakeledger.session import new_workspace
+from lakeledger.sources import append_log, ensure_table, write_overwrite, write_partitioned
 from lakeledger.sources.partitions import install_staged, stage_upsert
 
 # Times at which the three extracts are applied to the dimensions.
@@ -173,6 +174,23 @@ def fact_transactions_build(
     return spark.read.parquet(f"{path}/v1").select(*FACT_COLUMNS)
 
 
+def _months_to_load(incoming: DataFrame, fact: DataFrame | None) -> dict[str, list[str]]:
+    """The months of ``incoming`` in order, each with the months up to it that can hold its transactions.
+
+    A restated transaction may stand in an earlier month, of ``incoming`` or of the stored fact.
+    """
+    key, month = "transaction_key", "transaction_month"
+    held = incoming.select(key, month, F.col(month).alias("load"))
+    if fact is not None:
+        held = held.unionByName(fact.select(key, month).join(incoming.select(key), key, "left_semi").withColumn("load", F.lit(None).cast("string")))
+    by_key = held.groupBy(key).agg(F.collect_set("load").alias("loads"), F.collect_set(month).alias("months"))
+    pairs = by_key.select(F.explode("loads").alias("load"), "months").select("load", F.explode("months").alias("month"))
+    found: dict[str, list[str]] = {}
+    for load, held_in in pairs.where("month <= load").distinct().orderBy("load", "month").collect():
+        found.setdefault(load, []).append(held_in)
+    return found
+
+
 def fact_transactions_incremental(
     spark: SparkSession, tables_dir: str, lake_dir: str | None = None, now: dt.datetime = DEFAULT_NOW
 ) -> DataFrame:
@@ -183,40 +201,38 @@ def fact_transactions_incremental(
     key. The fact is partitioned by month, and a run rewrites only the months
     that hold or take its rows. A month that was loaded in part goes on from
     the mark, and one without later rows writes nothing.
+
+    The rows of all months past the mark are read, staged and keyed in one
+    pass and stored by month, so that a run reads its own month only.
     """
     lake = workspace(spark, "fact_incremental", lake_dir)
     dim_c = _write_dimension(spark, customer_dimension(spark, tables_dir), f"{lake}/dim_customer", DIM_CUSTOMER_COLUMNS)
     dim_a = _write_dimension(spark, account_dimension(spark, tables_dir), f"{lake}/dim_account", DIM_ACCOUNT_COLUMNS)
     raw = table(spark, tables_dir, "fin_transactions")
-    months = [
-        r[0]
-        for r in raw.select(F.date_format("transaction_date", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()
-        if r[0] is not None
-    ]
     root = f"{lake}/fact_transactions"
     schema = StructType.fromDDL(f"{FACT_SCHEMA}, transaction_month string")
     log = ensure_table(spark, f"{root}/_runs", "month string, version int")
     version = log.agg(F.max("version")).first()[0]
     install_staged(spark, root, version, schema, FACT_PARTITIONS)
     fact = None if version is None else spark.read.schema(schema).parquet(f"{root}/table")
-    mark = None if fact is None else fact.agg(F.max("transaction_date")).first()[0]
-    for month in months:
-        if mark is not None and month < f"{mark:%Y-%m}":
-            continue
-        first = dt.datetime(int(month[:4]), int(month[5:]), 1)
-        after = dt.datetime(first.year + first.month // 12, first.month % 12 + 1, 1)
-        in_month = (F.col("transaction_date") >= ts_literal(first)) & (F.col("transaction_date") < ts_literal(after))
-        staged = stage_transaction_rows(raw.where(in_month))
-        if mark is not None:
-            staged = staged.where(F.col("transaction_date") > ts_literal(mark))
-            if staged.isEmpty():
-                continue
-        incoming = build_fact(staged, dim_c, dim_a, now).withColumn("transaction_month", year_month("transaction_date"))
+    mark = None if fact is None else read_mark(fact, "transaction_date", None)
+
+    month_of = year_month("transaction_date").alias("transaction_month")
+    pending = after_mark(raw.where(F.col("transaction_date").isNotNull()), "transaction_date", mark)
+    staged = stage_transaction_rows(pending.select("*", month_of), FACT_PARTITIONS)
+    incoming_path = new_workspace(spark, "fact_incoming")
+    write_partitioned(build_fact(staged, dim_c, dim_a, now).select("*", month_of), incoming_path, FACT_PARTITIONS)
+    incoming = spark.read.schema(schema).parquet(incoming_path)
+    for month, held_in in _months_to_load(incoming, fact).items():
+        rows = after_mark(incoming.where(F.col("transaction_month") == month), "transaction_date", mark)
         version = (version or 0) + 1
-        stage_upsert(spark, root, version, incoming, schema, ["transaction_key"], FACT_PARTITIONS)
+        stage_upsert(
+            spark, root, version, rows, schema, ["transaction_key"], FACT_PARTITIONS, among=F.col("transaction_month").isin(held_in)
+        )
         append_log(spark.createDataFrame([(month, version)], "month string, version int"), f"{root}/_runs")
         install_staged(spark, root, version, schema, FACT_PARTITIONS)
-        mark = spark.read.schema(schema).parquet(f"{root}/table").agg(F.max("transaction_date")).first()[0]
+        loaded = spark.read.schema(schema).parquet(f"{root}/table").where(F.col("transaction_month") == month)
+        mark = read_mark(loaded, "transaction_date", None)
     if version is None:
         return spark.createDataFrame([], FACT_SCHEMA)
     return spark.read.schema(schema).parquet(f"{root}/table").select(*FACT_COLUMNS)

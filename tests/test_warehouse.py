@@ -117,6 +117,38 @@ def test_incremental_fact_goes_on_inside_a_started_month(spark, scratch):
     assert_same_rows(spark_rows(second), spark_rows(full))
 
 
+def test_monthly_runs_share_one_staging_pass(spark, scratch, monkeypatch):
+    """Restated transactions leave their old month, rows without a date stay out, and missing ids count as one."""
+    def paid(tid, at, status="POSTED", amount=1):
+        return (tid, "a", "x", at, "DEBIT", Decimal(amount), " usd ", Decimal("2"), "ATM", status)
+
+    jan, feb, mar, apr = (dt.datetime(2024, month, 5) for month in range(1, 5))
+    first = [paid("1", jan), paid("1", jan), paid("2", jan, "PENDING"), paid("3", jan), paid("2", feb), paid(None, feb), paid("4", None)]
+    later = [paid("2", mar, "REVERSED"), paid("3", apr, amount=7), paid(None, apr, amount=8), paid("5", feb)]
+    accounts = spark.createDataFrame([(1, "x", "a", "T", dt.date(2020, 1, 1))], "snapshot_no int, account_id string, customer_id string, account_type string, opened_on date")
+    customers = spark.createDataFrame([(1, T1, *cust("a"))], f"snapshot_no int, extracted_at timestamp, {CUSTOMER}")
+    passes = []
+    stage = warehouse.stage_transaction_rows
+    monkeypatch.setattr(warehouse, "stage_transaction_rows", lambda *args: passes.append(1) or stage(*args))
+
+    def load(transactions, name):
+        rows = spark.createDataFrame(
+            transactions, "transaction_id string, customer_id string, account_id string, transaction_date timestamp, transaction_type string, "
+            "amount decimal(18,2), currency_code string, exchange_rate decimal(18,6), channel string, status string",
+        )
+        folder = write_tables(spark, f"{scratch}/{name}", {"customer_snapshots": customers, "account_snapshots": accounts, "fin_transactions": rows})
+        fact = warehouse.fact_transactions_incremental(spark, folder, f"{scratch}/lake").collect()
+        runs = [r.month for r in spark.read.parquet(f"{scratch}/lake/fact_transactions/_runs").orderBy("version").collect()]
+        return sorted((r.transaction_id or "", r.transaction_date, r.status, r.amount_usd) for r in fact), runs
+
+    found, runs = load(first, "first")
+    assert found == [("", feb, "POSTED", 2), ("1", jan, "POSTED", 2), ("2", feb, "POSTED", 2), ("3", jan, "POSTED", 2)]
+    assert runs == ["2024-01", "2024-02"] and len(passes) == 1
+    found, runs = load(first + later, "second")
+    assert found == [("", apr, "POSTED", 16), ("1", jan, "POSTED", 2), ("2", mar, "REVERSED", 2), ("3", apr, "POSTED", 14)]
+    assert runs == ["2024-01", "2024-02", "2024-03", "2024-04"] and len(passes) == 2
+
+
 def flows(spark, folder, extracts):
     """Flows of one customer and account that change with each extract, given the first ``extracts`` of them."""
     times = [T1, T2, T3][:extracts]
