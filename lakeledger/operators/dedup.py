@@ -1,10 +1,11 @@
 """Keep one row per key under an explicit order.
 
 ``first_per_key`` is an arg-min aggregate: every row becomes a struct of its
-sort keys followed by the whole row, and ``min`` of that struct per key is the
-winner. Unlike ``row_number()`` over a window, the aggregate combines partially
-on the map side, so a key holding a third of all rows is reduced inside every
-input task before the shuffle instead of being sorted by a single task.
+columns as sort keys, and ``min`` of that struct per key is the winner. The row
+is read back from its sort keys, so each value is shuffled once. Unlike
+``row_number()`` over a window, the aggregate combines partially on the map
+side, so a key holding a third of all rows is reduced inside every input task
+before the shuffle instead of being sorted by a single task.
 """
 
 from __future__ import annotations
@@ -38,6 +39,17 @@ def _ascending_key(df: DataFrame, name: str, direction: str) -> Column:
     raise TypeError(f"descending order on {name} ({dtype.simpleString()}) is not supported")
 
 
+def _from_ascending_key(df: DataFrame, name: str, direction: str, key: str) -> Column:
+    """The value of column ``name`` from its sort key."""
+    c = F.col(key)
+    if direction == ASC:
+        return c
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        return F.timestamp_micros(-c).cast(dtype)
+    return F.date_from_unix_date(-c) if isinstance(dtype, DateType) else -c
+
+
 def first_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -55,6 +67,7 @@ def first_per_key(
     """
     cols = df.columns
     parts: list[Column] = []
+    values = {c: F.col(c) for c in keys}
     work = df
     for i, (c, direction) in enumerate(order):
         if isinstance(c, Column):
@@ -62,14 +75,14 @@ def first_per_key(
             work = work.withColumn(name, c)
         else:
             name = c
+            values.setdefault(c, _from_ascending_key(df, c, direction, f"w.k{i}"))
         parts.append(F.col(name).isNull().alias(f"n{i}"))
         parts.append(_ascending_key(work, name, direction).alias(f"k{i}"))
-    ordered = {c for c, _ in order if isinstance(c, str)} | set(keys)
-    for j, c in enumerate(c for c in cols if c not in ordered):
+    for j, c in enumerate([c for c in cols if c not in values]):
         parts.append(F.col(c).isNull().alias(f"tn{j}"))
         parts.append(F.col(c).alias(f"tk{j}"))
-    row = F.struct(*[F.col(c) for c in cols]).alias("row")
-    winner = F.min(F.struct(*parts, row)).alias("w")
+        values[c] = F.col(f"w.tk{j}")
+    winner = F.min(F.struct(*parts)).alias("w")
     measures = measures or {}
     found = work.groupBy(*keys).agg(winner, *(measure.alias(name) for name, measure in measures.items()))
-    return found.select(*[F.col(f"w.row.{c}").alias(c) for c in cols], *measures)
+    return found.select(*[values[c].alias(c) for c in cols], *measures)

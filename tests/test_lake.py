@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeledger.operators.cleanse import bronze_to_silver, dedup_latest, quality_filter, quality_report
+from lakeledger.operators.dedup import ASC, DESC, first_per_key
 from lakeledger.operators.marts import recency_frequency_monetary
 from lakeledger.operators import upsert
 from lakeledger.operators.upsert import apply_landing_batches
@@ -242,3 +243,18 @@ def test_upserts_rewrite_touched_partitions_only(spark, scratch, monkeypatch):
     after = files()
     apply_landing_batches(spark, bronze, path, NOW)
     assert files() == after
+
+
+def test_first_rows_are_read_back_from_their_sort_keys(spark):
+    """Every value is shuffled once, whatever its type, direction or nulls."""
+    day, late = dt.date(2024, 1, 5), ts(2024, 1, 5, 6, 7, 8, 9)
+    rows = [
+        ("a", late, day, -3, 0.5, "y", "p"), ("a", late, day, -3, 0.5, "x", None), ("a", late, day, -3, 0.5, "x", "q"), ("a", None, day, 9, 9.5, "x", "q"),
+        ("b", None, None, None, None, None, None), (None, late, None, 2, None, "z", "p"), (None, late, day, 2, None, "z", "p"), (None, late, day, 2, None, "z", "p"),
+    ]
+    df = spark.createDataFrame(rows, "id string, at timestamp, day date, n smallint, price double, code string, rest string")
+    found = first_per_key(df, ["id"], [("at", DESC), ("day", DESC), ("n", DESC), ("price", DESC), ("code", ASC)])
+    assert found.dtypes == df.dtypes
+    assert {tuple(row) for row in found.collect()} == {rows[2], rows[4], rows[6]}
+    winner = found._jdf.queryExecution().analyzed().children().apply(0).schema().apply("w").dataType()
+    assert winner.length() == 2 * (len(df.columns) - 1)
